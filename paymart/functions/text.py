@@ -44,11 +44,15 @@ def _normal_form(text: str | None) -> str | None:
     return " ".join(folded.split())
 
 
-@F.pandas_udf("string")
-def normal_form(texts: pd.Series) -> pd.Series:
+def _normal_forms(texts: pd.Series) -> pd.Series:
+    return texts.map(_normal_form)
+
+
+def normal_form(c: Column | str) -> Column:
     """Unicode NFKC, full case folding, white-space runs to one space, ends trimmed.
 
-    Full case folding and NFKC have no JVM built-in, so this small helper runs in
-    Arrow batches; it is applied to distinct texts only.
+    Full case folding and NFKC have no JVM built-in, so this small helper runs as a
+    pandas UDF in Arrow batches; callers apply it to distinct texts only.
     """
-    return texts.map(_normal_form)
+    c = F.col(c) if isinstance(c, str) else c
+    return F.pandas_udf(_normal_forms, "string")(c)

@@ -182,7 +182,7 @@ def _refresh_step(
     if name == "registry":
         return register_transactions(store)
     if name == "PayDetails":
-        return refresh_pay_details(store, now)
+        return refresh_pay_details(store, now, track_changes=track_changes)
     raise KeyError(name)
 
 

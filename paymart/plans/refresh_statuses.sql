@@ -1,0 +1,16 @@
+WITH pooled AS (
+    SELECT DISTINCT * FROM (
+        SELECT ID AS src, 1 AS dom, StatusName AS nm FROM timecard_statuses WHERE Active = TRUE
+        UNION ALL SELECT ExpenseStatusId, 2, Name FROM expense_statuses
+        UNION ALL SELECT ID, 3, Name FROM invoice_statuses
+        UNION ALL SELECT ID, 4, Name FROM reverse_invoice_statuses
+        UNION ALL SELECT 0, 5, 'Unapproved'
+        UNION ALL SELECT 1, 5, 'Approved'
+        UNION ALL SELECT 2, 5, 'No Status'
+    )
+)
+SELECT CAST(row_number() OVER (ORDER BY dom, src, nm NULLS FIRST) AS INTEGER) AS PayBillStatusID,
+       CAST(src AS INTEGER) AS PayBillSourceStatusID,
+       CAST(dom AS INTEGER) AS PayBillStatusTypeID,
+       nm AS StatusName
+FROM pooled

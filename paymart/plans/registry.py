@@ -12,7 +12,7 @@ from paymart.functions.clock import to_date
 from paymart.operators.contracts import ContractViolation, accepted, conform, quarantined, tag_violations
 from paymart.operators.identity import assign_identity, stored_max
 from paymart.operators.lookup import week_lookup
-from paymart.operators.upsert import keyed_upsert
+from paymart.operators.upsert import CHANGE, keyed_upsert
 from paymart.plans import specs as S
 from paymart.plans.dimensions import LoadResult
 from paymart.plans.facts import mart_calendar_days
@@ -85,7 +85,9 @@ def processed_dates(store: MartStore) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def refresh_pay_details(store: MartStore, now: _dt.datetime, replace: bool = False) -> LoadResult:
+def refresh_pay_details(
+    store: MartStore, now: _dt.datetime, replace: bool = False, track_changes: bool = False
+) -> LoadResult:
     """One row per registry entry with the week containing its fact's processed date."""
     spec = S.PAY_DETAILS
     store.create_if_absent(spec.name, spec.schema)
@@ -108,9 +110,15 @@ def refresh_pay_details(store: MartStore, now: _dt.datetime, replace: bool = Fal
     if replace:
         target = target.limit(0)
     merged = keyed_upsert(target, good, ["PayBillID"], ["PullWeekID"], ts_literal(now))
+    changes = {}
+    if track_changes:
+        merged = merged.persist()
+        changes = {r[CHANGE]: int(r["count"]) for r in merged.groupBy(CHANGE).count().collect()}
     q = store.write_quarantine(spec.name, bad)
     out = store.write(spec.name, merged.select(*spec.names), schema=spec.schema, cluster_by=spec.cluster_by)
-    return LoadResult(spec.name, int(out.count()), quarantined=int(q.count()), loaded=True)
+    if track_changes:
+        merged.unpersist()
+    return LoadResult(spec.name, int(out.count()), quarantined=int(q.count()), loaded=True, changes=changes)
 
 
 def truncate_reload_registry(store: MartStore, now: _dt.datetime) -> LoadResult:

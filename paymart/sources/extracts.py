@@ -13,8 +13,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "string": T.StringType(),
+    "boolean": T.BooleanType(),
+    "date": T.DateType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "decimal(19,4)": T.DecimalType(19, 4),
+}
+
+
 def _schema(spec: str) -> T.StructType:
-    return T._parse_datatype_string(spec)
+    """Build a StructType from 'name type, ...' text (all columns nullable)."""
+    fields = []
+    for part in spec.split(", "):
+        name, dtype = part.strip().split(" ")
+        fields.append(T.StructField(name, _TYPES[dtype], True))
+    return T.StructType(fields)
 
 
 # Declared column names and types of the raw extracts.
@@ -118,17 +134,26 @@ def read_extract(spark: SparkSession, folder: str, name: str, check: bool = True
 
 
 class Extracts:
-    """The folder of raw extracts, read lazily and checked once per table."""
+    """The folder of raw extracts, read lazily and checked once per table.
+
+    With ``landed_by`` the versioned extracts (timecards, payroll details, other payments)
+    show only rows whose BronzeCreatedDate is on or before that date: the state of the
+    sources as a load on that day saw them.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, check: bool = True):
+    def __init__(self, spark: SparkSession, folder: str, check: bool = True, landed_by=None):
         self.spark = spark
         self.folder = folder
         self.check = check
+        self.landed_by = landed_by
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_extract(self.spark, self.folder, name, self.check)
+            df = read_extract(self.spark, self.folder, name, self.check)
+            if self.landed_by is not None and name in VERSIONED_ID:
+                df = df.where(F.col("BronzeCreatedDate") <= F.lit(str(self.landed_by)).cast("date"))
+            self._cache[name] = df
         return self._cache[name]
 
 
