@@ -306,3 +306,33 @@ def contract_violations(spark: SparkSession, extracts: str) -> DataFrame:
 
     return violations(Extracts(spark, extracts))
 
+
+
+# ------------------------------------------------------------------- incremental and streams
+def incremental_payroll_details_by_landing_date(
+    spark: SparkSession, extracts: str, mart: str | None = None, now=None
+) -> DataFrame:
+    from paymart.plans.incremental import incremental_payroll_details
+
+    return incremental_payroll_details(spark, extracts, mart or scratch_path(spark, "incremental"), now)
+
+
+def stream_payroll_details_upsert(spark: SparkSession, extracts: str, mart: str | None = None, now=None) -> DataFrame:
+    from paymart.streaming.jobs import stream_payroll_details_upsert as run
+
+    mart = mart or scratch_path(spark, "stream-payroll")
+    return run(spark, extracts, mart, f"{mart}/_stream_checkpoint", now)
+
+
+def stream_comment_dictionary(spark: SparkSession, extracts: str, mart: str | None = None) -> DataFrame:
+    from paymart.streaming.jobs import stream_comment_dictionary as run
+
+    mart = mart or scratch_path(spark, "stream-comments")
+    return run(spark, extracts, mart, f"{mart}/_stream_checkpoint")
+
+
+def stream_landing_monitor(spark: SparkSession, extracts: str, folder: str | None = None) -> DataFrame:
+    from paymart.streaming.jobs import stream_landing_monitor as run
+
+    folder = folder or scratch_path(spark, "landing-monitor")
+    return run(spark, extracts, f"{folder}/state", f"{folder}/checkpoint")

@@ -80,7 +80,15 @@ def timecard_rows(ex: Extracts, days: DataFrame, statuses: DataFrame) -> DataFra
 # ------------------------------------------------------------------------ payroll details
 def payroll_rows(ex: Extracts, line_types: DataFrame, statuses: DataFrame, comments: DataFrame) -> DataFrame:
     cur = current_versions(ex["payroll_details"], "PayrollDetailsID")
-    rows = cur.select(
+    return map_payroll(cur, line_types, statuses, comments)
+
+
+def map_payroll(
+    versions: DataFrame, line_types: DataFrame, statuses: DataFrame, comments: DataFrame, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Map payroll extract rows to PayrollDetails columns and resolve their surrogate keys."""
+    rows = versions.select(
+        *keep,
         F.lit(S.KIND_PAYROLL).alias("PayBillTypeID"),
         "PayrollDetailsID", "TimeCardID", "LineItemTypeID", "UnitID", "ExcludeFromPayBill",
         "AdjustedTimeCardID", "PayBillRecordTypeID", "IsContraRevenue", "MigrationFlag", "IsEarlyPay",
