@@ -61,3 +61,27 @@ def test_provision_twice_changes_nothing(spark, folder, tmp_path):
     assert first == second
     assert first["Types"][1:] == (3, 3, False)
     assert first["Facilities"][2] == len(spark.read.parquet(f"{folder}/facilities.parquet").columns) + 1
+
+
+def test_incremental_and_streamed_loads_equal_one_refresh(spark, folder, tmp_path):
+    from paymart.plans.incremental import incremental_payroll_details
+    from paymart.streaming.jobs import stream_payroll_details_upsert
+
+    full = MartStore(spark, str(tmp_path / "full"))
+    M.refresh_mart(spark, folder, full.root, NOW, steps=["Statuses", "Comments", "LineItemTypes", "PayrollDetails"])
+    want = sorted(tuple(r) for r in full.read("PayrollDetails").collect())
+
+    inc_root = str(tmp_path / "inc")
+    # small batches: the order and split of landing dates must not matter
+    got = incremental_payroll_details(spark, folder, inc_root, NOW, days_per_batch=200)
+    assert sorted(tuple(r) for r in got.collect()) == want
+    # a restart finds every landing date loaded and changes nothing
+    again = incremental_payroll_details(spark, folder, inc_root, NOW, days_per_batch=200)
+    assert sorted(tuple(r) for r in again.collect()) == want
+
+    root = str(tmp_path / "stream")
+    streamed = stream_payroll_details_upsert(spark, folder, root, f"{root}/_ckpt", NOW)
+    assert sorted(tuple(r) for r in streamed.collect()) == want
+    # restarting from the checkpoint applies nothing twice
+    restarted = stream_payroll_details_upsert(spark, folder, root, f"{root}/_ckpt", NOW)
+    assert sorted(tuple(r) for r in restarted.collect()) == want
