@@ -235,17 +235,16 @@ def mart_key_audit(store: MartStore) -> DataFrame:
             null_any = F.lit(False)
             for c in cols:
                 null_any = null_any | F.col(c).isNull()
-            per_key = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-            dups = per_key.where("_n > 1").agg(F.count(F.lit(1)).alias("d"))
-            rows = df.agg(
-                F.count(F.lit(1)).alias("row_count"),
-                (F.sum(null_any.cast("int")) if is_pk else F.lit(0)).alias("null_keys"),
-            )
+            # One pass: count rows per key value (nulls group together), then total the
+            # groups; a key with a null part is null in every row of its group.
+            per_key = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"), F.max(null_any).alias("_null"))
             parts.append(
-                rows.crossJoin(dups).select(
-                    F.lit(name).alias("constraint_name"), F.col("row_count").cast("bigint"),
-                    F.coalesce(F.col("null_keys"), F.lit(0)).cast("bigint").alias("null_keys"),
-                    F.col("d").cast("bigint").alias("duplicate_keys"),
+                per_key.agg(
+                    F.lit(name).alias("constraint_name"),
+                    F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
+                    (F.coalesce(F.sum(F.when(F.col("_null"), F.col("_n"))), F.lit(0)) if is_pk else F.lit(0))
+                    .cast("bigint").alias("null_keys"),
+                    F.count(F.when(F.col("_n") > 1, F.lit(1))).cast("bigint").alias("duplicate_keys"),
                 )
             )
     out = parts[0]

@@ -85,3 +85,25 @@ def test_incremental_and_streamed_loads_equal_one_refresh(spark, folder, tmp_pat
     # restarting from the checkpoint applies nothing twice
     restarted = stream_payroll_details_upsert(spark, folder, root, f"{root}/_ckpt", NOW)
     assert sorted(tuple(r) for r in restarted.collect()) == want
+
+
+def test_key_audit_counts_null_and_repeated_keys(spark, tmp_path):
+    store = MartStore(spark, str(tmp_path / "mart"))
+    M.create_mart_tables(store)
+    types = M.S.TYPES
+    # key 1 twice, key 2 once, a null key twice
+    rows = [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (None, "e")]
+    df = spark.createDataFrame(rows, "PayBillTypeID smallint, PayBillType string").withColumn(
+        "ETL_CreatedDate", F.lit("2024-07-01").cast("date")
+    )
+    store.write(types.name, df, schema=types.schema)
+    registry = M.S.REGISTRY
+    reg = spark.createDataFrame(
+        [(1, 0, 10), (2, 0, 10), (3, 1, 10), (4, 1, 11)], "PayBillID long, PayBillTypeID smallint, PayrollSourceID long"
+    )
+    store.write(registry.name, reg.select(*registry.names), schema=registry.schema)
+    got = {r.constraint_name: (r.row_count, r.null_keys, r.duplicate_keys) for r in R.mart_key_audit(store).collect()}
+    assert got["Types.pk"] == (5, 2, 2)
+    assert got["registry.pk"] == (4, 0, 0)
+    assert got["registry.unique"] == (4, 0, 1)
+    assert got["Statuses.pk"] == (0, 0, 0)
