@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 CHANGE = "_pm_change"
 INSERTED, UPDATED, UNCHANGED, KEPT = "inserted", "updated", "unchanged", "kept"
+CHANGE_KINDS = (INSERTED, UPDATED, UNCHANGED, KEPT)
 
 
 class DuplicateBatchKeyError(ValueError):

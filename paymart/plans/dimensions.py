@@ -27,7 +27,7 @@ from paymart.operators.contracts import (
     tag_violations,
 )
 from paymart.operators.identity import assign_identity, stored_max
-from paymart.operators.upsert import CHANGE, INSERTED, keyed_upsert
+from paymart.operators.upsert import CHANGE, CHANGE_KINDS, INSERTED, keyed_upsert
 from paymart.plans import specs as S
 from paymart.session import ts_literal
 from paymart.sources.extracts import Extracts
@@ -51,8 +51,13 @@ def _empty_quarantine(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], QUARANTINE_SCHEMA)
 
 
-def _count(df: DataFrame) -> int:
-    return int(df.count())
+def change_metrics() -> dict:
+    """Per-kind counts of an upsert's change column, observed while its result is written."""
+    return {kind: F.count_if(F.col(CHANGE) == F.lit(kind)) for kind in CHANGE_KINDS}
+
+
+def observed_changes(store: MartStore, table: str) -> dict:
+    return {k: int(v) for k, v in store.last_metrics(table).items() if k in CHANGE_KINDS and v}
 
 
 # ---------------------------------------------------------------------------------- seeds
@@ -81,9 +86,8 @@ def load_if_empty(store: MartStore, spec: S.TableSpec, rows: DataFrame) -> LoadR
     key repeats.
     """
     store.create_if_absent(spec.name, spec.schema)
-    current = store.read(spec.name)
-    if not current.isEmpty():
-        return LoadResult(spec.name, _count(current))
+    if store.row_count(spec.name):
+        return LoadResult(spec.name, store.row_count(spec.name))
     tagged = tag_violations(rows, spec)
     try:
         reject_if_any(tagged, spec.name)
@@ -93,8 +97,8 @@ def load_if_empty(store: MartStore, spec: S.TableSpec, rows: DataFrame) -> LoadR
                 raise ContractViolation(f"load of {spec.name} rejected: key {dup[0].asDict()} repeats")
     except ContractViolation as exc:
         return LoadResult(spec.name, 0, failed=True, message=str(exc))
-    out = store.write(spec.name, conform(rows, spec), schema=spec.schema, cluster_by=spec.cluster_by)
-    return LoadResult(spec.name, _count(out), loaded=True)
+    store.write(spec.name, conform(rows, spec), schema=spec.schema, cluster_by=spec.cluster_by)
+    return LoadResult(spec.name, store.row_count(spec.name), loaded=True)
 
 
 def seed_transaction_kinds(store: MartStore, now: _dt.datetime) -> LoadResult:
@@ -153,17 +157,16 @@ def first_load_statuses(store: MartStore, ex: Extracts) -> LoadResult:
     """Pool the status lists, number the rows 1..N, load only into an empty table."""
     spec = S.STATUSES
     store.create_if_absent(spec.name, spec.schema)
-    current = store.read(spec.name)
-    if not current.isEmpty():
-        return LoadResult(spec.name, _count(current))
+    if store.row_count(spec.name):
+        return LoadResult(spec.name, store.row_count(spec.name))
     rows = status_source_rows(ex)
     try:
         reject_if_any(tag_violations(rows, spec), spec.name)
     except ContractViolation as exc:
         return LoadResult(spec.name, 0, failed=True, message=str(exc))
     numbered = assign_identity(conform(rows, spec), "PayBillStatusID", STATUS_ORDER)
-    out = store.write(spec.name, numbered, schema=spec.schema)
-    return LoadResult(spec.name, _count(out), loaded=True)
+    store.write(spec.name, numbered, schema=spec.schema)
+    return LoadResult(spec.name, store.row_count(spec.name), loaded=True)
 
 
 class ConflictingSourceRows(ValueError):
@@ -206,15 +209,15 @@ def refresh_statuses(store: MartStore, ex: Extracts) -> LoadResult:
 def _write_with_quarantine(
     store: MartStore, spec: S.TableSpec, rows: DataFrame, bad: DataFrame, cluster: bool = True
 ) -> LoadResult:
-    changes = {}
-    if CHANGE in rows.columns:
-        changes = {r[CHANGE]: int(r["count"]) for r in rows.groupBy(CHANGE).count().collect()}
-    q = store.write_quarantine(spec.name, bad)
-    out = store.write(
-        spec.name, rows.select(*spec.names), schema=spec.schema,
-        cluster_by=spec.cluster_by if cluster else (),
+    store.write_quarantine(spec.name, bad)
+    store.write(
+        spec.name, rows, schema=spec.schema, cluster_by=spec.cluster_by if cluster else (),
+        metrics=change_metrics() if CHANGE in rows.columns else None,
+    )
+    return LoadResult(
+        spec.name, store.row_count(spec.name), quarantined=store.row_count(store.quarantine_location(spec.name)),
+        loaded=True, changes=observed_changes(store, spec.name),
     )
-    return LoadResult(spec.name, _count(out), quarantined=_count(q), loaded=True, changes=changes)
 
 
 # ----------------------------------------------------------------------------- work weeks
@@ -244,9 +247,9 @@ def unseen_weeks(calendar: DataFrame, stored: DataFrame) -> DataFrame:
 def first_load_work_weeks(store: MartStore, ex: Extracts) -> LoadResult:
     spec = S.WORK_WEEKS
     store.create_if_absent(spec.name, spec.schema)
+    if store.row_count(spec.name):
+        return LoadResult(spec.name, store.row_count(spec.name))
     current = store.read(spec.name)
-    if not current.isEmpty():
-        return LoadResult(spec.name, _count(current))
     rows = work_week_rows(unseen_weeks(ex["payroll_work_week_dates"], current))
     return load_if_empty(store, spec, rows)
 
@@ -319,17 +322,17 @@ def unseen_comment_texts(texts: DataFrame, stored: DataFrame) -> DataFrame:
 def first_load_comments(store: MartStore, ex: Extracts) -> LoadResult:
     spec = S.COMMENTS
     store.create_if_absent(spec.name, spec.schema)
+    if store.row_count(spec.name):
+        return LoadResult(spec.name, store.row_count(spec.name))
     current = store.read(spec.name)
-    if not current.isEmpty():
-        return LoadResult(spec.name, _count(current))
     rows = unseen_comment_texts(comment_texts(ex), current)
     try:
         reject_if_any(tag_violations(rows, spec), spec.name)
     except ContractViolation as exc:
         return LoadResult(spec.name, 0, failed=True, message=str(exc))
     numbered = assign_identity(rows, "PayBillCommentID", ["Hashed_Comments"])
-    out = store.write(spec.name, numbered.select(*spec.names), schema=spec.schema)
-    return LoadResult(spec.name, _count(out), loaded=True)
+    store.write(spec.name, numbered.select(*spec.names), schema=spec.schema)
+    return LoadResult(spec.name, store.row_count(spec.name), loaded=True)
 
 
 def refresh_comments(store: MartStore, ex: Extracts) -> LoadResult:

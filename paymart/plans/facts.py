@@ -18,10 +18,10 @@ from paymart.functions.clock import seconds_of_day
 from paymart.functions.text import is_kept_text, sha256_digest
 from paymart.operators.contracts import accepted, conform, quarantined, tag_violations
 from paymart.operators.lookup import calendar_days, resolve_keys, week_lookup
-from paymart.operators.upsert import CHANGE, keyed_upsert
+from paymart.operators.upsert import keyed_upsert
 from paymart.operators.versions import current_versions
 from paymart.plans import specs as S
-from paymart.plans.dimensions import LoadResult
+from paymart.plans.dimensions import LoadResult, change_metrics, observed_changes
 from paymart.session import ts_literal
 from paymart.sources.extracts import Extracts
 from paymart.sources.store import MartStore
@@ -151,21 +151,21 @@ def load_fact(
     tagged = tag_violations(rows, spec, keys=(key, *extra_keys)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bad = quarantined(tagged, spec.name, key)
-        q = store.write_quarantine(spec.name, bad)
+        store.write_quarantine(spec.name, bad)
         good = conform(accepted(tagged), spec)
         target = store.read(spec.name)
         if replace:
             target = target.limit(0)
         data_cols = [c for c in spec.names if c not in (key, *STAMPS)]
         merged = keyed_upsert(target, good, [key], data_cols, ts_literal(now))
-        changes: dict = {}
-        if track_changes:
-            merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
-            changes = {r[CHANGE]: int(r["count"]) for r in merged.groupBy(CHANGE).count().collect()}
-        out = store.write(spec.name, merged.select(*spec.names), schema=spec.schema, cluster_by=spec.cluster_by)
-        if track_changes:
-            merged.unpersist()
-        return LoadResult(spec.name, int(out.count()), quarantined=int(q.count()), loaded=True, changes=changes)
+        store.write(
+            spec.name, merged, schema=spec.schema, cluster_by=spec.cluster_by,
+            metrics=change_metrics() if track_changes else None,
+        )
+        return LoadResult(
+            spec.name, store.row_count(spec.name), quarantined=store.row_count(store.quarantine_location(spec.name)),
+            loaded=True, changes=observed_changes(store, spec.name),
+        )
     finally:
         tagged.unpersist()
 

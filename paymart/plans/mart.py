@@ -123,9 +123,8 @@ def provision_report(store: MartStore, results: dict[str, LoadResult]) -> DataFr
     for name in [*[s.name for s in S.MART_TABLES], S.FACILITIES]:
         if not store.exists(name):
             continue
-        df = store.read(name)
         failed = bool(results.get(name).failed) if name in results else False
-        rows.append((name, int(df.count()), len(df.columns), failed))
+        rows.append((name, store.row_count(name), len(store.read(name).columns), failed))
     schema = "table_name string, row_count bigint, column_count int, failed boolean"
     return store.spark.createDataFrame(rows, schema)
 
@@ -214,8 +213,9 @@ def refresh_report(store: MartStore) -> DataFrame:
     for spec in S.MART_TABLES:
         if not store.exists(spec.name):
             continue
-        q = store.read_quarantine(spec.name)
-        rows.append((spec.name, int(store.read(spec.name).count()), int(q.count()) if q is not None else 0))
+        quarantine = store.quarantine_location(spec.name)
+        quarantined = store.row_count(quarantine) if store.exists(quarantine) else 0
+        rows.append((spec.name, store.row_count(spec.name), quarantined))
     return store.spark.createDataFrame(rows, "table_name string, row_count bigint, quarantined bigint")
 
 
@@ -242,8 +242,8 @@ def write_facts_clustered(store: MartStore) -> DataFrame:
     rows = []
     for spec in FACT_TABLES:
         store.create_if_absent(spec.name, spec.schema)
-        out = store.write(spec.name, store.read(spec.name), schema=spec.schema, cluster_by=spec.cluster_by)
-        rows.append((spec.name, int(out.count()), ",".join(spec.cluster_by)))
+        store.write(spec.name, store.read(spec.name), schema=spec.schema, cluster_by=spec.cluster_by)
+        rows.append((spec.name, store.row_count(spec.name), ",".join(spec.cluster_by)))
     return store.spark.createDataFrame(rows, "table_name string, row_count bigint, sort_keys string")
 
 

@@ -12,9 +12,9 @@ from paymart.functions.clock import to_date
 from paymart.operators.contracts import ContractViolation, accepted, conform, quarantined, tag_violations
 from paymart.operators.identity import assign_identity, stored_max
 from paymart.operators.lookup import week_lookup
-from paymart.operators.upsert import CHANGE, keyed_upsert
+from paymart.operators.upsert import keyed_upsert
 from paymart.plans import specs as S
-from paymart.plans.dimensions import LoadResult
+from paymart.plans.dimensions import LoadResult, change_metrics, observed_changes
 from paymart.plans.facts import mart_calendar_days
 from paymart.session import ts_literal
 from paymart.sources.store import MartStore
@@ -67,8 +67,8 @@ def register_transactions(store: MartStore, renumber: bool = False) -> LoadResul
     )
     out = stored.select(*spec.names).unionByName(numbered.select(*spec.names))
     check_pairs_unique(out)
-    written = store.write(spec.name, out, schema=spec.schema)
-    return LoadResult(spec.name, int(written.count()), loaded=True)
+    store.write(spec.name, out, schema=spec.schema)
+    return LoadResult(spec.name, store.row_count(spec.name), loaded=True)
 
 
 def processed_dates(store: MartStore) -> DataFrame:
@@ -110,15 +110,15 @@ def refresh_pay_details(
     if replace:
         target = target.limit(0)
     merged = keyed_upsert(target, good, ["PayBillID"], ["PullWeekID"], ts_literal(now))
-    changes = {}
-    if track_changes:
-        merged = merged.persist()
-        changes = {r[CHANGE]: int(r["count"]) for r in merged.groupBy(CHANGE).count().collect()}
-    q = store.write_quarantine(spec.name, bad)
-    out = store.write(spec.name, merged.select(*spec.names), schema=spec.schema, cluster_by=spec.cluster_by)
-    if track_changes:
-        merged.unpersist()
-    return LoadResult(spec.name, int(out.count()), quarantined=int(q.count()), loaded=True, changes=changes)
+    store.write_quarantine(spec.name, bad)
+    store.write(
+        spec.name, merged, schema=spec.schema, cluster_by=spec.cluster_by,
+        metrics=change_metrics() if track_changes else None,
+    )
+    return LoadResult(
+        spec.name, store.row_count(spec.name), quarantined=store.row_count(store.quarantine_location(spec.name)),
+        loaded=True, changes=observed_changes(store, spec.name),
+    )
 
 
 def truncate_reload_registry(store: MartStore, now: _dt.datetime) -> LoadResult:

@@ -19,9 +19,10 @@ so a stopped refresh restarts after its last completed step.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +40,11 @@ class MartStore:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        # Committed versions never change, so their schema and row count are kept once known:
+        # later reads skip Parquet footer inference and counts need no extra job.
+        self._schemas: dict[str, T.StructType] = {}
+        self._rows: dict[str, int] = {}
+        self._metrics: dict[str, dict] = {}
 
     # ------------------------------------------------------------------ file helpers
     def _p(self, *parts: str):
@@ -100,7 +106,24 @@ class MartStore:
 
     # ------------------------------------------------------------------ reads and writes
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.location(table))
+        loc = self.location(table)
+        schema = self._schemas.get(loc)
+        if schema is None:
+            df = self.spark.read.parquet(loc)
+            self._schemas[loc] = df.schema
+            return df
+        return self.spark.read.schema(schema).parquet(loc)
+
+    def row_count(self, table: str) -> int:
+        """Rows of the current version of ``table``; known without a job after our own write."""
+        loc = self.location(table)
+        if loc not in self._rows:
+            self._rows[loc] = int(self.read(table).count())
+        return self._rows[loc]
+
+    def last_metrics(self, table: str) -> dict:
+        """The ``metrics`` values observed while this store last wrote ``table``."""
+        return dict(self._metrics.get(table, {}))
 
     def describe(self, table: str) -> list[tuple[str, str, bool]]:
         """(column, Spark type, nullable) as stored, nullability from the declared contract."""
@@ -116,23 +139,40 @@ class MartStore:
         df: DataFrame,
         schema: T.StructType | None = None,
         cluster_by: Sequence[str] = (),
+        metrics: Mapping[str, Column] | None = None,
     ) -> DataFrame:
         """Replace ``table`` whole with ``df`` and return the committed table read back.
 
-        ``schema`` carries declared types and nullability into the file metadata.  With
-        ``cluster_by`` the rows are range-partitioned and sorted on those keys (nulls first),
-        so every file covers a narrow key range and Parquet min/max statistics let range reads
-        skip files.
+        ``schema`` carries declared types and nullability into the file metadata; without
+        it the columns of ``df`` are written as they are.  With ``cluster_by`` the rows are
+        range-partitioned and sorted on those keys (nulls first), so every file covers a
+        narrow key range and Parquet min/max statistics let range reads skip files.
+
+        The row count, and any ``metrics`` (named aggregates over ``df``'s own columns,
+        e.g. counts per change kind), are observed while the write runs, in the same pass;
+        read them with :meth:`row_count` and :meth:`last_metrics`.
         """
+        if cluster_by:
+            df = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in cluster_by])
+            df = df.sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in cluster_by])
+        # Observed above the range exchange, so its sampling pass is not counted.
+        obs = Observation(f"pm_write_{uuid.uuid4().hex}")
+        extra = dict(metrics or {})
+        df = df.observe(obs, F.count(F.lit(1)).alias("_pm_rows"), *[c.alias(n) for n, c in extra.items()])
         if schema is not None:
             df = df.select(
                 *[F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema.fields]
             )
-        if cluster_by:
-            df = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in cluster_by])
-            df = df.sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in cluster_by])
         folder = self._next_folder(table)
-        df.write.mode("errorifexists").parquet(f"{self.root}/{table}/{folder}")
+        loc = f"{self.root}/{table}/{folder}"
+        df.write.mode("errorifexists").parquet(loc)
+        seen = obs.get
+        self._rows[loc] = int(seen["_pm_rows"])
+        self._metrics[table] = {n: seen[n] for n in extra}
+        # Parquet reads every column back as nullable; metadata travels in the footer.
+        self._schemas[loc] = T.StructType(
+            [T.StructField(f.name, f.dataType, True, f.metadata) for f in df.schema.fields]
+        )
         return self.read(table)
 
     def create_if_absent(self, table: str, schema: T.StructType) -> bool:
