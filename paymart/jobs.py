@@ -264,6 +264,13 @@ def facility_weekly_amounts(spark: SparkSession, extracts: str) -> DataFrame:
     return R.facility_weekly_amounts(refreshed_mart(spark, extracts), read_extract(spark, extracts, "facilities"))
 
 
+def state_weekly_pay_bill_totals(spark: SparkSession, extracts: str) -> DataFrame:
+    """Pay and bill totals per pull week and facility state."""
+    return R.state_weekly_pay_bill_totals(
+        refreshed_mart(spark, extracts), read_extract(spark, extracts, "facilities")
+    )
+
+
 def timecard_line_summary(spark: SparkSession, extracts: str) -> DataFrame:
     return R.timecard_line_summary(refreshed_mart(spark, extracts))
 

@@ -80,6 +80,46 @@ def weekly_pay_bill_totals(store: MartStore) -> DataFrame:
     )
 
 
+def state_weekly_pay_bill_totals(store: MartStore, facilities: DataFrame) -> DataFrame:
+    """Pay and bill totals per pull week and facility state, to compare regions week by week.
+
+    Loaded lines of all three fact tables, deleted and test rows left out, take their pull week
+    from the registry and their state from their timecard's facility.  Pay is payroll plus
+    pay-side other payments; bill is the bill side.  Lines whose week, timecard, facility or
+    state is unknown stay in the totals under a null week or state.
+    """
+    facts = all_facts(store, ["TimeCardID", "Amount", "IsDeleted", "TestFlag"]).where(
+        not_true("IsDeleted") & not_true("TestFlag")
+    )
+    weeks = pull_weeks(store)
+    j = facts.join(weeks, (facts["kind"] == weeks["_k"]) & (facts["source_id"] == weeks["_s"]), "left")
+    bill = F.col("table_name") == "OtherPayments_Bill"
+    pre = j.groupBy("TimeCardID", "PullWeekID").agg(
+        F.sum(F.when(~bill, F.col("Amount"))).alias("_pay"),
+        F.sum(F.when(bill, F.col("Amount"))).alias("_bill"),
+        F.count(F.when(~bill, F.lit(1))).alias("_pay_n"),
+        F.count(F.when(bill, F.lit(1))).alias("_bill_n"),
+    )
+    cards = _t(store, "Timecards").select(F.col("TimecardID").alias("_tc"), F.col("FacilityID"))
+    j = pre.join(maybe_broadcast(cards), pre["TimeCardID"] == cards["_tc"], "left")
+    fac = facilities.select(F.col("FacilityID").alias("_fid"), "StateCode")
+    j = j.join(maybe_broadcast(fac), j["FacilityID"].cast("bigint") == fac["_fid"], "left")
+    agg = j.groupBy("PullWeekID", "StateCode").agg(
+        F.countDistinct("_fid").cast("bigint").alias("facility_count"),
+        F.sum("_pay_n").cast("bigint").alias("pay_lines"),
+        exact_sum("_pay").alias("pay_amount"),
+        F.sum("_bill_n").cast("bigint").alias("bill_lines"),
+        exact_sum("_bill").alias("bill_amount"),
+    )
+    ww = _t(store, "WorkWeeks").select("PayrollWorkWeeksDatesID", "WorkWeekYear", "WorkWeekNumber")
+    out = agg.join(F.broadcast(ww), agg["PullWeekID"] == ww["PayrollWorkWeeksDatesID"], "left")
+    return out.select(
+        F.col("PullWeekID").cast("int"), "WorkWeekYear", "WorkWeekNumber", "StateCode", "facility_count",
+        "pay_lines", "pay_amount", "bill_lines", "bill_amount",
+        (F.col("pay_amount") - F.col("bill_amount")).cast("decimal(29,2)").alias("margin_gap"),
+    )
+
+
 def _per_timecard(store: MartStore, deleted_only: bool, test_too: bool) -> DataFrame:
     """Fact rows pre-aggregated per (TimeCardID, table)."""
     facts = all_facts(store, ["TimeCardID", "Quantity", "Lunch", "Amount", "IsDeleted", "TestFlag", "ShiftDate", "ExcludeFromPayBill"])
