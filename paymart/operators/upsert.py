@@ -31,11 +31,17 @@ def keyed_upsert(
     created: str | None = "ETL_CreatedDate",
     modified: str | None = "ETL_ModifiedDate",
     keep_cols: Sequence[str] = (),
+    batch_join_cols: Sequence[str] | None = None,
 ) -> DataFrame:
     """Merge ``batch`` into ``target`` on ``keys``; adds ``_pm_change`` per output row.
 
     ``keep_cols`` are target columns that stored rows keep (surrogate ids); for new keys they
-    come from the batch.  The batch must hold each key once.
+    come from the batch.  The batch must hold each key once.  Keys are compared null-safely.
+
+    ``batch_join_cols`` names batch columns holding the same keys as they were before a type
+    conversion (non-null, one per key).  The join then compares them with plain equality to the
+    target keys cast to their type, so a batch that is already hash-partitioned on those
+    columns (as the current-version window leaves it) joins without being shuffled again.
     """
     t = target.select(
         *[F.col(k).alias(f"_t_{k}") for k in keys],
@@ -48,11 +54,16 @@ def keyed_upsert(
         *[F.col(k).alias(f"_b_{k}") for k in keys],
         *[F.col(c).alias(f"_b_{c}") for c in data_cols],
         *[F.col(c).alias(f"_b_{c}") for c in keep_cols if c in batch.columns],
+        *[F.col(c).alias(f"_bj_{i}") for i, c in enumerate(batch_join_cols or ())],
         F.lit(True).alias("_b_present"),
     )
     cond = None
-    for k in keys:
-        term = F.col(f"_t_{k}").eqNullSafe(F.col(f"_b_{k}"))
+    for i, k in enumerate(keys):
+        if batch_join_cols:
+            raw_type = batch.schema[batch_join_cols[i]].dataType
+            term = F.col(f"_t_{k}").cast(raw_type) == F.col(f"_bj_{i}")
+        else:
+            term = F.col(f"_t_{k}").eqNullSafe(F.col(f"_b_{k}"))
         cond = term if cond is None else cond & term
     j = t.join(b, cond, "full_outer")
     in_t = F.coalesce(F.col("_t_present"), F.lit(False))

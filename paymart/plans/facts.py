@@ -152,12 +152,14 @@ def load_fact(
     try:
         bad = quarantined(tagged, spec.name, key)
         store.write_quarantine(spec.name, bad)
-        good = conform(accepted(tagged), spec)
+        # The key as read (accepted rows hold it non-null and in range) joins the stored table,
+        # so the partitioning left by the current-version window is reused by the upsert.
+        good = conform(accepted(tagged).withColumn("_pm_src_key", F.col(key)), spec)
         target = store.read(spec.name)
         if replace:
             target = target.limit(0)
         data_cols = [c for c in spec.names if c not in (key, *STAMPS)]
-        merged = keyed_upsert(target, good, [key], data_cols, ts_literal(now))
+        merged = keyed_upsert(target, good, [key], data_cols, ts_literal(now), batch_join_cols=["_pm_src_key"])
         store.write(
             spec.name, merged, schema=spec.schema, cluster_by=spec.cluster_by,
             metrics=change_metrics() if track_changes else None,
