@@ -8,6 +8,8 @@ as a handful of pre-aggregated rows instead of a hot key.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,18 @@ KIND_OF_TABLE = {"PayrollDetails": S.KIND_PAYROLL, "OtherPayments_Pay": S.KIND_O
 KEY_OF_TABLE = {"PayrollDetails": "PayrollDetailsID", "OtherPayments_Pay": "OtherPaymentID", "OtherPayments_Bill": "OtherPaymentID"}
 
 
+_SQL_DIR = Path(__file__).parent / "mart_sql"
+
+
+def mart_report_sql() -> dict[str, str]:
+    """Reference SQL (DuckDB dialect) for the reports plain SQL can state.
+
+    Each file reads the stored mart tables, registered as views under their table names, and
+    the raw ``facilities`` extract; tests compare the Spark report with it.
+    """
+    return {p.stem: p.read_text() for p in sorted(_SQL_DIR.glob("*.sql"))}
+
+
 def _t(store: MartStore, name: str) -> DataFrame:
     spec = S.SPECS.get(name)
     if spec is not None:
@@ -73,7 +87,7 @@ def weekly_pay_bill_totals(store: MartStore) -> DataFrame:
         nullable_sum(F.when(is_true("IsContraRevenue"), F.col("Amount"))).alias("contra_amount"),
     )
     ww = _t(store, "WorkWeeks").select("PayrollWorkWeeksDatesID", "WorkWeekYear", "WorkWeekNumber")
-    out = agg.join(F.broadcast(ww), agg["PullWeekID"] == ww["PayrollWorkWeeksDatesID"], "left")
+    out = agg.join(maybe_broadcast(ww), agg["PullWeekID"] == ww["PayrollWorkWeeksDatesID"], "left")
     return out.select(
         F.col("PullWeekID").cast("int"), F.col("PayBillTypeID").cast("smallint"), "WorkWeekYear",
         "WorkWeekNumber", "line_count", "amount", "contra_amount",
@@ -112,7 +126,7 @@ def state_weekly_pay_bill_totals(store: MartStore, facilities: DataFrame) -> Dat
         exact_sum("_bill").alias("bill_amount"),
     )
     ww = _t(store, "WorkWeeks").select("PayrollWorkWeeksDatesID", "WorkWeekYear", "WorkWeekNumber")
-    out = agg.join(F.broadcast(ww), agg["PullWeekID"] == ww["PayrollWorkWeeksDatesID"], "left")
+    out = agg.join(maybe_broadcast(ww), agg["PullWeekID"] == ww["PayrollWorkWeeksDatesID"], "left")
     return out.select(
         F.col("PullWeekID").cast("int"), "WorkWeekYear", "WorkWeekNumber", "StateCode", "facility_count",
         "pay_lines", "pay_amount", "bill_lines", "bill_amount",
@@ -202,7 +216,7 @@ def intercompany_weekly_amounts(store: MartStore) -> DataFrame:
         exact_sum("p").alias("pay_amount"), exact_sum("b").alias("bill_amount")
     )
     rt = _t(store, "RecordTypes").select(F.col("PayBillRecordTypeID").alias("_rt"), "IsPay", "IsBill", "IsIntercompany")
-    out = agg.join(F.broadcast(rt), agg["PayBillRecordTypeID"] == rt["_rt"], "left")
+    out = agg.join(maybe_broadcast(rt), agg["PayBillRecordTypeID"] == rt["_rt"], "left")
     return out.select(
         F.col("PayrollWorkWeekDatesID").cast("int"), F.col("PayBillRecordTypeID").cast("smallint"),
         "IsPay", "IsBill", "IsIntercompany", "pay_amount", "bill_amount",
@@ -232,7 +246,7 @@ def status_distribution(store: MartStore) -> DataFrame:
     st = _t(store, "Statuses").select(
         F.col("PayBillStatusID").alias("_sid"), "PayBillStatusTypeID", "PayBillSourceStatusID", "StatusName"
     )
-    j = pre.join(F.broadcast(st), pre["PayBillStatusID"].cast("int") == st["_sid"], "left")
+    j = pre.join(maybe_broadcast(st), pre["PayBillStatusID"].cast("int") == st["_sid"], "left")
     return j.groupBy("table_name", "PayBillStatusTypeID", "PayBillSourceStatusID").agg(
         F.first("StatusName").alias("StatusName"),
         F.sum("n").cast("bigint").alias("line_count"),

@@ -113,3 +113,38 @@ def test_status_pair_with_two_names_fails_the_refresh_and_changes_nothing(spark,
         M.refresh_mart(spark, folder, store.root, NOW, steps=["Statuses"])
     assert store.read("Statuses").count() == 0
     assert "Statuses" not in store.steps_done(M.run_key(NOW))
+
+
+def _norm(v):
+    if isinstance(v, Decimal):
+        return v.normalize()
+    return v
+
+
+def _bag(rows):
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=lambda t: tuple((x is None, str(x)) for x in t))
+
+
+@pytest.mark.parametrize("name", sorted(R.mart_report_sql()))
+def test_report_matches_reference_sql(spark, refreshed, name):
+    import duckdb
+
+    store, folder = refreshed
+    facilities = read_extract(spark, folder, "facilities")
+    reports = {
+        "facility_weekly_amounts": lambda: R.facility_weekly_amounts(store, facilities),
+        "timecard_line_summary": lambda: R.timecard_line_summary(store),
+        "clinician_weekly_hours": lambda: R.clinician_weekly_hours(store),
+        "intercompany_weekly_amounts": lambda: R.intercompany_weekly_amounts(store),
+        "comment_usage_counts": lambda: R.comment_usage_counts(store),
+        "status_distribution": lambda: R.status_distribution(store),
+    }
+    con = duckdb.connect()
+    for spec in M.S.MART_TABLES:
+        con.execute(f"CREATE VIEW {spec.name} AS SELECT * FROM read_parquet('{store.location(spec.name)}/*.parquet')")
+    con.execute(f"CREATE VIEW facilities AS SELECT * FROM read_parquet('{folder}/facilities.parquet')")
+    got = reports[name]()
+    want = con.execute(R.mart_report_sql()[name]).fetchall()
+    assert [c[0] for c in con.description] == got.columns
+    assert _bag(got.collect()) == _bag(want)
+    assert len(want) > 0
