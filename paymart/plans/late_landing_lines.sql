@@ -1,10 +1,11 @@
+-- arg_max_null: the current version's ShiftDate even when it is null (such ids are left out).
 WITH per_id AS (
     SELECT 'payroll_details' AS source_table, PayrollDetailsID AS id,
-           arg_max(ShiftDate, SourceModifiedDate) AS shift, min(BronzeCreatedDate) AS first_landed,
+           arg_max_null(ShiftDate, SourceModifiedDate) AS shift, min(BronzeCreatedDate) AS first_landed,
            count(DISTINCT SourceModifiedDate) AS versions
     FROM payroll_details GROUP BY PayrollDetailsID
     UNION ALL
-    SELECT 'other_payments', OtherPaymentID, arg_max(ShiftDate, SourceModifiedDate),
+    SELECT 'other_payments', OtherPaymentID, arg_max_null(ShiftDate, SourceModifiedDate),
            min(BronzeCreatedDate), count(DISTINCT SourceModifiedDate)
     FROM other_payments GROUP BY OtherPaymentID
 )
