@@ -7,11 +7,13 @@ stand for the version.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paymart.operators.identity import assign_identity
+
 VERSION_COL = "SourceModifiedDate"
 
 
@@ -30,3 +32,47 @@ def current_versions(df: DataFrame, key: str | Sequence[str], order: str = VERSI
 def distinct_versions(df: DataFrame, key: str, order: str = VERSION_COL) -> DataFrame:
     """One row per (key, order) pair: replays collapsed, every version kept."""
     return df.dropDuplicates([key, order])
+
+
+def with_neighbours(
+    df: DataFrame,
+    key: str,
+    order: str = VERSION_COL,
+    previous: Mapping[str, str] | None = None,
+    following: Mapping[str, str] | None = None,
+    has_previous: str | None = None,
+    has_following: str | None = None,
+) -> DataFrame:
+    """Add values of the preceding and following row of the same key in ``order`` order.
+
+    ``previous`` and ``following`` map an output name to the column to take from that row
+    (null when there is none); ``has_previous`` / ``has_following`` name flags telling whether
+    such a row exists.  ``order`` must be unique within a key (distinct versions).
+
+    ``lag``/``lead`` over a window partitioned by the key would send all versions of a key to
+    one task, however many there are.  Here each row gets its global position in (key, order)
+    order from :func:`assign_identity`, which range-partitions on both columns so one key's
+    versions spread over many partitions; a row then meets its neighbours through an
+    equi-join on position +/- 1, a unique key that no hot id can skew.
+    """
+    previous, following = dict(previous or {}), dict(following or {})
+    pos = assign_identity(df, "_pm_pos", [key, order], id_type="bigint")
+    out = pos
+    cols = list(df.columns)
+    extra: list[Column] = []
+    for shift, taken, flag, tag in ((1, previous, has_previous, "p"), (-1, following, has_following, "f")):
+        if not taken and flag is None:
+            continue
+        side = pos.select(
+            (F.col("_pm_pos") + F.lit(shift)).alias("_pm_pos"),
+            F.lit(True).alias(f"_pm_{tag}_hit"),
+            F.col(key).alias(f"_pm_{tag}_key"),
+            *[F.col(src).alias(f"_pm_{tag}_{name}") for name, src in taken.items()],
+        )
+        out = out.join(side, "_pm_pos", "left")
+        # the neighbour exists and holds the same key (null keys form one group, as in a window)
+        same = F.coalesce(F.col(f"_pm_{tag}_hit"), F.lit(False)) & F.col(key).eqNullSafe(F.col(f"_pm_{tag}_key"))
+        extra += [F.when(same, F.col(f"_pm_{tag}_{name}")).alias(name) for name in taken]
+        if flag is not None:
+            extra.append(same.alias(flag))
+    return out.select(*cols, *extra)

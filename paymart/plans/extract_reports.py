@@ -7,7 +7,7 @@ which ids arrive more than once, and how each column is filled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paymart.functions.clock import month_start
@@ -17,7 +17,7 @@ from paymart.operators.contracts import accepted, conform, tag_violations
 from paymart.operators.graph import shortest_ancestors
 from paymart.operators.identity import assign_identity
 from paymart.operators.lookup import calendar_days, maybe_broadcast, resolve_keys, week_lookup
-from paymart.operators.versions import current_versions, distinct_versions
+from paymart.operators.versions import current_versions, distinct_versions, with_neighbours
 from paymart.plans import specs as S
 from paymart.plans.dimensions import (
     LINE_TYPE_ATTRS,
@@ -275,17 +275,25 @@ def source_version_report(ex: Extracts) -> DataFrame:
 
 
 def timecard_status_history(ex: Extracts) -> DataFrame:
-    """Type-2 history: one row per distinct timecard version with its validity period."""
+    """Type-2 history: one row per distinct timecard version with its validity period.
+
+    A version is valid from its SourceModifiedDate until the next version's; neighbours come
+    from :func:`with_neighbours`, so a timecard with very many versions is not one task.
+    """
     versions = distinct_versions(ex["timecards"], "TimecardID")
-    w = Window.partitionBy("TimecardID").orderBy("SourceModifiedDate")
-    nxt = F.lead("SourceModifiedDate").over(w)
-    return versions.select(
+    h = with_neighbours(
+        versions, "TimecardID", "SourceModifiedDate",
+        previous={"previous_status_id": "StatusID"},
+        following={"valid_to": "SourceModifiedDate"},
+        has_following="_pm_has_next",
+    )
+    return h.select(
         "TimecardID",
         F.col("SourceModifiedDate").alias("valid_from"),
-        nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
+        "valid_to",
+        (~F.col("_pm_has_next")).alias("is_current"),
         "StatusID",
-        F.lag("StatusID").over(w).alias("previous_status_id"),
+        "previous_status_id",
         "FacilityID",
         "PayBillRecordTypeID",
         "IsReportable",
@@ -295,14 +303,13 @@ def timecard_status_history(ex: Extracts) -> DataFrame:
 def payroll_amount_changes(ex: Extracts) -> DataFrame:
     """Versions whose amount or deletion flag differs from the preceding version's."""
     versions = distinct_versions(ex["payroll_details"], "PayrollDetailsID")
-    w = Window.partitionBy("PayrollDetailsID").orderBy("SourceModifiedDate")
-    staged = versions.select(
-        "PayrollDetailsID", "SourceModifiedDate", "BronzeCreatedDate", "ShiftDate", "Amount", "IsDeleted",
-        F.lag("Amount").over(w).alias("old_amount"),
-        F.lag("IsDeleted").over(w).alias("old_deleted"),
-        F.row_number().over(w).alias("_pm_pos"),
+    staged = with_neighbours(
+        versions.select("PayrollDetailsID", "SourceModifiedDate", "BronzeCreatedDate", "ShiftDate", "Amount", "IsDeleted"),
+        "PayrollDetailsID", "SourceModifiedDate",
+        previous={"old_amount": "Amount", "old_deleted": "IsDeleted"},
+        has_previous="_pm_has_prev",
     )
-    changed = (F.col("_pm_pos") > 1) & (
+    changed = F.col("_pm_has_prev") & (
         ~F.col("Amount").eqNullSafe(F.col("old_amount")) | ~F.col("IsDeleted").eqNullSafe(F.col("old_deleted"))
     )
     return staged.where(changed).select(

@@ -88,3 +88,23 @@ def test_shortest_ancestors_with_chain_and_cycle(spark):
     edges = spark.createDataFrame([(1, 2), (2, 3), (1, 3), (4, 5), (5, 4), (1, 2)], "src long, dst long")
     out = sorted(tuple(r) for r in shortest_ancestors(edges).collect())
     assert out == [(1, 2, 1), (1, 3, 1), (2, 3, 1), (4, 4, 2), (4, 5, 1), (5, 4, 1), (5, 5, 2)]
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_neighbours_equal_lag_and_lead_with_a_hot_key(spark, parts):
+    from pyspark.sql import Window
+
+    from paymart.operators.versions import with_neighbours
+
+    # key 1 holds most rows; a null key forms its own group; key 3 has a single row
+    rows = [(1, v, v * 10) for v in range(300)] + [(None, 1, 5), (None, 2, None), (2, 5, 1), (2, 9, 2), (3, 4, 7)]
+    df = spark.createDataFrame(rows, "k int, v int, x int").repartition(parts)
+    got = with_neighbours(df, "k", "v", previous={"px": "x"}, following={"nv": "v"},
+                          has_previous="hp", has_following="hf").select("k", "v", "x", "px", "nv", "hp", "hf")
+    w = Window.partitionBy("k").orderBy("v")
+    want = df.select(
+        "k", "v", "x", F.lag("x").over(w).alias("px"), F.lead("v").over(w).alias("nv"),
+        (F.row_number().over(w) > 1).alias("hp"), F.lead("v").over(w).isNotNull().alias("hf"),
+    )
+    key = lambda t: tuple((x is None, str(x)) for x in t)
+    assert sorted((tuple(r) for r in got.collect()), key=key) == sorted((tuple(r) for r in want.collect()), key=key)
