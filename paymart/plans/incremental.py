@@ -64,13 +64,21 @@ def apply_payroll_batch(store: MartStore, batch: DataFrame, now: _dt.datetime) -
         ).drop("_sid", "_ssmd").persist(StorageLevel.MEMORY_AND_DISK)
         applied = int(newer.count())
         if applied:
-            good = conform(newer, spec)
+            # Both upserts join on the id as read (non-null for accepted rows), so the batch
+            # keeps the partitioning of the version join instead of being shuffled again.
+            good = conform(newer.withColumn("_pm_src_key", F.col("PayrollDetailsID")), spec)
             data_cols = [c for c in spec.names if c not in ("PayrollDetailsID", *STAMPS)]
-            merged = keyed_upsert(store.read(spec.name), good, ["PayrollDetailsID"], data_cols, ts_literal(now))
+            merged = keyed_upsert(
+                store.read(spec.name), good, ["PayrollDetailsID"], data_cols, ts_literal(now),
+                batch_join_cols=["_pm_src_key"],
+            )
+            # PayrollDetails is committed before the version side table: a stop between the two
+            # makes the rerun apply the batch again, which changes nothing.
             store.write(spec.name, merged.select(*spec.names), schema=spec.schema, cluster_by=spec.cluster_by)
             new_versions = keyed_upsert(
                 store.read(VERSIONS), newer.select("PayrollDetailsID", "SourceModifiedDate"),
                 ["PayrollDetailsID"], ["SourceModifiedDate"], F.lit(None), created=None, modified=None,
+                batch_join_cols=["PayrollDetailsID"],
             )
             store.write(VERSIONS, new_versions.select("PayrollDetailsID", "SourceModifiedDate"))
         newer.unpersist()
