@@ -4,12 +4,16 @@ import datetime as dt
 import os
 import re
 
+import pytest
+
 from paymart.operators.contracts import accepted, conform, tag_violations
 from paymart.operators.upsert import keyed_upsert
 from paymart.plans import extract_reports as X
 from paymart.plans import mart as M
+from paymart.plans import mart_reports as R
 from paymart.plans import specs as S
-from paymart.plans.facts import STAMPS, _dims, payroll_rows
+from paymart.plans.facts import STAMPS, _dims, mart_calendar_days, other_payment_rows, payroll_rows, timecard_rows
+from paymart.plans.registry import processed_dates
 from paymart.session import ts_literal
 from paymart.sources.extracts import Extracts
 from paymart.sources.store import MartStore
@@ -21,13 +25,19 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_fact_upsert_shuffles_the_batch_once(spark, data_dir, tmp_path):
-    from pyspark.sql import functions as F
-
+@pytest.fixture(scope="module")
+def mart(spark, data_dir, tmp_path_factory):
     folder = os.path.join(data_dir, "sf0.001")
-    store = MartStore(spark, str(tmp_path / "mart"))
+    store = MartStore(spark, str(tmp_path_factory.mktemp("mart")))
     ex = Extracts(spark, folder)
-    M.refresh_mart_tables(store, ex, NOW, ["Statuses", "Comments", "LineItemTypes", "PayrollDetails"])
+    M.refresh_mart_tables(store, ex, NOW)
+    return store, ex
+
+
+def test_fact_upsert_shuffles_the_batch_once(spark, mart):
+    from pyspark.sql import functions as F
+
+    store, ex = mart
     spec = S.PAYROLL_DETAILS
     rows = payroll_rows(ex, *_dims(store))
     tagged = tag_violations(rows, spec, keys=("PayrollDetailsID",))
@@ -52,3 +62,28 @@ def test_report_scans_read_only_needed_columns(spark, data_dir):
     for s in schemas:
         cols = set(re.findall(r"(\w+):", s))
         assert cols <= {"PayrollDetailsID", "OtherPaymentID", "ShiftDate", "SourceModifiedDate", "BronzeCreatedDate"}
+
+
+def test_heavy_plans_have_no_nested_loops_python_or_single_partition(spark, mart):
+    store, ex = mart
+    facilities = ex["facilities"]
+    dims = _dims(store)
+    statuses = dims[1]
+    jobs = {
+        "timecard_rows": timecard_rows(ex, mart_calendar_days(store), statuses),
+        "payroll_rows": payroll_rows(ex, *dims),
+        "other_payment_rows": other_payment_rows(ex, S.KIND_OTHER_PAY, *dims),
+        "processed_dates": processed_dates(store),
+        "weekly_pay_bill_totals": R.weekly_pay_bill_totals(store),
+        "state_weekly_pay_bill_totals": R.state_weekly_pay_bill_totals(store, facilities),
+        "facility_weekly_amounts": R.facility_weekly_amounts(store, facilities),
+        "timecard_line_summary": R.timecard_line_summary(store),
+        "clinician_weekly_hours": R.clinician_weekly_hours(store),
+        "late_landing_lines": X.late_landing_lines(ex),
+        "processor_workload": X.processor_workload(ex),
+        "source_version_report": X.source_version_report(ex),
+    }
+    for name, df in jobs.items():
+        plan = _plan(df)
+        for banned in ("NestedLoopJoin", "CartesianProduct", "EvalPython", "SinglePartition"):
+            assert banned not in plan, f"{name}: {banned}"
