@@ -107,3 +107,17 @@ def test_key_audit_counts_null_and_repeated_keys(spark, tmp_path):
     assert got["registry.pk"] == (4, 0, 0)
     assert got["registry.unique"] == (4, 0, 1)
     assert got["Statuses.pk"] == (0, 0, 0)
+
+
+def test_refresh_does_not_depend_on_partition_count(spark, folder, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    snaps = []
+    try:
+        for n in ("3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            store = MartStore(spark, str(tmp_path / f"p{n}"))
+            M.refresh_mart(spark, folder, store.root, NOW)
+            snaps.append(_snapshot(store))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert snaps[0] == snaps[1]
