@@ -1,0 +1,27 @@
+-- Current fact lines with the status dimension's id and name for their (domain, source id);
+-- the dimension is numbered in (domain, source id, name) order as the status refresh does.
+WITH pooled AS (
+    SELECT DISTINCT * FROM (
+        SELECT ID AS src, 1 AS dom, StatusName AS nm FROM timecard_statuses WHERE Active = TRUE
+        UNION ALL SELECT ExpenseStatusId, 2, Name FROM expense_statuses
+        UNION ALL SELECT ID, 3, Name FROM invoice_statuses
+        UNION ALL SELECT ID, 4, Name FROM reverse_invoice_statuses
+        UNION ALL SELECT 0, 5, 'Unapproved'
+        UNION ALL SELECT 1, 5, 'Approved'
+        UNION ALL SELECT 2, 5, 'No Status'
+    )
+), statuses AS (
+    SELECT row_number() OVER (ORDER BY dom, src, nm NULLS FIRST) AS id, src, dom, nm FROM pooled
+), cur AS (
+    SELECT 'payroll_details' AS source_table, PayrollDetailsID AS source_id, StatusTypeID, StatusID
+    FROM payroll_details
+    QUALIFY row_number() OVER (PARTITION BY PayrollDetailsID ORDER BY SourceModifiedDate DESC) = 1
+    UNION ALL
+    SELECT 'other_payments', OtherPaymentID, StatusTypeID, StatusID
+    FROM other_payments
+    QUALIFY row_number() OVER (PARTITION BY OtherPaymentID ORDER BY SourceModifiedDate DESC) = 1
+)
+SELECT c.source_table, CAST(c.source_id AS BIGINT) AS source_id, c.StatusTypeID, c.StatusID,
+       CAST(s.id AS INTEGER) AS PayBillStatusID, s.nm AS StatusName
+FROM cur c
+LEFT JOIN statuses s ON c.StatusTypeID = s.dom AND c.StatusID = s.src
