@@ -1,0 +1,43 @@
+-- Timecards after a refresh into an empty table at load time {now}: the current version of
+-- every timecard with the calendar week containing its start date and its timecard status
+-- id (domain 1), ids outside their declared ranges left out (they go to the quarantine).
+WITH cur AS (
+    SELECT * FROM timecards
+    QUALIFY row_number() OVER (PARTITION BY TimecardID ORDER BY SourceModifiedDate DESC) = 1
+), weeks AS (
+    SELECT Id, CAST(FromDateTime AS DATE) AS from_day, CAST(ToDateTime AS DATE) AS to_day
+    FROM payroll_work_week_dates WHERE FromDateTime IS NOT NULL AND ToDateTime IS NOT NULL
+), pooled_statuses AS (
+    SELECT DISTINCT * FROM (
+        SELECT ID AS src, 1 AS dom, StatusName AS nm FROM timecard_statuses WHERE Active = TRUE
+        UNION ALL SELECT ExpenseStatusId, 2, Name FROM expense_statuses
+        UNION ALL SELECT ID, 3, Name FROM invoice_statuses
+        UNION ALL SELECT ID, 4, Name FROM reverse_invoice_statuses
+        UNION ALL SELECT 0, 5, 'Unapproved'
+        UNION ALL SELECT 1, 5, 'Approved'
+        UNION ALL SELECT 2, 5, 'No Status'
+    )
+), statuses AS (
+    SELECT row_number() OVER (ORDER BY dom, src, nm NULLS FIRST) AS id, src, dom FROM pooled_statuses
+)
+SELECT CAST(c.TimecardID AS INTEGER) AS TimecardID,
+       CAST(c.BrandID AS INTEGER) AS BrandID,
+       CAST(c.FacilityID AS INTEGER) AS FacilityID,
+       CAST(c.ClinicianID AS INTEGER) AS ClinicianID,
+       c.WorkWeekStartDate, c.WorkWeekEndDate,
+       CAST(w.Id AS INTEGER) AS PayrollWorkWeekDatesID,
+       CAST(c.ContractID AS INTEGER) AS ContractID,
+       CAST(s.id AS INTEGER) AS PayBillStatusID,
+       CAST(c.PayBillRecordTypeID AS SMALLINT) AS PayBillRecordTypeID,
+       c.MigrationFlag, c.IsReportable,
+       TIMESTAMP '{now}' AS ETL_CreatedDate,
+       TIMESTAMP '{now}' AS ETL_ModifiedDate
+FROM cur c
+LEFT JOIN weeks w ON c.WorkWeekStartDate BETWEEN w.from_day AND w.to_day
+LEFT JOIN statuses s ON s.dom = 1 AND s.src = c.StatusID
+WHERE c.TimecardID BETWEEN -2147483648 AND 2147483647
+  AND coalesce(c.BrandID BETWEEN -2147483648 AND 2147483647, TRUE)
+  AND coalesce(c.FacilityID BETWEEN -2147483648 AND 2147483647, TRUE)
+  AND coalesce(c.ClinicianID BETWEEN -2147483648 AND 2147483647, TRUE)
+  AND coalesce(c.ContractID BETWEEN -2147483648 AND 2147483647, TRUE)
+  AND coalesce(c.PayBillRecordTypeID BETWEEN 0 AND 255, TRUE)
