@@ -1,0 +1,247 @@
+-- PayDetails built from empty at load time {now}: every registry entry with the calendar
+-- week containing the date its fact was processed (null when none does).  The facts are the
+-- results of their loads and the registry is numbered in (kind, source id) order.
+WITH facts AS (
+    SELECT 0 AS k, PayrollDetailsID AS s, ProcessedDate FROM (
+        WITH cur AS (
+            SELECT * FROM payroll_details
+            QUALIFY row_number() OVER (PARTITION BY PayrollDetailsID ORDER BY SourceModifiedDate DESC) = 1
+        ), pooled_statuses AS (
+            SELECT DISTINCT * FROM (
+                SELECT ID AS src, 1 AS dom, StatusName AS nm FROM timecard_statuses WHERE Active = TRUE
+                UNION ALL SELECT ExpenseStatusId, 2, Name FROM expense_statuses
+                UNION ALL SELECT ID, 3, Name FROM invoice_statuses
+                UNION ALL SELECT ID, 4, Name FROM reverse_invoice_statuses
+                UNION ALL SELECT 0, 5, 'Unapproved'
+                UNION ALL SELECT 1, 5, 'Approved'
+                UNION ALL SELECT 2, 5, 'No Status'
+            )
+        ), statuses AS (
+            SELECT row_number() OVER (ORDER BY dom, src, nm NULLS FIRST) AS id, src, dom FROM pooled_statuses
+        ), accepted_line_types AS (
+            SELECT DISTINCT * FROM line_item_types
+            WHERE PayBillLineTypeDescription IS NOT NULL AND length(PayBillLineTypeDescription) <= 100
+              AND coalesce(length(BillCategory), 0) <= 50 AND coalesce(length(PayCategory), 0) <= 50
+              AND coalesce(length(ContractSubType), 0) <= 50 AND coalesce(length(ExternalPaymentTypeName), 0) <= 50
+              AND coalesce(length(DayforceXrefCode), 0) <= 20 AND coalesce(length(DayforceLocumsXrefCode), 0) <= 20
+              AND coalesce(length(ContractSubTypeCode), 0) <= 20
+              AND coalesce(LineItemTypeID BETWEEN -2147483648 AND 2147483647, TRUE)
+              AND coalesce(PaymentTypeID BETWEEN -2147483648 AND 2147483647, TRUE)
+        ), line_types AS (
+            SELECT row_number() OVER (
+                       ORDER BY LineItemTypeID NULLS FIRST, PaymentTypeID NULLS FIRST, PayBillLineTypeDescription NULLS FIRST
+                   ) AS id, LineItemTypeID
+            FROM accepted_line_types
+        ), pooled_comments AS (
+            SELECT Comments FROM payroll_details WHERE Comments IS NOT NULL AND rtrim(Comments, ' ') <> ''
+            UNION ALL
+            SELECT Comments FROM other_payments WHERE Comments IS NOT NULL AND rtrim(Comments, ' ') <> ''
+        ), dictionary AS (
+            SELECT row_number() OVER (ORDER BY Hashed_Comments) AS id, Hashed_Comments
+            FROM (SELECT DISTINCT Comments, unhex(sha256(Comments)) AS Hashed_Comments FROM pooled_comments
+                  WHERE length(Comments) <= 888)
+        ), mapped AS (
+            SELECT c.*, s.id AS status_id, t.id AS line_type_id, d.id AS comment_id
+            FROM cur c
+            LEFT JOIN statuses s ON c.StatusTypeID = s.dom AND c.StatusID = s.src
+            LEFT JOIN line_types t ON t.LineItemTypeID = c.LineItemTypeID
+            LEFT JOIN dictionary d ON d.Hashed_Comments =
+                CASE WHEN c.Comments IS NOT NULL AND rtrim(c.Comments, ' ') <> '' THEN unhex(sha256(c.Comments)) END
+        )
+        SELECT CAST(0 AS SMALLINT) AS PayBillTypeID,
+               CAST(PayrollDetailsID AS INTEGER) AS PayrollDetailsID,
+               CAST(TimeCardID AS INTEGER) AS TimeCardID,
+               CAST(line_type_id AS INTEGER) AS PayBillLineTypeID,
+               CAST(UnitID AS INTEGER) AS UnitID,
+               ExcludeFromPayBill,
+               CAST(AdjustedTimeCardID AS INTEGER) AS AdjustedTimeCardID,
+               CAST(PayBillRecordTypeID AS SMALLINT) AS PayBillRecordTypeID,
+               IsContraRevenue, MigrationFlag, IsEarlyPay, ShiftDate, BronzeCreatedDate,
+               CAST(((epoch_us(ShiftStartDateTime) - epoch_us(date_trunc('day', ShiftStartDateTime)) + 500000) // 1000000) % 86400 AS INTEGER) AS ShiftDateStartTime,
+               CAST(((epoch_us(ShiftEndDateTime) - epoch_us(date_trunc('day', ShiftEndDateTime)) + 500000) // 1000000) % 86400 AS INTEGER) AS ShiftDateEndTime,
+               CAST(round(Quantity, 2) AS DECIMAL(18, 2)) AS Quantity,
+               CAST(round(Lunch, 2) AS DECIMAL(18, 2)) AS Lunch,
+               CAST(round(Rate, 2) AS DECIMAL(18, 2)) AS Rate,
+               CAST(round(Amount, 2) AS DECIMAL(18, 2)) AS Amount,
+               CAST(status_id AS SMALLINT) AS PayBillStatusID,
+               ProcessedDate, ProcessedByUserID,
+               CAST(comment_id AS INTEGER) AS PayBillCommentID,
+               IsDeleted, IsReportable, TestFlag,
+               TIMESTAMP '2000-01-01 00:00:00' AS ETL_CreatedDate,
+               TIMESTAMP '2000-01-01 00:00:00' AS ETL_ModifiedDate
+        FROM mapped
+        WHERE PayrollDetailsID BETWEEN -2147483648 AND 2147483647
+          AND coalesce(TimeCardID BETWEEN -2147483648 AND 2147483647, TRUE)
+          AND coalesce(UnitID BETWEEN -2147483648 AND 2147483647, TRUE)
+          AND coalesce(AdjustedTimeCardID BETWEEN -2147483648 AND 2147483647, TRUE)
+          AND coalesce(PayBillRecordTypeID BETWEEN 0 AND 255, TRUE)
+          AND coalesce(status_id BETWEEN 0 AND 255, TRUE)
+          AND coalesce(abs(round(Quantity, 2)) < 10000000000000000, TRUE)
+          AND coalesce(abs(round(Lunch, 2)) < 10000000000000000, TRUE)
+          AND coalesce(abs(round(Rate, 2)) < 10000000000000000, TRUE)
+          AND coalesce(abs(round(Amount, 2)) < 10000000000000000, TRUE)
+          AND coalesce(length(ProcessedByUserID) <= 450, TRUE)
+    )
+    UNION ALL
+    SELECT 1, OtherPaymentID, ProcessedDate FROM (
+        WITH cur AS (
+            SELECT * FROM other_payments
+            QUALIFY row_number() OVER (PARTITION BY OtherPaymentID ORDER BY SourceModifiedDate DESC) = 1
+        ), pooled_statuses AS (
+            SELECT DISTINCT * FROM (
+                SELECT ID AS src, 1 AS dom, StatusName AS nm FROM timecard_statuses WHERE Active = TRUE
+                UNION ALL SELECT ExpenseStatusId, 2, Name FROM expense_statuses
+                UNION ALL SELECT ID, 3, Name FROM invoice_statuses
+                UNION ALL SELECT ID, 4, Name FROM reverse_invoice_statuses
+                UNION ALL SELECT 0, 5, 'Unapproved'
+                UNION ALL SELECT 1, 5, 'Approved'
+                UNION ALL SELECT 2, 5, 'No Status'
+            )
+        ), statuses AS (
+            SELECT row_number() OVER (ORDER BY dom, src, nm NULLS FIRST) AS id, src, dom FROM pooled_statuses
+        ), accepted_line_types AS (
+            SELECT DISTINCT * FROM line_item_types
+            WHERE PayBillLineTypeDescription IS NOT NULL AND length(PayBillLineTypeDescription) <= 100
+              AND coalesce(length(BillCategory), 0) <= 50 AND coalesce(length(PayCategory), 0) <= 50
+              AND coalesce(length(ContractSubType), 0) <= 50 AND coalesce(length(ExternalPaymentTypeName), 0) <= 50
+              AND coalesce(length(DayforceXrefCode), 0) <= 20 AND coalesce(length(DayforceLocumsXrefCode), 0) <= 20
+              AND coalesce(length(ContractSubTypeCode), 0) <= 20
+              AND coalesce(LineItemTypeID BETWEEN -2147483648 AND 2147483647, TRUE)
+              AND coalesce(PaymentTypeID BETWEEN -2147483648 AND 2147483647, TRUE)
+        ), line_types AS (
+            SELECT row_number() OVER (
+                       ORDER BY LineItemTypeID NULLS FIRST, PaymentTypeID NULLS FIRST, PayBillLineTypeDescription NULLS FIRST
+                   ) AS id, PaymentTypeID
+            FROM accepted_line_types
+        ), pooled_comments AS (
+            SELECT Comments FROM payroll_details WHERE Comments IS NOT NULL AND rtrim(Comments, ' ') <> ''
+            UNION ALL
+            SELECT Comments FROM other_payments WHERE Comments IS NOT NULL AND rtrim(Comments, ' ') <> ''
+        ), dictionary AS (
+            SELECT row_number() OVER (ORDER BY Hashed_Comments) AS id, Hashed_Comments
+            FROM (SELECT DISTINCT Comments, unhex(sha256(Comments)) AS Hashed_Comments FROM pooled_comments
+                  WHERE length(Comments) <= 888)
+        ), mapped AS (
+            SELECT c.*, s.id AS status_id, t.id AS line_type_id, d.id AS comment_id
+            FROM cur c
+            LEFT JOIN statuses s ON c.StatusTypeID = s.dom AND c.StatusID = s.src
+            LEFT JOIN line_types t ON t.PaymentTypeID = c.PaymentTypeID
+            LEFT JOIN dictionary d ON d.Hashed_Comments =
+                CASE WHEN c.Comments IS NOT NULL AND rtrim(c.Comments, ' ') <> '' THEN unhex(sha256(c.Comments)) END
+            WHERE c.IsPaySide = TRUE
+        )
+        SELECT CAST(1 AS SMALLINT) AS PayBillTypeID,
+               CAST(OtherPaymentID AS INTEGER) AS OtherPaymentID,
+               CAST(TimeCardID AS INTEGER) AS TimeCardID,
+               CAST(line_type_id AS SMALLINT) AS PayBillLineTypeID,
+               CAST(UnitID AS INTEGER) AS UnitID,
+               BillHold,
+               CAST(AdjustedTimeCardID AS INTEGER) AS AdjustedTimeCardID,
+               CAST(PayBillRecordTypeID AS SMALLINT) AS PayBillRecordTypeID,
+               IsContraRevenue, IsEarlyPay, MigrationFlag, ShiftDate, BronzeCreatedDate,
+               CAST(round(Amount, 2) AS DECIMAL(18, 2)) AS Amount,
+               CAST(status_id AS SMALLINT) AS PayBillStatusID,
+               ProcessedDate, ProcessedByUserID,
+               CAST(comment_id AS INTEGER) AS PayBillCommentID,
+               IsDeleted, IsReportable, TestFlag,
+               TIMESTAMP '2000-01-01 00:00:00' AS ETL_CreatedDate,
+               TIMESTAMP '2000-01-01 00:00:00' AS ETL_ModifiedDate
+        FROM mapped
+        WHERE OtherPaymentID BETWEEN -2147483648 AND 2147483647
+          AND coalesce(TimeCardID BETWEEN -2147483648 AND 2147483647, TRUE)
+          AND coalesce(UnitID BETWEEN -2147483648 AND 2147483647, TRUE)
+          AND coalesce(AdjustedTimeCardID BETWEEN -2147483648 AND 2147483647, TRUE)
+          AND coalesce(line_type_id BETWEEN 0 AND 255, TRUE)
+          AND coalesce(PayBillRecordTypeID BETWEEN 0 AND 255, TRUE)
+          AND coalesce(status_id BETWEEN 0 AND 255, TRUE)
+          AND coalesce(abs(round(Amount, 2)) < 10000000000000000, TRUE)
+          AND coalesce(length(ProcessedByUserID) <= 450, TRUE)
+    )
+    UNION ALL
+    SELECT 2, OtherPaymentID, ProcessedDate FROM (
+        WITH cur AS (
+            SELECT * FROM other_payments
+            QUALIFY row_number() OVER (PARTITION BY OtherPaymentID ORDER BY SourceModifiedDate DESC) = 1
+        ), pooled_statuses AS (
+            SELECT DISTINCT * FROM (
+                SELECT ID AS src, 1 AS dom, StatusName AS nm FROM timecard_statuses WHERE Active = TRUE
+                UNION ALL SELECT ExpenseStatusId, 2, Name FROM expense_statuses
+                UNION ALL SELECT ID, 3, Name FROM invoice_statuses
+                UNION ALL SELECT ID, 4, Name FROM reverse_invoice_statuses
+                UNION ALL SELECT 0, 5, 'Unapproved'
+                UNION ALL SELECT 1, 5, 'Approved'
+                UNION ALL SELECT 2, 5, 'No Status'
+            )
+        ), statuses AS (
+            SELECT row_number() OVER (ORDER BY dom, src, nm NULLS FIRST) AS id, src, dom FROM pooled_statuses
+        ), accepted_line_types AS (
+            SELECT DISTINCT * FROM line_item_types
+            WHERE PayBillLineTypeDescription IS NOT NULL AND length(PayBillLineTypeDescription) <= 100
+              AND coalesce(length(BillCategory), 0) <= 50 AND coalesce(length(PayCategory), 0) <= 50
+              AND coalesce(length(ContractSubType), 0) <= 50 AND coalesce(length(ExternalPaymentTypeName), 0) <= 50
+              AND coalesce(length(DayforceXrefCode), 0) <= 20 AND coalesce(length(DayforceLocumsXrefCode), 0) <= 20
+              AND coalesce(length(ContractSubTypeCode), 0) <= 20
+              AND coalesce(LineItemTypeID BETWEEN -2147483648 AND 2147483647, TRUE)
+              AND coalesce(PaymentTypeID BETWEEN -2147483648 AND 2147483647, TRUE)
+        ), line_types AS (
+            SELECT row_number() OVER (
+                       ORDER BY LineItemTypeID NULLS FIRST, PaymentTypeID NULLS FIRST, PayBillLineTypeDescription NULLS FIRST
+                   ) AS id, PaymentTypeID
+            FROM accepted_line_types
+        ), pooled_comments AS (
+            SELECT Comments FROM payroll_details WHERE Comments IS NOT NULL AND rtrim(Comments, ' ') <> ''
+            UNION ALL
+            SELECT Comments FROM other_payments WHERE Comments IS NOT NULL AND rtrim(Comments, ' ') <> ''
+        ), dictionary AS (
+            SELECT row_number() OVER (ORDER BY Hashed_Comments) AS id, Hashed_Comments
+            FROM (SELECT DISTINCT Comments, unhex(sha256(Comments)) AS Hashed_Comments FROM pooled_comments
+                  WHERE length(Comments) <= 888)
+        ), mapped AS (
+            SELECT c.*, s.id AS status_id, t.id AS line_type_id, d.id AS comment_id
+            FROM cur c
+            LEFT JOIN statuses s ON c.StatusTypeID = s.dom AND c.StatusID = s.src
+            LEFT JOIN line_types t ON t.PaymentTypeID = c.PaymentTypeID
+            LEFT JOIN dictionary d ON d.Hashed_Comments =
+                CASE WHEN c.Comments IS NOT NULL AND rtrim(c.Comments, ' ') <> '' THEN unhex(sha256(c.Comments)) END
+            WHERE c.IsBillSide = TRUE
+        )
+        SELECT CAST(2 AS SMALLINT) AS PayBillTypeID,
+               CAST(OtherPaymentID AS INTEGER) AS OtherPaymentID,
+               CAST(TimeCardID AS INTEGER) AS TimeCardID,
+               CAST(line_type_id AS SMALLINT) AS PayBillLineTypeID,
+               CAST(UnitID AS INTEGER) AS UnitID,
+               BillHold,
+               CAST(AdjustedTimeCardID AS INTEGER) AS AdjustedTimeCardID,
+               CAST(PayBillRecordTypeID AS SMALLINT) AS PayBillRecordTypeID,
+               IsContraRevenue, IsEarlyPay, MigrationFlag, ShiftDate, BronzeCreatedDate,
+               CAST(round(Amount, 2) AS DECIMAL(18, 2)) AS Amount,
+               CAST(status_id AS SMALLINT) AS PayBillStatusID,
+               ProcessedDate, ProcessedByUserID,
+               CAST(comment_id AS INTEGER) AS PayBillCommentID,
+               IsDeleted, IsReportable, TestFlag,
+               TIMESTAMP '2000-01-01 00:00:00' AS ETL_CreatedDate,
+               TIMESTAMP '2000-01-01 00:00:00' AS ETL_ModifiedDate
+        FROM mapped
+        WHERE OtherPaymentID BETWEEN -2147483648 AND 2147483647
+          AND coalesce(TimeCardID BETWEEN -2147483648 AND 2147483647, TRUE)
+          AND coalesce(UnitID BETWEEN -2147483648 AND 2147483647, TRUE)
+          AND coalesce(AdjustedTimeCardID BETWEEN -2147483648 AND 2147483647, TRUE)
+          AND coalesce(line_type_id BETWEEN 0 AND 255, TRUE)
+          AND coalesce(PayBillRecordTypeID BETWEEN 0 AND 255, TRUE)
+          AND coalesce(status_id BETWEEN 0 AND 255, TRUE)
+          AND coalesce(abs(round(Amount, 2)) < 10000000000000000, TRUE)
+          AND coalesce(length(ProcessedByUserID) <= 450, TRUE)
+    )
+), registry AS (
+    SELECT row_number() OVER (ORDER BY k, s) AS id, k, s FROM (SELECT DISTINCT k, s FROM facts)
+), weeks AS (
+    SELECT Id, CAST(FromDateTime AS DATE) AS from_day, CAST(ToDateTime AS DATE) AS to_day
+    FROM payroll_work_week_dates WHERE FromDateTime IS NOT NULL AND ToDateTime IS NOT NULL
+)
+SELECT CAST(r.id AS INTEGER) AS PayBillID,
+       CAST(w.Id AS INTEGER) AS PullWeekID,
+       TIMESTAMP '{now}' AS ETL_CreatedDate,
+       TIMESTAMP '{now}' AS ETL_ModifiedDate
+FROM registry r
+JOIN facts f ON f.k = r.k AND f.s = r.s
+LEFT JOIN weeks w ON CAST(f.ProcessedDate AS DATE) BETWEEN w.from_day AND w.to_day

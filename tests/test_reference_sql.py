@@ -20,7 +20,10 @@ TABLES = [
 SQL = oracle_queries()
 
 # Jobs over a dimension whose natural key carries two different rows must fail instead.
-FAIL_ON_CONFLICT = {"resolve_status_ids", "resolve_line_type_ids", "refresh_statuses", "refresh_line_item_types"}
+FAIL_ON_CONFLICT = {
+    "resolve_status_ids", "resolve_line_type_ids", "refresh_statuses", "refresh_line_item_types",
+    "register_transactions", "truncate_reload_registry",
+}
 
 
 def _norm(v):
