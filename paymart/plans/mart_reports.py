@@ -248,7 +248,7 @@ def status_distribution(store: MartStore) -> DataFrame:
     )
     j = pre.join(maybe_broadcast(st), pre["PayBillStatusID"].cast("int") == st["_sid"], "left")
     return j.groupBy("table_name", "PayBillStatusTypeID", "PayBillSourceStatusID").agg(
-        F.first("StatusName").alias("StatusName"),
+        F.max("StatusName").alias("StatusName"),
         F.sum("n").cast("bigint").alias("line_count"),
         nullable_sum("amt").alias("amount"),
     )
