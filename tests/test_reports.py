@@ -138,6 +138,7 @@ def test_report_matches_reference_sql(spark, refreshed, name):
         "intercompany_weekly_amounts": lambda: R.intercompany_weekly_amounts(store),
         "comment_usage_counts": lambda: R.comment_usage_counts(store),
         "status_distribution": lambda: R.status_distribution(store),
+        "registry_reconciliation": lambda: R.registry_reconciliation(store),
     }
     con = duckdb.connect()
     for spec in M.S.MART_TABLES:
