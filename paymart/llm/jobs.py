@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.llm import mixing, sharding
+from paymart.llm import html, mixing, sharding, tokens
+from paymart.session import scratch_path
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,3 +21,13 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.shard_report(read_table(spark, folder, "documents"))
+
+
+def tokenize_documents(spark: SparkSession, folder: str, vocabulary: str = "word_bpe_49k.json", end_id: int = 2) -> DataFrame:
+    """Token-id files and index of all documents, with a vocabulary file of TOKENIZER_DIR."""
+    definition = Path(os.environ["TOKENIZER_DIR"], vocabulary).read_text()
+    return tokens.token_report(read_table(spark, folder, "documents"), scratch_path(spark, "tokens"), definition, end_id)
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return html.page_texts(read_table(spark, folder, "pages"))
