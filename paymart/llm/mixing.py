@@ -147,7 +147,7 @@ def mix_sources(
         F.pmod(F.xxhash64("_pm_source", "slot", F.lit(seed)), F.lit(shards)).alias("shard"),
         _block_of_slot(F.col("slot"), F.col("blocks"), F.col("_pm_source"), seed).alias("block"),
     )
-    pieces = in_blocks.join(slots, ["_pm_source", "block"]).select("_pm_row", "shard", "slot", "epoch", "first_word", "words")
+    pieces = in_blocks.join(slots.hint("merge"), ["_pm_source", "block"]).select("_pm_row", "shard", "slot", "epoch", "first_word", "words")
     return Mixture(sources, documents, pieces)
 
 

@@ -11,7 +11,7 @@ from paymart.session import scratch_path
 
 #: A word is a run of anything but blank, tab, line feed, vertical tab, form feed and return.
 WORD = r"[^\x20\x09-\x0D]+"
-ROWS_PER_BUCKET = 20_000
+ROWS_PER_BUCKET = 2_000
 MAX_BUCKETS = 100_000
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from paymart.llm.staging import WORD
 
 MAGIC = 0x544F4B53
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 KEYS_PER_BUCKET = 4096
 #: Words whose ids a worker remembers before it starts afresh.
 CACHED_WORDS = 400_000
