@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.llm import html, mixing, sharding, tokens
+from paymart.llm import html, mixing, neardup, sharding, tokens
 from paymart.session import scratch_path
 
 
@@ -31,3 +31,7 @@ def tokenize_documents(spark: SparkSession, folder: str, vocabulary: str = "word
 
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     return html.page_texts(read_table(spark, folder, "pages"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return neardup.near_duplicates(read_table(spark, folder, "documents"), shingle=3, percent=85)
