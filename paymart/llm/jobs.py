@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.llm import html, mixing, neardup, sharding, tokens
+from paymart.llm import html, mixing, neardup, sharding, tokens, toxicity
 from paymart.session import scratch_path
 
 
@@ -35,3 +35,7 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return neardup.near_duplicates(read_table(spark, folder, "documents"), shingle=3, percent=85)
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    return toxicity.toxicity_report(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

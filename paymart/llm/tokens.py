@@ -55,7 +55,7 @@ class WordEncoder:
         """Add the ids of new words; plain ones are encoded together and cut at word ends."""
         if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
-        new = words - self.cache.keys()
+        new = {w for w in words if w not in self.cache}
         stems = {w: w[:-1] for w in new if w[-1] in ".,;:!?" and w[:-1].isalpha()}
         plain = [w for w in {*(w for w in new if w.isalpha()), *stems.values()} if w not in self.cache]
         for k in range(0, len(plain), 2000):
@@ -70,7 +70,7 @@ class WordEncoder:
                 self.cache[word] = raw[start:stop]
                 start = stop
         marks = {m: self._encode(m) for m in {w[-1] for w in stems}}
-        for word in new - self.cache.keys():
+        for word in [w for w in new if w not in self.cache]:
             stem = stems.get(word)
             self.cache[word] = self.cache[stem] + marks[word[-1]] if stem else self._encode(word)
 
