@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.llm import html, mixing, neardup, sharding, tokens, toxicity
+from paymart.llm import decontamination, html, language, mixing, neardup, sharding, tokens, toxicity
 from paymart.session import scratch_path
 
 
@@ -39,3 +39,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.toxicity_report(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    return language.language_report(read_table(spark, folder, "documents"))

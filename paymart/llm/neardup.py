@@ -45,11 +45,10 @@ def _powers(n: int) -> np.ndarray:
     return np.cumprod(np.full(max(n, 1), _STEP))
 
 
-def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text; A-Z count as a-z.
+def hashed_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of all words of a run of texts, and where each text begins and ends in them.
 
-    A text with fewer words than ``size`` has its whole sequence as its one shingle; one
-    without words, and null, has none.  Whole batches of text are hashed at a time.
+    A-Z count as a-z and null as empty.  Texts are taken a mebibyte at a time.
     """
     texts = texts.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -65,12 +64,21 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         inner = bounds[:-1][(bounds[:-1] < n) & (bounds[:-1] > 0)]
         opens[inner] = word[inner]
         starts = np.flatnonzero(opens)
+        words = np.zeros(0, np.uint64)
         if len(starts):
             place = np.arange(n) - np.repeat(np.r_[0, starts], np.diff(np.r_[0, starts, n]))
             words = _mixed(np.add.reduceat(letters * _powers(int(place.max()) + 1)[place], starts))
-        else:
-            words = np.zeros(0, np.uint64)
-        at = np.searchsorted(starts, bounds)
+        yield words, np.searchsorted(starts, bounds)
+        first = last
+
+
+def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The sorted distinct shingle hashes of each text.
+
+    A text with fewer words than ``size`` has its whole sequence as its one shingle; one
+    without words has none.
+    """
+    for words, at in hashed_words(texts):
         grams = reduce(lambda x, k: _mixed(x[:-1] * _FIRST + words[k:] * _SECOND) if len(x) > 1 else x[:0], range(1, size), words)
         for a, b in zip(at[:-1], at[1:]):
             if b - a >= size:
@@ -79,7 +87,6 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield reduce(lambda x, y: _mixed(x * _SECOND + y * _FIRST), words[a:b, None], np.array([b - a], np.uint64))
             else:
                 yield words[:0]
-        first = last
 
 
 def sketch_documents(docs: DataFrame, key: str, text: str, shingle: int) -> DataFrame:
@@ -234,3 +241,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     found = joined.select("id", "n_shingles", F.coalesce("root", "class_id").alias("component_id"))
     rest = sketches.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
     return found.unionByName(rest).select(F.col("id").alias("doc_id"), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each group of near duplicates, with all its columns.
+
+    Rows are told apart by a number of their own, so repeated and missing ids do no harm.
+    """
+    rows = stage(docs.withColumn("_pm_row", F.monotonically_increasing_id()), "rows")
+    kept = near_duplicates(rows, key="_pm_row").where("kept").select(F.col("doc_id").alias("_pm_row"))
+    return rows.join(kept, "_pm_row").select(*docs.columns)

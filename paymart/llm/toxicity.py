@@ -167,3 +167,15 @@ def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out, score (0 to 1) and predicted (0 or 1) of every document."""
     scored = score_texts(docs, fit_from_labels(docs, labels))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def without_toxic(docs: DataFrame, model: LetterModel) -> DataFrame:
+    """The documents that are not predicted to be toxic, with all their columns."""
+    shared, text = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shared.value
+        for batch in batches:
+            yield batch.filter(pa.array([not t or own.evidence(t) < own.middle for t in batch.column(text).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(sift, docs.schema)
