@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from paymart.llm.neardup import hashed_words
 
-#: Words of a passage at most; windows advance by a step and span three, so one holds any passage whole.
-PASSAGE, STEP, SPAN = 32, 16, 3
+#: Words of a passage at most; windows advance by a step and span two, so one holds any passage whole.
+PASSAGE, STEP, SPAN = 32, 32, 2
 #: Passages decomposed together, and the dimensions kept; a flat spectrum needs about as many as passages.
 BLOCK, RANK = 256, 192
 #: Benchmark items searched for in one pass over the corpus, which bounds what is broadcast.
@@ -123,7 +123,12 @@ def ordered_share(passage: np.ndarray, window: np.ndarray) -> float:
 def _search(words: np.ndarray, block: Passages) -> Iterator[tuple[int, int, float]]:
     """(item, first word of the window, ordered share) of each leak in one document."""
     place = _places(block.vocabulary, words)
-    steps = np.add.reduceat(block.terms[place], np.arange(0, len(words), STEP), axis=0)
+    known = np.flatnonzero(place < len(block.vocabulary))
+    if not len(known):
+        return
+    filled, first = np.unique(known // STEP, return_index=True)
+    steps = np.zeros((-(-len(words) // STEP), block.terms.shape[1]), "f4")
+    steps[filled] = np.add.reduceat(block.terms[place[known]], first, axis=0)
     windows = steps.copy()
     for k in range(1, SPAN):
         windows[:-k] += steps[k:]

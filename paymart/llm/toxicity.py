@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Longest letter sequence, and the longest whose counts both classes share.
-ORDER, SHARED = 5, 2
+#: Longest letter sequence, and the longest whose counts both classes share: single letters.
+ORDER, SHARED = 5, 1
 DISCOUNT = 0.75
 #: A sequence counts for the toxic class from this many documents on.
 LEAST_DOCUMENTS = 5
@@ -107,12 +107,19 @@ def fit_curve(model: LetterModel, evidence: np.ndarray, toxic: np.ndarray) -> No
         model.middle = 0.0 if len(toxic) and toxic.max() else math.inf
         return
     x = np.c_[np.minimum(evidence, 20.0), np.ones(len(toxic))]
-    w, penalty = np.zeros(2), np.diag([1e-2, 1e-6])
-    for _ in range(60):
+    w, penalty = np.zeros(2), np.diag([1e-2, 1e-4])
+
+    def loss(w: np.ndarray) -> float:
+        return float(np.logaddexp(0, x @ w).sum() - toxic @ x @ w + w @ penalty @ w / 2)
+
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty, x.T @ (toxic - p) - penalty @ w)
-        w += np.clip(step, -2, 2)
-    model.slope, model.middle = float(max(w[0], 1e-6)), float(-w[1] / max(w[0], 1e-6))
+        while loss(w + step) > loss(w) and np.abs(step).max() > 1e-9:  # Newton's step can overshoot
+            step /= 2
+        w += step
+    slope = max(w[0], 1e-6)
+    model.slope, model.middle = float(slope), float(-w[1] / slope)
 
 
 def fit_toxicity(training: DataFrame) -> LetterModel:
