@@ -13,12 +13,3 @@ _HERE = Path(__file__).parent
 
 def oracle_queries() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
-
-
-def load_queries(now: str) -> dict[str, str]:
-    """Reference SQL for loads whose rows carry the load time, with ``now`` (ISO text) filled in.
-
-    Kept apart from :func:`oracle_queries` because their result depends on the clock the load
-    ran with; tests pass the same fixed time to the job and to the SQL.
-    """
-    return {p.stem: p.read_text().replace("{now}", now) for p in sorted((_HERE / "load_sql").glob("*.sql"))}

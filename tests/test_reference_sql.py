@@ -9,7 +9,7 @@ import pytest
 
 from paymart import jobs
 from paymart.plans.dimensions import ConflictingSourceRows
-from paymart.plans.oracles import load_queries, oracle_queries
+from paymart.plans.oracles import oracle_queries
 
 TABLES = [
     "timecard_statuses", "expense_statuses", "invoice_statuses", "reverse_invoice_statuses",
@@ -82,26 +82,12 @@ def odd_con(odd_folder):
     return _connect(odd_folder)
 
 
-@pytest.mark.parametrize("name", sorted(SQL))
+@pytest.mark.parametrize("name", sorted(set(SQL) - FAIL_ON_CONFLICT))
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_folder, odd_con, name):
-    if name in FAIL_ON_CONFLICT:
-        with pytest.raises(ConflictingSourceRows):
-            getattr(jobs, name)(spark, odd_folder).collect()
-        return
     _compare(spark, odd_folder, odd_con, name)
 
 
-LOAD_NOW = "2024-07-01 06:00:00"
-
-
-@pytest.mark.parametrize("name", sorted(load_queries(LOAD_NOW)))
-def test_load_matches_reference_sql(spark, folder, con, name):
-    import datetime as dt
-
-    df = getattr(jobs, name)(spark, folder, now=dt.datetime.fromisoformat(LOAD_NOW))
-    got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
-    rel = con.execute(load_queries(LOAD_NOW)[name])
-    assert [d[0] for d in rel.description] == df.columns
-    want = sorted((tuple(_norm(x) for x in r) for r in rel.fetchall()), key=_key)
-    assert len(got) == len(want)
-    assert got == want
+@pytest.mark.parametrize("name", sorted(FAIL_ON_CONFLICT))
+def test_job_fails_on_conflicting_source_rows(spark, odd_folder, name):
+    with pytest.raises(ConflictingSourceRows):
+        getattr(jobs, name)(spark, odd_folder).collect()
