@@ -17,13 +17,6 @@ def round_half_away(c: Column | str, scale: int = 2) -> Column:
     return F.round(c, scale)
 
 
-def integer_digits_exceed(c: Column | str, digits: int) -> Column:
-    """True when |c| needs more than ``digits`` integer digits."""
-    c = F.col(c) if isinstance(c, str) else c
-    limit = F.lit(10**digits).cast(f"decimal({digits + 1},0)")
-    return F.abs(c) >= limit
-
-
 def outside(c: Column | str, lo: int, hi: int) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return (c < F.lit(lo)) | (c > F.lit(hi))

@@ -10,6 +10,7 @@ fix the load time (default: the wall clock, read once).
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from paymart.session import load_clock, scratch_path
 from paymart.sources.extracts import Extracts, extract_schema_report, read_extract
 from paymart.sources.store import MartStore
 
+log = logging.getLogger(__name__)
+
 _REFRESHED: dict[tuple[str, str], str] = {}
 
 
@@ -38,8 +41,11 @@ def _run(
 
 
 def refreshed_mart(spark: SparkSession, extracts: str, now: _dt.datetime | None = None) -> MartStore:
-    """A mart refreshed once from ``extracts`` in this session, shared by read-only reports."""
-    key = (spark.sparkContext.applicationId, extracts)
+    """A mart refreshed once from ``extracts`` in this session, shared by read-only reports.
+
+    It is refreshed anew after the extract files have changed.
+    """
+    key = (spark.sparkContext.applicationId, f"{extracts} {Extracts(spark, extracts).fingerprint()}")
     if key not in _REFRESHED:
         store = _run(spark, extracts, M.REFRESH_STEPS, None, now, "mart")
         _REFRESHED[key] = store.root
@@ -142,7 +148,9 @@ def adjustment_lineage(spark: SparkSession, extracts: str) -> DataFrame:
 # ------------------------------------------------------------------------- first loads
 def _first_load(spark, extracts, mart, now, name, load) -> DataFrame:
     store = _store(spark, mart, "first-load")
-    load(store, Extracts(spark, extracts), load_clock(now))
+    result = load(store, Extracts(spark, extracts), load_clock(now))
+    if result.failed:
+        log.error("%s; the rows at fault are in its quarantine", result.message)
     return store.read(name)
 
 
@@ -305,7 +313,7 @@ def comment_dictionary_audit(spark: SparkSession, extracts: str) -> DataFrame:
 
 
 def reference_audit(spark: SparkSession, extracts: str) -> DataFrame:
-    return R.reference_audit(refreshed_mart(spark, extracts), read_extract(spark, extracts, "facilities"))
+    return R.reference_audit(refreshed_mart(spark, extracts), Extracts(spark, extracts))
 
 
 def contract_violations(spark: SparkSession, extracts: str) -> DataFrame:

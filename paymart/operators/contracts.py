@@ -25,6 +25,7 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("column_name", T.StringType()),
         T.StructField("reason", T.StringType()),
         T.StructField("value", T.StringType()),
+        T.StructField("rule_no", T.IntegerType()),
     ]
 )
 
@@ -87,17 +88,22 @@ def accepted(tagged: DataFrame) -> DataFrame:
 
 
 def quarantined(tagged: DataFrame, table: str, source_id: str | Column) -> DataFrame:
-    """Explode the violations of rejected rows into the quarantine layout."""
+    """Explode the violations of rejected rows into the quarantine layout.
+
+    ``rule_no`` numbers the rules that one row breaks from 1, so the rows with 1 count the
+    rejected rows.
+    """
     sid = F.col(source_id) if isinstance(source_id, str) else source_id
     return (
         tagged.where(F.size(VIOLATIONS) > 0)
-        .select(sid.cast("bigint").alias("source_id"), F.explode(VIOLATIONS).alias("v"))
+        .select(sid.cast("bigint").alias("source_id"), F.posexplode(VIOLATIONS).alias("n", "v"))
         .select(
             F.lit(table).alias("target_table"),
             "source_id",
             F.col("v.column_name").alias("column_name"),
             F.col("v.reason").alias("reason"),
             F.col("v.value").alias("value"),
+            (F.col("n") + 1).alias("rule_no"),
         )
     )
 
@@ -132,6 +138,7 @@ def reject_if_any(tagged: DataFrame, table: str) -> None:
         )
 
 
-def duplicate_key_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Key values (nulls equal) held by more than one row, with their row counts."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+def with_defaults(df: DataFrame, spec: TableSpec, now: Column) -> DataFrame:
+    """Add the columns that ``df`` omits and that declare a default; explicit nulls stay null."""
+    omitted = [c for c in spec.columns if c.default is not None and c.name not in df.columns]
+    return df.withColumns({c.name: now if c.default == "now" else F.lit(c.default) for c in omitted})

@@ -1,4 +1,9 @@
-"""Lookups against dimensions: the week containing a date and surrogate-key resolution."""
+"""Lookups against dimensions: the week containing a date and surrogate-key resolution.
+
+No lookup forces a broadcast: Spark broadcasts a dimension whose size in bytes is below
+``spark.sql.autoBroadcastJoinThreshold`` and shuffles a larger one, where adaptive execution
+splits the partitions of frequent keys.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions at or below this many rows are broadcast; larger ones are shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 class OverlapError(ValueError):
     """Two calendar weeks contain the same day."""
@@ -19,15 +21,6 @@ class DuplicateKeyError(ValueError):
     """A dimension holds the same natural key twice."""
 
 
-def bounded(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows (checked, not guessed)."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    return F.broadcast(df) if bounded(df, limit) else df
-
-
 def calendar_days(
     weeks: DataFrame,
     week_id: str,
@@ -62,9 +55,7 @@ def week_lookup(
     """Add ``out_col``: the id of the week containing ``date_col``, null when none does."""
     d = F.col(date_col) if isinstance(date_col, str) else date_col
     tagged = df.withColumn("_pm_lookup_day", d)
-    joined = tagged.join(
-        maybe_broadcast(days), F.col("_pm_lookup_day") == F.col("_pm_day"), "left"
-    )
+    joined = tagged.join(days, F.col("_pm_lookup_day") == F.col("_pm_day"), "left")
     return joined.withColumn(out_col, F.col("_pm_week").cast(out_type)).drop(
         "_pm_lookup_day", "_pm_day", "_pm_week"
     )
@@ -88,8 +79,7 @@ def resolve_keys(
     """Left-join ``df`` to ``dim`` on (fact expression, dimension column) pairs.
 
     ``take`` lists (dimension column, output name).  A missing match gives nulls; a
-    dimension natural key held twice raises.  Small dimensions are broadcast after a row
-    count check; large ones are shuffled.
+    dimension natural key held twice raises.
     """
     dim_keys = [k for _, k in on]
     if check:
@@ -104,7 +94,7 @@ def resolve_keys(
         lc = F.col(left) if isinstance(left, str) else left
         term = lc == F.col(f"{alias}_k{i}")
         cond = term if cond is None else cond & term
-    out = df.join(maybe_broadcast(right), cond, "left")
+    out = df.join(right, cond, "left")
     for _, dst in take:
         out = out.withColumn(dst, F.col(f"{alias}_{dst}"))
     return out.drop(*[f"{alias}_k{i}" for i in range(len(dim_keys))], *[f"{alias}_{dst}" for _, dst in take])

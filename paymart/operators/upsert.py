@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHANGE = "_pm_change"
@@ -18,10 +18,6 @@ INSERTED, UPDATED, UNCHANGED, KEPT = "inserted", "updated", "unchanged", "kept"
 CHANGE_KINDS = (INSERTED, UPDATED, UNCHANGED, KEPT)
 
 
-class DuplicateBatchKeyError(ValueError):
-    """The batch holds one key twice with different data."""
-
-
 def keyed_upsert(
     target: DataFrame,
     batch: DataFrame,
@@ -36,7 +32,8 @@ def keyed_upsert(
     """Merge ``batch`` into ``target`` on ``keys``; adds ``_pm_change`` per output row.
 
     ``keep_cols`` are target columns that stored rows keep (surrogate ids); for new keys they
-    come from the batch.  The batch must hold each key once.  Keys are compared null-safely.
+    come from the batch.  Keys are compared null-safely.  A key that the batch holds twice fails
+    the job that reads the result.
 
     ``batch_join_cols`` names batch columns holding the same keys as they were before a type
     conversion (non-null, one per key).  The join then compares them with plain equality to the
@@ -50,12 +47,14 @@ def keyed_upsert(
         *([F.col(modified).alias("_t_modified")] if modified else []),
         F.lit(True).alias("_t_present"),
     )
+    joined_on = [F.col(k) for k in batch_join_cols or keys]
+    repeat = F.row_number().over(Window.partitionBy(*joined_on).orderBy(*joined_on))
     b = batch.select(
         *[F.col(k).alias(f"_b_{k}") for k in keys],
         *[F.col(c).alias(f"_b_{c}") for c in data_cols],
         *[F.col(c).alias(f"_b_{c}") for c in keep_cols if c in batch.columns],
         *[F.col(c).alias(f"_bj_{i}") for i, c in enumerate(batch_join_cols or ())],
-        F.lit(True).alias("_b_present"),
+        F.when(repeat == 1, F.lit(True)).otherwise(F.raise_error("the batch of an upsert holds a key twice")).alias("_b_present"),
     )
     cond = None
     for i, k in enumerate(keys):
@@ -90,11 +89,3 @@ def keyed_upsert(
         )
     out.append(change.alias(CHANGE))
     return j.select(*out)
-
-
-def change_counts(merged: DataFrame) -> dict[str, int]:
-    rows = merged.groupBy(CHANGE).count().collect()
-    counts = {INSERTED: 0, UPDATED: 0, UNCHANGED: 0, KEPT: 0}
-    for r in rows:
-        counts[r[CHANGE]] = int(r["count"])
-    return counts

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from paymart.functions.clock import next_day, to_date
 from paymart.functions.text import is_kept_text, sha256_digest
 from paymart.operators.contracts import (
-    QUARANTINE_SCHEMA,
     VIOLATIONS,
     ContractViolation,
     accepted,
@@ -25,6 +24,7 @@ from paymart.operators.contracts import (
     quarantined,
     reject_if_any,
     tag_violations,
+    with_defaults,
 )
 from paymart.operators.identity import assign_identity, stored_max
 from paymart.operators.upsert import CHANGE, CHANGE_KINDS, INSERTED, keyed_upsert
@@ -47,10 +47,6 @@ class LoadResult:
     changes: dict = field(default_factory=dict)
 
 
-def _empty_quarantine(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], QUARANTINE_SCHEMA)
-
-
 def change_metrics() -> dict:
     """Per-kind counts of an upsert's change column, observed while its result is written."""
     return {kind: F.count_if(F.col(CHANGE) == F.lit(kind)) for kind in CHANGE_KINDS}
@@ -62,9 +58,8 @@ def observed_changes(store: MartStore, table: str) -> dict:
 
 # ---------------------------------------------------------------------------------- seeds
 def transaction_kind_rows(spark: SparkSession, now: _dt.datetime) -> DataFrame:
-    rows = [(k, name) for k, name in S.TRANSACTION_KINDS]
-    df = spark.createDataFrame(rows, "PayBillTypeID smallint, PayBillType string")
-    return df.withColumn("ETL_CreatedDate", ts_literal(now).cast("date"))
+    rows = spark.createDataFrame(S.TRANSACTION_KINDS, "PayBillTypeID smallint, PayBillType string")
+    return with_defaults(rows, S.TYPES, ts_literal(now))
 
 
 def record_type_rows(spark: SparkSession) -> DataFrame:
@@ -207,15 +202,15 @@ def refresh_statuses(store: MartStore, ex: Extracts) -> LoadResult:
 
 
 def _write_with_quarantine(
-    store: MartStore, spec: S.TableSpec, rows: DataFrame, bad: DataFrame, cluster: bool = True
+    store: MartStore, spec: S.TableSpec, rows: DataFrame, bad: DataFrame, append: bool = False
 ) -> LoadResult:
     store.write_quarantine(spec.name, bad)
     store.write(
-        spec.name, rows, schema=spec.schema, cluster_by=spec.cluster_by if cluster else (),
+        spec.name, rows, schema=spec.schema, cluster_by=spec.cluster_by, append=append,
         metrics=change_metrics() if CHANGE in rows.columns else None,
     )
     return LoadResult(
-        spec.name, store.row_count(spec.name), quarantined=store.row_count(store.quarantine_location(spec.name)),
+        spec.name, store.row_count(spec.name), quarantined=store.rejected_rows(spec.name),
         loaded=True, changes=observed_changes(store, spec.name),
     )
 
@@ -282,8 +277,7 @@ def refresh_work_weeks(store: MartStore, ex: Extracts) -> LoadResult:
     ).drop("_pm_n")
     bad = quarantined(tagged, spec.name, "PayrollWorkWeeksDatesID")
     good = conform(accepted(tagged), spec)
-    out = stored.select(*spec.names).unionByName(good.select(*spec.names))
-    return _write_with_quarantine(store, spec, out, bad)
+    return _write_with_quarantine(store, spec, good.select(*spec.names), bad, append=True)
 
 
 # ------------------------------------------------------------------------------- comments
@@ -326,9 +320,11 @@ def first_load_comments(store: MartStore, ex: Extracts) -> LoadResult:
         return LoadResult(spec.name, store.row_count(spec.name))
     current = store.read(spec.name)
     rows = unseen_comment_texts(comment_texts(ex), current)
+    # A rejected load leaves the table empty and its reasons in the quarantine.
     try:
         reject_if_any(tag_violations(rows, spec), spec.name)
     except ContractViolation as exc:
+        store.write_quarantine(spec.name, quarantined(tag_violations(rows, spec), spec.name, F.lit(None)))
         return LoadResult(spec.name, 0, failed=True, message=str(exc))
     numbered = assign_identity(rows, "PayBillCommentID", ["Hashed_Comments"])
     store.write(spec.name, numbered.select(*spec.names), schema=spec.schema)
@@ -347,8 +343,7 @@ def refresh_comments(store: MartStore, ex: Extracts) -> LoadResult:
     numbered = assign_identity(
         good, "PayBillCommentID", ["Hashed_Comments"], offset=stored_max(stored, "PayBillCommentID")
     )
-    out = stored.select(*spec.names).unionByName(numbered.select(*spec.names))
-    return _write_with_quarantine(store, spec, out, bad)
+    return _write_with_quarantine(store, spec, numbered.select(*spec.names), bad, append=True)
 
 
 # ------------------------------------------------------------------------- line-item types

@@ -16,7 +16,7 @@ from paymart.functions.text import char_length, comparable_user, is_kept_text, n
 from paymart.operators.contracts import accepted, conform, tag_violations
 from paymart.operators.graph import shortest_ancestors
 from paymart.operators.identity import assign_identity
-from paymart.operators.lookup import calendar_days, maybe_broadcast, resolve_keys, week_lookup
+from paymart.operators.lookup import calendar_days, resolve_keys, week_lookup
 from paymart.operators.versions import current_versions, distinct_versions, with_neighbours
 from paymart.plans import specs as S
 from paymart.plans.dimensions import (
@@ -331,7 +331,7 @@ def timecard_week_mismatches(ex: Extracts) -> DataFrame:
         F.col("WorkWeekFromDate").alias("_f"), F.col("WorkWeekToDate").alias("_t")
     ).distinct()
     off = cards.join(
-        maybe_broadcast(weeks),
+        weeks,
         (cards["WorkWeekStartDate"] == weeks["_f"]) & (cards["WorkWeekEndDate"] == weeks["_t"]),
         "left_anti",
     ).select(
@@ -346,7 +346,7 @@ def timecard_week_mismatches(ex: Extracts) -> DataFrame:
         F.col("TimecardID").alias("_card"), F.col("WorkWeekStartDate").alias("_start"),
         F.col("WorkWeekEndDate").alias("_end"),
     )
-    joined = lines.join(maybe_broadcast(weeks_of), F.col("_line_card") == F.col("_card"), "inner")
+    joined = lines.join(weeks_of, F.col("_line_card") == F.col("_card"), "inner")
     outside = joined.where((F.col("ShiftDate") < F.col("_start")) | (F.col("ShiftDate") > F.col("_end"))).select(
         "source_table", "source_id", F.col("_line_card").alias("TimecardID"),
         F.lit("outside_timecard_week").alias("problem"),

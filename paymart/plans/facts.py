@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from paymart.functions.clock import seconds_of_day
 from paymart.functions.text import is_kept_text, sha256_digest
-from paymart.operators.contracts import accepted, conform, quarantined, tag_violations
+from paymart.operators.contracts import accepted, conform, quarantined, tag_violations, with_defaults
 from paymart.operators.lookup import calendar_days, resolve_keys, week_lookup
 from paymart.operators.upsert import keyed_upsert
 from paymart.operators.versions import current_versions
@@ -148,6 +148,7 @@ def load_fact(
     quarantine run before the new contents replace the old ones whole.
     """
     store.create_if_absent(spec.name, spec.schema)
+    rows = with_defaults(rows, spec, ts_literal(now)).drop(*STAMPS)
     tagged = tag_violations(rows, spec, keys=(key, *extra_keys)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bad = quarantined(tagged, spec.name, key)
@@ -165,7 +166,7 @@ def load_fact(
             metrics=change_metrics() if track_changes else None,
         )
         return LoadResult(
-            spec.name, store.row_count(spec.name), quarantined=store.row_count(store.quarantine_location(spec.name)),
+            spec.name, store.row_count(spec.name), quarantined=store.rejected_rows(spec.name),
             loaded=True, changes=observed_changes(store, spec.name),
         )
     finally:

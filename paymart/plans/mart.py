@@ -3,7 +3,8 @@
 Every job takes the extract folder, the mart location and the load time ``now``.  The refresh
 runs in dependency order (seeds, dimensions, facts, registry, pay details) and records each
 finished step in the mart's journal, so a refresh stopped part-way restarts after the last
-finished step and ends with the same tables as one uninterrupted run.
+finished step and ends with the same tables as one uninterrupted run.  It resumes only with the
+same load time and unchanged extract files; after new files have landed it starts over.
 """
 
 from __future__ import annotations
@@ -185,8 +186,8 @@ def _refresh_step(
     raise KeyError(name)
 
 
-def run_key(now: _dt.datetime) -> str:
-    return "refresh-" + now.strftime("%Y%m%dT%H%M%S")
+def run_name(now: _dt.datetime, ex: Extracts) -> str:
+    return f"refresh-{now:%Y%m%dT%H%M%S}-{ex.fingerprint()}"
 
 
 def refresh_mart_tables(
@@ -196,14 +197,15 @@ def refresh_mart_tables(
     steps: Sequence[str] = REFRESH_STEPS,
     track_changes: bool = False,
 ) -> dict[str, LoadResult]:
-    """Run the refresh steps in order, skipping those the journal records as finished."""
-    run = run_key(now)
+    """Run the refresh steps in order, skipping those that a stopped run of it had finished."""
+    run = store.open_run(run_name(now, ex))
     results: dict[str, LoadResult] = {}
     for name in steps:
         if store.step_done(run, name):
             continue
         results[name] = _refresh_step(name, store, ex, now, track_changes)
         store.mark_step(run, name)
+    store.finish_run(run)
     return results
 
 
@@ -213,9 +215,7 @@ def refresh_report(store: MartStore) -> DataFrame:
     for spec in S.MART_TABLES:
         if not store.exists(spec.name):
             continue
-        quarantine = store.quarantine_location(spec.name)
-        quarantined = store.row_count(quarantine) if store.exists(quarantine) else 0
-        rows.append((spec.name, store.row_count(spec.name), quarantined))
+        rows.append((spec.name, store.row_count(spec.name), store.rejected_rows(spec.name)))
     return store.spark.createDataFrame(rows, "table_name string, row_count bigint, quarantined bigint")
 
 
@@ -243,7 +243,7 @@ def write_facts_clustered(store: MartStore) -> DataFrame:
     for spec in FACT_TABLES:
         store.create_if_absent(spec.name, spec.schema)
         store.write(spec.name, store.read(spec.name), schema=spec.schema, cluster_by=spec.cluster_by)
-        rows.append((spec.name, store.row_count(spec.name), ",".join(spec.cluster_by)))
+        rows.append((spec.name, store.row_count(spec.name), ",".join(spec.sort_keys)))
     return store.spark.createDataFrame(rows, "table_name string, row_count bigint, sort_keys string")
 
 

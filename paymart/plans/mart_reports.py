@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from paymart.functions.numeric import exact_sum, is_true, not_true, nullable_sum
 from paymart.functions.text import is_kept_text, sha256_digest
-from paymart.operators.lookup import calendar_days, maybe_broadcast, week_lookup
+from paymart.operators.lookup import calendar_days, week_lookup
+from paymart.operators.versions import current_versions
 from paymart.plans import specs as S
+from paymart.sources.extracts import Extracts
 from paymart.sources.store import MartStore
 
 FACT_NAMES = ("PayrollDetails", "OtherPayments_Pay", "OtherPayments_Bill")
@@ -87,7 +89,7 @@ def weekly_pay_bill_totals(store: MartStore) -> DataFrame:
         nullable_sum(F.when(is_true("IsContraRevenue"), F.col("Amount"))).alias("contra_amount"),
     )
     ww = _t(store, "WorkWeeks").select("PayrollWorkWeeksDatesID", "WorkWeekYear", "WorkWeekNumber")
-    out = agg.join(maybe_broadcast(ww), agg["PullWeekID"] == ww["PayrollWorkWeeksDatesID"], "left")
+    out = agg.join(ww, agg["PullWeekID"] == ww["PayrollWorkWeeksDatesID"], "left")
     return out.select(
         F.col("PullWeekID").cast("int"), F.col("PayBillTypeID").cast("smallint"), "WorkWeekYear",
         "WorkWeekNumber", "line_count", "amount", "contra_amount",
@@ -115,9 +117,9 @@ def state_weekly_pay_bill_totals(store: MartStore, facilities: DataFrame) -> Dat
         F.count(F.when(bill, F.lit(1))).alias("_bill_n"),
     )
     cards = _t(store, "Timecards").select(F.col("TimecardID").alias("_tc"), F.col("FacilityID"))
-    j = pre.join(maybe_broadcast(cards), pre["TimeCardID"] == cards["_tc"], "left")
+    j = pre.join(cards, pre["TimeCardID"] == cards["_tc"], "left")
     fac = facilities.select(F.col("FacilityID").alias("_fid"), "StateCode")
-    j = j.join(maybe_broadcast(fac), j["FacilityID"].cast("bigint") == fac["_fid"], "left")
+    j = j.join(fac, j["FacilityID"].cast("bigint") == fac["_fid"], "left")
     agg = j.groupBy("PullWeekID", "StateCode").agg(
         F.countDistinct("_fid").cast("bigint").alias("facility_count"),
         F.sum("_pay_n").cast("bigint").alias("pay_lines"),
@@ -126,7 +128,7 @@ def state_weekly_pay_bill_totals(store: MartStore, facilities: DataFrame) -> Dat
         exact_sum("_bill").alias("bill_amount"),
     )
     ww = _t(store, "WorkWeeks").select("PayrollWorkWeeksDatesID", "WorkWeekYear", "WorkWeekNumber")
-    out = agg.join(maybe_broadcast(ww), agg["PullWeekID"] == ww["PayrollWorkWeeksDatesID"], "left")
+    out = agg.join(ww, agg["PullWeekID"] == ww["PayrollWorkWeeksDatesID"], "left")
     return out.select(
         F.col("PullWeekID").cast("int"), "WorkWeekYear", "WorkWeekNumber", "StateCode", "facility_count",
         "pay_lines", "pay_amount", "bill_lines", "bill_amount",
@@ -153,13 +155,13 @@ def facility_weekly_amounts(store: MartStore, facilities: DataFrame) -> DataFram
         F.count(F.lit(1)).alias("n"),
     )
     cards = _t(store, "Timecards").select(F.col("TimecardID").alias("_tc"), F.col("FacilityID"))
-    j = pre.join(maybe_broadcast(cards), pre["TimeCardID"] == cards["_tc"], "left")
+    j = pre.join(cards, pre["TimeCardID"] == cards["_tc"], "left")
     agg = j.groupBy("FacilityID", "PayrollWorkWeeksDatesID").agg(
         exact_sum("h").alias("hours"), exact_sum("p").alias("pay_amount"),
         exact_sum("b").alias("bill_amount"), F.sum("n").cast("bigint").alias("line_count"),
     )
     fac = facilities.select(F.col("FacilityID").alias("_fid"), "FacilityName")
-    out = agg.join(maybe_broadcast(fac), agg["FacilityID"].cast("bigint") == fac["_fid"], "left")
+    out = agg.join(fac, agg["FacilityID"].cast("bigint") == fac["_fid"], "left")
     return out.select(
         F.col("FacilityID").cast("int"), F.col("PayrollWorkWeeksDatesID").cast("int"), "FacilityName",
         "hours", "pay_amount", "bill_amount", "line_count",
@@ -178,7 +180,7 @@ def timecard_line_summary(store: MartStore) -> DataFrame:
         exact_sum(F.when(F.col("table_name") == "OtherPayments_Bill", F.col("Amount"))).alias("bill_amount"),
     )
     cards = _t(store, "Timecards").select(F.col("TimecardID").alias("_tc")).distinct()
-    j = agg.join(maybe_broadcast(cards), agg["TimeCardID"] == cards["_tc"], "left")
+    j = agg.join(cards, agg["TimeCardID"] == cards["_tc"], "left")
     return j.select(
         F.col("TimeCardID").cast("int"), "payroll_lines", "hours", "lunch", "payroll_amount",
         "other_pay_amount", "bill_amount", F.col("_tc").isNotNull().alias("known"),
@@ -211,12 +213,12 @@ def intercompany_weekly_amounts(store: MartStore) -> DataFrame:
     cards = _t(store, "Timecards").select(
         F.col("TimecardID").alias("_tc"), "PayrollWorkWeekDatesID", "PayBillRecordTypeID"
     )
-    j = pre.join(maybe_broadcast(cards), pre["TimeCardID"] == cards["_tc"], "left")
+    j = pre.join(cards, pre["TimeCardID"] == cards["_tc"], "left")
     agg = j.groupBy("PayrollWorkWeekDatesID", "PayBillRecordTypeID").agg(
         exact_sum("p").alias("pay_amount"), exact_sum("b").alias("bill_amount")
     )
     rt = _t(store, "RecordTypes").select(F.col("PayBillRecordTypeID").alias("_rt"), "IsPay", "IsBill", "IsIntercompany")
-    out = agg.join(maybe_broadcast(rt), agg["PayBillRecordTypeID"] == rt["_rt"], "left")
+    out = agg.join(rt, agg["PayBillRecordTypeID"] == rt["_rt"], "left")
     return out.select(
         F.col("PayrollWorkWeekDatesID").cast("int"), F.col("PayBillRecordTypeID").cast("smallint"),
         "IsPay", "IsBill", "IsIntercompany", "pay_amount", "bill_amount",
@@ -246,7 +248,7 @@ def status_distribution(store: MartStore) -> DataFrame:
     st = _t(store, "Statuses").select(
         F.col("PayBillStatusID").alias("_sid"), "PayBillStatusTypeID", "PayBillSourceStatusID", "StatusName"
     )
-    j = pre.join(maybe_broadcast(st), pre["PayBillStatusID"].cast("int") == st["_sid"], "left")
+    j = pre.join(st, pre["PayBillStatusID"].cast("int") == st["_sid"], "left")
     return j.groupBy("table_name", "PayBillStatusTypeID", "PayBillSourceStatusID").agg(
         F.max("StatusName").alias("StatusName"),
         F.sum("n").cast("bigint").alias("line_count"),
@@ -274,7 +276,11 @@ def registry_reconciliation(store: MartStore) -> DataFrame:
 
 
 def mart_key_audit(store: MartStore) -> DataFrame:
-    """Rows, null keys and key values held twice for every primary key and unique constraint."""
+    """Rows, null keys and key values held twice for every primary key and unique constraint.
+
+    Null is a value like any other in a unique constraint; in a primary key it is a null key
+    and no duplicate.
+    """
     parts = []
     for spec in S.MART_TABLES:
         checks = []
@@ -298,7 +304,7 @@ def mart_key_audit(store: MartStore) -> DataFrame:
                     F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
                     (F.coalesce(F.sum(F.when(F.col("_null"), F.col("_n"))), F.lit(0)) if is_pk else F.lit(0))
                     .cast("bigint").alias("null_keys"),
-                    F.count(F.when(F.col("_n") > 1, F.lit(1))).cast("bigint").alias("duplicate_keys"),
+                    F.count_if((F.col("_n") > 1) & ~(F.lit(is_pk) & F.col("_null"))).cast("bigint").alias("duplicate_keys"),
                 )
             )
     out = parts[0]
@@ -323,19 +329,29 @@ def comment_dictionary_audit(store: MartStore) -> DataFrame:
     return d.select("PayBillCommentID", F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("problem")).distinct()
 
 
-def reference_audit(store: MartStore, facilities: DataFrame) -> DataFrame:
-    """Null or dangling references of facts and timecards, counted per reference and problem."""
+def lost_comments(fact: DataFrame, key: str, extract: DataFrame) -> DataFrame:
+    """Lines without a comment id whose current source version has a comment."""
+    commented = current_versions(extract, key).where(is_kept_text("Comments")).select(F.col(key).alias("_source"))
+    bare = fact.where(F.col("PayBillCommentID").isNull())
+    return bare.join(commented, bare[key].cast("bigint") == F.col("_source"), "left_semi")
+
+
+def reference_audit(store: MartStore, ex: Extracts) -> DataFrame:
+    """Null or dangling references of facts and timecards, counted per reference and problem.
+
+    A null comment id is a problem only if the source line has a comment.
+    """
     cards = _t(store, "Timecards").select(F.col("TimecardID").alias("_ref")).distinct()
     lines = _t(store, "LineItemTypes").select(F.col("PayBillLineTypeID").cast("bigint").alias("_ref"))
     stats = _t(store, "Statuses").select(F.col("PayBillStatusID").cast("bigint").alias("_ref"))
     comms = _t(store, "Comments").select(F.col("PayBillCommentID").cast("bigint").alias("_ref"))
     weeks = _t(store, "WorkWeeks").select(F.col("PayrollWorkWeeksDatesID").cast("bigint").alias("_ref"))
-    fac = facilities.select(F.col("FacilityID").cast("bigint").alias("_ref"))
+    fac = ex["facilities"].select(F.col("FacilityID").cast("bigint").alias("_ref"))
     days = _mart_days(store)
 
     def audit(df: DataFrame, table: str, ref: str, dim: DataFrame | None, count_nulls: bool = True) -> DataFrame:
         pre = df.groupBy(F.col(ref).cast("bigint").alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-        j = pre.join(maybe_broadcast(dim), pre["_v"] == dim["_ref"], "left") if dim is not None else pre
+        j = pre.join(dim, pre["_v"] == dim["_ref"], "left") if dim is not None else pre
         problem = F.when(F.col("_v").isNull(), F.lit("null" if count_nulls else None))
         if dim is not None:
             problem = problem.when(F.col("_ref").isNull(), F.lit("unmatched"))
@@ -349,6 +365,13 @@ def reference_audit(store: MartStore, facilities: DataFrame) -> DataFrame:
         parts.append(audit(df, name, "PayBillLineTypeID", lines))
         parts.append(audit(df, name, "PayBillStatusID", stats))
         parts.append(audit(df, name, "PayBillCommentID", comms, count_nulls=False))
+        extract = ex["payroll_details" if name == S.PAYROLL_DETAILS.name else "other_payments"]
+        lost = lost_comments(df, KEY_OF_TABLE[name], extract)
+        parts.append(
+            lost.agg(F.count(F.lit(1)).alias("_n")).where("_n > 0").select(
+                F.lit(name).alias("table_name"), F.lit("PayBillCommentID").alias("reference"), F.lit("null").alias("problem"), "_n"
+            )
+        )
         looked = week_lookup(df.select("ShiftDate"), "ShiftDate", days, "_w")
         parts.append(
             looked.groupBy(
@@ -373,6 +396,7 @@ def export_facts_by_pull_week(store: MartStore, folder: str) -> DataFrame:
     """Write every fact row with its PayBillID and pull week into PullWeekID partitions.
 
     Only the partitions present in the new output are replaced (dynamic partition overwrite).
+    Rows are rebalanced by week, which splits a large week over several tasks.
     """
     facts = all_facts(store, ["Amount"])
     reg = _t(store, "registry")
@@ -384,7 +408,7 @@ def export_facts_by_pull_week(store: MartStore, folder: str) -> DataFrame:
         "PayBillID", F.col("kind").alias("PayBillTypeID"), "source_id", "Amount", F.col("PullWeekID").cast("int")
     )
     (
-        rows.repartition("PullWeekID")
+        rows.hint("rebalance", "PullWeekID")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("PullWeekID")

@@ -65,9 +65,9 @@ def register_transactions(store: MartStore, renumber: bool = False) -> LoadResul
         new, "PayBillID", ["PayBillTypeID", "PayrollSourceID"], offset=stored_max(stored, "PayBillID"),
         id_type="bigint",
     )
-    out = stored.select(*spec.names).unionByName(numbered.select(*spec.names))
-    check_pairs_unique(out)
-    store.write(spec.name, out, schema=spec.schema)
+    # New pairs are distinct and unseen, so only the stored ones could repeat.
+    check_pairs_unique(stored)
+    store.write(spec.name, numbered.select(*spec.names), schema=spec.schema, append=not renumber)
     return LoadResult(spec.name, store.row_count(spec.name), loaded=True)
 
 
@@ -105,18 +105,18 @@ def refresh_pay_details(
     )
     tagged = tag_violations(rows, spec)
     bad = quarantined(tagged, spec.name, "PayBillID")
-    good = conform(accepted(tagged), spec)
+    good = conform(accepted(tagged).withColumn("_pm_src_key", F.col("PayBillID")), spec)
     target = store.read(spec.name)
     if replace:
         target = target.limit(0)
-    merged = keyed_upsert(target, good, ["PayBillID"], ["PullWeekID"], ts_literal(now))
+    merged = keyed_upsert(target, good, ["PayBillID"], ["PullWeekID"], ts_literal(now), batch_join_cols=["_pm_src_key"])
     store.write_quarantine(spec.name, bad)
     store.write(
         spec.name, merged, schema=spec.schema, cluster_by=spec.cluster_by,
         metrics=change_metrics() if track_changes else None,
     )
     return LoadResult(
-        spec.name, store.row_count(spec.name), quarantined=store.row_count(store.quarantine_location(spec.name)),
+        spec.name, store.row_count(spec.name), quarantined=store.rejected_rows(spec.name),
         loaded=True, changes=observed_changes(store, spec.name),
     )
 

@@ -46,13 +46,18 @@ class TableSpec:
     name: str
     columns: tuple[Col, ...]
     unique: tuple[tuple[str, ...], ...] = ()
-    cluster_by: tuple[str, ...] = ()
+    sort_keys: tuple[str, ...] = ()
+    spread_by: tuple[str, ...] = ()  # spreads rows that are equal in all sort keys over files
     droppable: bool = True
 
     @property
     def key(self) -> tuple[str, ...]:
         return tuple(c.name for c in self.columns if c.key)
 
+    @property
+    def cluster_by(self) -> tuple[str, ...]:
+        return (*self.sort_keys, *self.spread_by)
+
     @property
     def names(self) -> list[str]:
         return [c.name for c in self.columns]
@@ -226,7 +231,7 @@ WORK_WEEKS = TableSpec(
         Col("PayrollProcessingDate", "DATE", required=True),
         Col("IsBiWeeklyRegular", "BIT", required=True),
     ),
-    cluster_by=("WorkWeekFromDate", "WorkWeekToDate"),
+    sort_keys=("WorkWeekFromDate", "WorkWeekToDate"),
 )
 
 TIMECARDS = TableSpec(
@@ -281,19 +286,20 @@ PAYROLL_DETAILS = TableSpec(
         Col("ETL_CreatedDate", "DATETIME2(0)", default="now"),
         Col("ETL_ModifiedDate", "DATETIME2(0)", default="now"),
     ),
-    cluster_by=("TimeCardID", "PayBillRecordTypeID", "ProcessedDate"),
+    sort_keys=("TimeCardID", "PayBillRecordTypeID", "ProcessedDate"),
+    spread_by=("PayrollDetailsID",),
 )
 
 OTHER_PAYMENTS_PAY = TableSpec(
     "OtherPayments_Pay",
     _fact_payment_columns(1),
-    cluster_by=("OtherPaymentID", "PayBillRecordTypeID", "ProcessedDate"),
+    sort_keys=("OtherPaymentID", "PayBillRecordTypeID", "ProcessedDate"),
 )
 
 OTHER_PAYMENTS_BILL = TableSpec(
     "OtherPayments_Bill",
     _fact_payment_columns(2),
-    cluster_by=("OtherPaymentID", "PayBillRecordTypeID", "ProcessedDate"),
+    sort_keys=("OtherPaymentID", "PayBillRecordTypeID", "ProcessedDate"),
 )
 
 COMMENTS = TableSpec(
@@ -314,7 +320,8 @@ PAY_DETAILS = TableSpec(
         Col("ETL_CreatedDate", "DATETIME2(0)", required=True, default="now"),
         Col("ETL_ModifiedDate", "DATETIME2(0)", required=True, default="now"),
     ),
-    cluster_by=("PullWeekID",),
+    sort_keys=("PullWeekID",),
+    spread_by=("PayBillID",),
     droppable=False,
 )
 

@@ -48,4 +48,4 @@ def contract_violations(ex: Extracts) -> DataFrame:
         quarantined(tag_violations(pdt, S.PAYROLL_DETAILS), "PayrollDetails", "PayrollDetailsID"),
         quarantined(tag_violations(op, S.OTHER_PAYMENTS_PAY), "OtherPayments", "OtherPaymentID"),
     ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).drop("rule_no")

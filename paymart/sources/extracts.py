@@ -2,12 +2,20 @@
 
 The extracts are bronze copies of the source systems: versions, replays, nulls and sentinels
 are kept.  Each is one Parquet dataset named after the table.  Reads always apply the
-declared schema (nothing is inferred from the data), and a dataset whose footer schema differs
-from the declaration is refused before any load touches it.
+declared schema (nothing is inferred from the data), and a dataset with any part file whose
+schema differs from the declaration is refused before any load touches it.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,21 +123,48 @@ def schema_matches(actual: T.StructType, declared: T.StructType) -> bool:
     return want == have
 
 
-def file_schema(spark: SparkSession, folder: str, name: str) -> T.StructType:
-    """The schema stored in the extract's Parquet footers (no data is scanned)."""
-    return spark.read.parquet(extract_path(folder, name)).schema
+def _layout(file: str) -> str:
+    """The columns and types in a Parquet file's footer.
+
+    In a store that only Spark can open, the file's own name stands for them.
+    """
+    try:
+        store, path = FileSystem.from_uri(re.sub("^file:/+", "file:///", file))
+    except (pa.ArrowException, OSError):
+        return file
+    return pq.read_schema(path, filesystem=store).to_string(show_field_metadata=False, show_schema_metadata=False)
+
+
+def file_schemas(spark: SparkSession, folder: str, name: str) -> list[T.StructType]:
+    """The different schemas in the footers of the extract's part files (no data is scanned).
+
+    Tasks read the footers; Spark then opens one file of each layout they found.
+    """
+    whole = spark.read.parquet(extract_path(folder, name))
+    files = whole.inputFiles()
+    if len(files) < 2:
+        return [whole.schema]
+
+    def layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_layout(file) for file in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], ["file", "layout"])
+
+    listed = spark.createDataFrame([(file,) for file in files], "file string")
+    examples = listed.mapInArrow(layouts, "file string, layout string").groupBy("layout").agg(F.min("file").alias("file"))
+    return [spark.read.parquet(unquote(row.file)).schema for row in examples.orderBy("file").collect()]
 
 
 def read_extract(spark: SparkSession, folder: str, name: str, check: bool = True) -> DataFrame:
     """Read one extract with its declared schema, refusing it when its files disagree."""
     declared = EXTRACT_SCHEMAS[name]
     if check:
-        actual = file_schema(spark, folder, name)
-        if not schema_matches(actual, declared):
-            raise ExtractSchemaError(
-                f"extract {name} has schema {actual.simpleString()}, "
-                f"declared {declared.simpleString()}"
-            )
+        for actual in file_schemas(spark, folder, name):
+            if not schema_matches(actual, declared):
+                raise ExtractSchemaError(
+                    f"extract {name} has a file with schema {actual.simpleString()}, "
+                    f"declared {declared.simpleString()}"
+                )
     return spark.read.schema(declared).parquet(extract_path(folder, name))
 
 
@@ -156,6 +191,18 @@ class Extracts:
             self._cache[name] = df
         return self._cache[name]
 
+    def fingerprint(self) -> str:
+        """A short text that changes when files of the extracts are added, removed or replaced."""
+        context = self.spark.sparkContext
+        seen = [str(self.landed_by)]
+        for name in EXTRACT_NAMES:
+            path = context._jvm.org.apache.hadoop.fs.Path(extract_path(self.folder, name))
+            store = path.getFileSystem(context._jsc.hadoopConfiguration())
+            if store.exists(path):
+                held, changed = store.getContentSummary(path), store.getFileStatus(path).getModificationTime()
+                seen.append(f"{name} {held.getLength()} {held.getFileCount()} {changed}")
+        return hashlib.sha256("\n".join(seen).encode()).hexdigest()[:12]
+
 
 def extract_schema_report(spark: SparkSession, folder: str) -> DataFrame:
     """One row per extract: row_count, column_count and schema_ok.
@@ -164,14 +211,14 @@ def extract_schema_report(spark: SparkSession, folder: str) -> DataFrame:
     """
     parts = []
     for name in EXTRACT_NAMES:
-        actual = file_schema(spark, folder, name)
-        ok = schema_matches(actual, EXTRACT_SCHEMAS[name])
+        found = file_schemas(spark, folder, name)
+        ok = all(schema_matches(actual, EXTRACT_SCHEMAS[name]) for actual in found)
         df = spark.read.parquet(extract_path(folder, name))
         parts.append(
             df.agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"),
                 F.col("row_count").cast("bigint"),
-                F.lit(len(actual.fields)).cast("int").alias("column_count"),
+                F.lit(len(found[0].fields)).cast("int").alias("column_count"),
                 F.lit(ok).alias("schema_ok"),
             )
         )

@@ -3,17 +3,20 @@
 Plain Parquet has no transactions, so a table here is a folder of numbered versions::
 
     <mart>/<Table>/v000001/part-*.parquet + _SUCCESS
-    <mart>/<Table>/v000002/_DROPPED
+    <mart>/<Table>/a000002/part-*.parquet + _SUCCESS
+    <mart>/<Table>/v000003/_DROPPED
 
 Spark's file committer writes ``_SUCCESS`` only after every task's files are in place, so the
-current state of a table is its highest version that carries ``_SUCCESS`` (data) or
-``_DROPPED`` (a drop).  A job killed half-way leaves an uncommitted folder that readers ignore
+current state of a table is its highest ``v`` folder that carries ``_SUCCESS`` (data) or
+``_DROPPED`` (a drop), together with the finished ``a`` folders after it, which hold appended
+rows.  A job killed half-way leaves an uncommitted folder that readers ignore
 and the next write steps over; no reader ever sees a half-written table, and a replace is
 atomic.  Versions are never deleted by the library.  Declared nullability and SQL types travel
 in the Parquet field metadata, because Parquet itself stores every column as nullable.
 
 A small journal (``<mart>/_journal/<run>/<step>``) records which steps of a refresh finished,
-so a stopped refresh restarts after its last completed step.
+so a stopped refresh restarts after its last completed step.  A run that finished all its steps
+is closed, and the next one of the same name starts afresh.
 """
 
 from __future__ import annotations
@@ -26,9 +29,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_VERSION = re.compile(r"^v(\d{6,})$")
+_VERSION = re.compile(r"^[va](\d{6,})$")
+#: Appends to a table before the next one rewrites it whole, which keeps its folders few.
+MAX_APPENDS = 30
 META_TYPE = "paymart.declared"
 META_REQUIRED = "paymart.required"
+FINISHED = "_finished"
 
 
 class MartStore:
@@ -63,63 +69,56 @@ class MartStore:
         return [s.getPath().getName() for s in self._fs.listStatus(path)]
 
     # ------------------------------------------------------------------ versions
-    def _versions(self, table: str) -> list[int]:
-        out = []
-        for name in self._children(table):
-            m = _VERSION.match(name)
-            if m:
-                out.append(int(m.group(1)))
-        return sorted(out)
-
-    def _state(self, table: str) -> tuple[int, str] | None:
-        """(version, 'data' | 'dropped') of the newest committed version, or None."""
-        for v in reversed(self._versions(table)):
-            folder = f"v{v:06d}"
-            if self._exists(table, folder, "_SUCCESS"):
-                return v, "data"
+    def _versions(self, table: str) -> list[tuple[int, str]]:
+        """(number, folder name) of every version, oldest first, finished or not."""
+        return sorted((int(_VERSION.match(n).group(1)), n) for n in self._children(table) if _VERSION.match(n))
+
+    def _current(self, table: str) -> list[str]:
+        """Folders of the table's rows: its last whole version and the appends to it."""
+        appended: list[str] = []
+        for _, folder in reversed(self._versions(table)):
             if self._exists(table, folder, "_DROPPED"):
-                return v, "dropped"
-        return None
+                return []
+            if self._exists(table, folder, "_SUCCESS"):
+                appended.insert(0, folder)
+                if folder.startswith("v"):
+                    return appended
+        return []
 
-    def _next_folder(self, table: str) -> str:
+    def _next_folder(self, table: str, kind: str = "v") -> str:
         versions = self._versions(table)
-        return f"v{(versions[-1] + 1 if versions else 1):06d}"
+        return f"{kind}{(versions[-1][0] + 1 if versions else 1):06d}"
 
     def exists(self, table: str) -> bool:
-        state = self._state(table)
-        return state is not None and state[1] == "data"
+        return bool(self._current(table))
 
     def table_names(self) -> list[str]:
         """Tables that currently exist (dropped ones excluded), in name order."""
         names = [n for n in self._children() if not n.startswith(("_", "."))]
         return sorted(n for n in names if self.exists(n))
 
-    def version(self, table: str) -> int | None:
-        state = self._state(table)
-        return state[0] if state and state[1] == "data" else None
-
-    def location(self, table: str) -> str:
-        state = self._state(table)
-        if state is None or state[1] != "data":
+    def locations(self, table: str) -> list[str]:
+        """The folders that together hold the table's rows."""
+        folders = self._current(table)
+        if not folders:
             raise LookupError(f"mart table {table} does not exist under {self.root}")
-        return f"{self.root}/{table}/v{state[0]:06d}"
+        return [f"{self.root}/{table}/{folder}" for folder in folders]
 
     # ------------------------------------------------------------------ reads and writes
     def read(self, table: str) -> DataFrame:
-        loc = self.location(table)
-        schema = self._schemas.get(loc)
+        locs = self.locations(table)
+        schema = self._schemas.get(locs[0])
         if schema is None:
-            df = self.spark.read.parquet(loc)
-            self._schemas[loc] = df.schema
-            return df
-        return self.spark.read.schema(schema).parquet(loc)
+            schema = self._schemas[locs[0]] = self.spark.read.parquet(locs[0]).schema
+        return self.spark.read.schema(schema).parquet(*locs)
 
     def row_count(self, table: str) -> int:
         """Rows of the current version of ``table``; known without a job after our own write."""
-        loc = self.location(table)
-        if loc not in self._rows:
-            self._rows[loc] = int(self.read(table).count())
-        return self._rows[loc]
+        locs = self.locations(table)
+        for loc in locs:
+            if loc not in self._rows:
+                self._rows[loc] = int(self.spark.read.parquet(loc).count())
+        return sum(self._rows[loc] for loc in locs)
 
     def last_metrics(self, table: str) -> dict:
         """The ``metrics`` values observed while this store last wrote ``table``."""
@@ -140,6 +139,7 @@ class MartStore:
         schema: T.StructType | None = None,
         cluster_by: Sequence[str] = (),
         metrics: Mapping[str, Column] | None = None,
+        append: bool = False,
     ) -> DataFrame:
         """Replace ``table`` whole with ``df`` and return the committed table read back.
 
@@ -151,7 +151,11 @@ class MartStore:
         The row count, and any ``metrics`` (named aggregates over ``df``'s own columns,
         e.g. counts per change kind), are observed while the write runs, in the same pass;
         read them with :meth:`row_count` and :meth:`last_metrics`.
+
+        With ``append`` the rows of ``df`` join those stored, and only they are written.
         """
+        if append and len(self._current(table)) > MAX_APPENDS:
+            df, append = self.read(table).unionByName(df.select(*self.read(table).columns)), False
         if cluster_by:
             df = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in cluster_by])
             df = df.sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in cluster_by])
@@ -163,7 +167,7 @@ class MartStore:
             df = df.select(
                 *[F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema.fields]
             )
-        folder = self._next_folder(table)
+        folder = self._next_folder(table, "a" if append else "v")
         loc = f"{self.root}/{table}/{folder}"
         df.write.mode("errorifexists").parquet(loc)
         seen = obs.get
@@ -193,6 +197,16 @@ class MartStore:
         return True
 
     # ------------------------------------------------------------------ refresh journal
+    def open_run(self, name: str) -> str:
+        """The stopped run of this name that is to be resumed, or else a new one."""
+        attempt = 1
+        while self.step_done(f"{name}-{attempt}", FINISHED):
+            attempt += 1
+        return f"{name}-{attempt}"
+
+    def finish_run(self, run: str) -> None:
+        self.mark_step(run, FINISHED)
+
     def step_done(self, run: str, step: str) -> bool:
         return self._exists("_journal", run, step)
 
@@ -201,7 +215,7 @@ class MartStore:
         self._touch("_journal", run, step)
 
     def steps_done(self, run: str) -> list[str]:
-        return sorted(self._children("_journal", run))
+        return sorted(step for step in self._children("_journal", run) if step != FINISHED)
 
     # ------------------------------------------------------------------ quarantine
     def quarantine_location(self, table: str) -> str:
@@ -211,6 +225,11 @@ class MartStore:
         """Replace the quarantine of ``table`` with the rows its last load set aside."""
         return self.write(self.quarantine_location(table), rows)
 
+    def rejected_rows(self, table: str) -> int:
+        """Rows set aside by the last load of ``table``; a row breaking two rules counts once."""
+        rows = self.read_quarantine(table)
+        return 0 if rows is None else int(rows.where("rule_no = 1").count())
+
     def read_quarantine(self, table: str) -> DataFrame | None:
         name = self.quarantine_location(table)
         return self.read(name) if self.exists(name) else None

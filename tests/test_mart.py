@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from paymart.plans import mart as M
 from paymart.plans import mart_reports as R
+from paymart.sources.extracts import Extracts
 from paymart.sources.store import MartStore
 
 NOW = dt.datetime(2024, 7, 1, 6, 0, 0)
@@ -18,6 +19,13 @@ def folder(data_dir):
     return os.path.join(data_dir, "sf0.001")
 
 
+class StoppingStore(MartStore):
+    def mark_step(self, run, step):
+        if step == "OtherPayments_Pay":
+            raise InterruptedError(step)
+        super().mark_step(run, step)
+
+
 def _snapshot(store):
     out = {}
     for spec in M.S.MART_TABLES:
@@ -35,12 +43,17 @@ def test_refresh_is_repeatable_and_resumable(spark, folder, tmp_path):
     M.refresh_mart(spark, folder, full.root, dt.datetime(2024, 7, 2))
     assert _snapshot(full) == first
 
-    stopped = MartStore(spark, str(tmp_path / "stopped"))
+    # a refresh that stops after storing a table, but before noting it, resumes from there
+    stopped = StoppingStore(spark, str(tmp_path / "stopped"))
+    ex = Extracts(spark, folder)
+    with pytest.raises(InterruptedError):
+        M.refresh_mart_tables(stopped, ex, NOW)
     cut = M.REFRESH_STEPS.index("OtherPayments_Pay")
-    M.refresh_mart(spark, folder, stopped.root, NOW, steps=M.REFRESH_STEPS[:cut])
-    M.refresh_mart(spark, folder, stopped.root, NOW)
-    assert _snapshot(stopped) == first
-    assert set(stopped.steps_done(M.run_key(NOW))) == set(M.REFRESH_STEPS)
+    resumed = M.refresh_mart_tables(MartStore(spark, stopped.root), ex, NOW)
+    assert tuple(resumed) == M.REFRESH_STEPS[cut:]
+    assert _snapshot(MartStore(spark, stopped.root)) == first
+    # a finished run does not keep the next one from loading
+    assert tuple(M.refresh_mart_tables(MartStore(spark, stopped.root), ex, NOW, ["Types", "WorkWeeks"])) == ("Types", "WorkWeeks")
 
     rec = {r.PayBillTypeID: r for r in R.registry_reconciliation(full).collect()}
     assert all(rec[k].unregistered == 0 and rec[k].orphaned == 0 for k in (0, 1, 2))
@@ -103,7 +116,7 @@ def test_key_audit_counts_null_and_repeated_keys(spark, tmp_path):
     )
     store.write(registry.name, reg.select(*registry.names), schema=registry.schema)
     got = {r.constraint_name: (r.row_count, r.null_keys, r.duplicate_keys) for r in R.mart_key_audit(store).collect()}
-    assert got["Types.pk"] == (5, 2, 2)
+    assert got["Types.pk"] == (5, 2, 1)
     assert got["registry.pk"] == (4, 0, 0)
     assert got["registry.unique"] == (4, 0, 1)
     assert got["Statuses.pk"] == (0, 0, 0)

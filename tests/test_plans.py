@@ -50,7 +50,7 @@ def test_fact_upsert_shuffles_the_batch_once(spark, mart):
     # one hash shuffle for the current-version window, one for the stored table; none more
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2
     assert "SortMergeJoin" in plan and "FullOuter" in plan
-    # the small dimensions are broadcast after their row-count check
+    # the small dimensions are broadcast, as their sizes in bytes allow
     assert plan.count("BroadcastExchange") == 3
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paymart.plans import mart as M
 from paymart.plans import mart_reports as R
-from paymart.sources.extracts import read_extract
+from paymart.sources.extracts import Extracts, read_extract
 from paymart.sources.store import MartStore
 
 NOW = dt.datetime(2024, 7, 1, 6, 0, 0)
@@ -112,7 +112,7 @@ def test_status_pair_with_two_names_fails_the_refresh_and_changes_nothing(spark,
     with pytest.raises(ConflictingSourceRows):
         M.refresh_mart(spark, folder, store.root, NOW, steps=["Statuses"])
     assert store.read("Statuses").count() == 0
-    assert "Statuses" not in store.steps_done(M.run_key(NOW))
+    assert "Statuses" not in store.steps_done(store.open_run(M.run_name(NOW, Extracts(spark, folder))))
 
 
 def _norm(v):
@@ -142,7 +142,7 @@ def test_report_matches_reference_sql(spark, refreshed, name):
     }
     con = duckdb.connect()
     for spec in M.S.MART_TABLES:
-        con.execute(f"CREATE VIEW {spec.name} AS SELECT * FROM read_parquet('{store.location(spec.name)}/*.parquet')")
+        con.execute(f"CREATE VIEW {spec.name} AS SELECT * FROM read_parquet({[loc + '/*.parquet' for loc in store.locations(spec.name)]})")
     con.execute(f"CREATE VIEW facilities AS SELECT * FROM read_parquet('{folder}/facilities.parquet')")
     got = reports[name]()
     want = con.execute(R.mart_report_sql()[name]).fetchall()
