@@ -29,6 +29,8 @@ BLOCK, RANK = 256, 192
 #: Benchmark items searched for in one pass over the corpus, which bounds what is broadcast.
 ITEMS_PER_PASS = 20_000
 COSINE, ORDERED, TELLING = 0.5, 0.75, 0.5
+#: Rarest words of a passage that stand for its answer.
+TELLING_WORDS = 4
 
 
 @dataclass
@@ -37,7 +39,7 @@ class Passages:
 
     items: list[int]
     words: list[np.ndarray]
-    telling: list[set[int]]
+    telling: np.ndarray
     vocabulary: np.ndarray
     terms: np.ndarray
     latent: np.ndarray
@@ -47,13 +49,14 @@ def document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     """(term, documents): in how many documents each word of a sorted vocabulary occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(vocabulary) + 1, np.int64)
+        total = np.zeros(len(vocabulary), np.int64)
         for batch in batches:
             for words, at in hashed_words(batch.column(0)):
                 place = _places(vocabulary, words)
-                owner = np.repeat(np.arange(len(at) - 1), np.diff(at))
-                total += np.bincount(np.unique(owner * (len(vocabulary) + 1) + place) % (len(vocabulary) + 1), minlength=len(total))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(vocabulary))), pa.array(total[:-1])], ["term", "documents"])
+                known = np.flatnonzero(place < len(vocabulary))
+                owner = np.searchsorted(at, known, side="right") - 1
+                total += np.bincount(np.unique(owner * len(vocabulary) + place[known]) % len(vocabulary), minlength=len(total))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(vocabulary))), pa.array(total)], ["term", "documents"])
 
     return docs.select("text").mapInArrow(count, "term long, documents long").groupBy("term").agg(F.sum("documents").alias("documents"))
 
@@ -73,6 +76,12 @@ def decompose(rows: np.ndarray, rank: int) -> np.ndarray:
     return np.linalg.svd(basis.T @ rows, full_matrices=False)[2][:rank].T
 
 
+def telling_words(table: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Places of each passage's rarest distinct words in its block's vocabulary; -1 where it has fewer."""
+    rarest = np.argsort(-((table > 0) * idf), axis=1, kind="stable")[:, :TELLING_WORDS]
+    return np.where(np.take_along_axis(table, rarest, axis=1) > 0, rarest, -1)
+
+
 def passage_blocks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Blocks of passages with their latent vectors, each decomposed by a task of its own; one pickled row each."""
     items = benchmark.where("text is not null and item_id is not null").select("item_id", "text").distinct().toPandas()
@@ -98,7 +107,7 @@ def passage_blocks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     np.add.at(row, np.searchsorted(terms, w), 1)
                 vectors = decompose(table * idf, RANK) * idf[:, None]
                 latent = table @ vectors
-                telling = [set(terms[np.argsort(-((row > 0) * idf), kind="stable")[: max(1, min(4, (row > 0).sum()))]].tolist()) for row in table]
+                telling = telling_words(table, idf)
                 latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
                 padded = np.r_[vectors, np.zeros((1, vectors.shape[1]))].astype("f4")
                 block = Passages([i for i, _ in own], [w for _, w in own], telling, terms, padded, latent.astype("f4"))
@@ -120,36 +129,72 @@ def ordered_share(passage: np.ndarray, window: np.ndarray) -> float:
     return (len(passage) - row.bit_count()) / len(passage)
 
 
-def _search(words: np.ndarray, block: Passages) -> Iterator[tuple[int, int, float]]:
-    """(item, first word of the window, ordered share) of each leak in one document."""
+def _step_vectors(step: np.ndarray, place: np.ndarray, steps: int, terms: np.ndarray) -> np.ndarray:
+    """The summed term vectors of each step, for words in ascending order of steps.
+
+    The first words of all steps are added, then the second ones and so on; steps with most
+    words come first, so those still to be added to are always at the front.
+    """
+    filled, first, count = np.unique(step, return_index=True, return_counts=True)
+    order = np.argsort(-count, kind="stable")
+    first, count = first[order], -count[order]
+    total = terms[place[first]]
+    for k in range(1, STEP):
+        longer = int(np.searchsorted(count, -k))
+        total[:longer] += terms[place[first[:longer] + k]]
+    vectors = np.zeros((steps, terms.shape[1]), "f4")
+    vectors[filled[order]] = total
+    return vectors
+
+
+def _search(words: np.ndarray, at: np.ndarray, block: Passages) -> Iterator[tuple[int, int, int, float]]:
+    """(text, item, first word of the window, ordered share) of each leak in a run of texts.
+
+    Text k has the words from at[k] to at[k + 1]; windows never reach into the next text.
+    """
     place = _places(block.vocabulary, words)
     known = np.flatnonzero(place < len(block.vocabulary))
     if not len(known):
         return
-    filled, first = np.unique(known // STEP, return_index=True)
-    steps = np.zeros((-(-len(words) // STEP), block.terms.shape[1]), "f4")
-    steps[filled] = np.add.reduceat(block.terms[place[known]], first, axis=0)
-    windows = steps.copy()
+    place = place[known]
+    steps = -(-np.diff(at) // STEP)
+    begins = np.r_[0, np.cumsum(steps)]
+    text_of = np.repeat(np.arange(len(steps)), steps)
+    owner = np.searchsorted(at, known, side="right") - 1
+    step = begins[owner] + (known - at[owner]) // STEP
+    single = _step_vectors(step, place, len(text_of), block.terms)
+    windows = single.copy()
     for k in range(1, SPAN):
-        windows[:-k] += steps[k:]
+        windows[:-k] += single[k:] * (text_of[k:] == text_of[:-k])[:, None]
     length = np.maximum(np.linalg.norm(windows, axis=1), 1e-9)
-    for w, p in zip(*np.nonzero(windows @ block.latent.T >= COSINE * length[:, None])):
-        near = words[max(0, w * STEP) : (w + SPAN) * STEP]
-        if len(block.telling[p].intersection(near.tolist())) >= TELLING * len(block.telling[p]):
-            share = ordered_share(block.words[p], near)
-            if share >= ORDERED:
-                yield block.items[p], int(w) * STEP, share
+    window, passage = np.nonzero(windows @ block.latent.T >= COSINE * length[:, None])
+
+    # Telling words of a passage that its window holds; short lists are filled up with -1.
+    here, size = np.sort(step * len(block.vocabulary) + place), len(block.vocabulary)
+    telling = block.telling[passage]
+    held = np.zeros(telling.shape, bool)
+    for k in range(SPAN):
+        near = np.minimum(window + k, len(text_of) - 1)
+        sought = near[:, None] * size + telling
+        found = here[np.minimum(np.searchsorted(here, sought), len(here) - 1)] == sought
+        held |= found & (telling >= 0) & (text_of[near] == text_of[window])[:, None]
+    enough = held.sum(axis=1) >= TELLING * (telling >= 0).sum(axis=1)
+    for w, p in zip(window[enough].tolist(), passage[enough].tolist()):
+        text = int(text_of[w])
+        first = int(w - begins[text]) * STEP
+        share = ordered_share(block.words[p], words[at[text] + first : min(at[text] + first + SPAN * STEP, at[text + 1])])
+        if share >= ORDERED:
+            yield text, block.items[p], first, share
 
 
 def _leaks(texts: pa.Array, blocks: list[Passages]) -> Iterator[tuple[int, int, int, float]]:
     """(row, item, first word, ordered share) of all leaks in a batch of texts."""
     row = 0
     for words, at in hashed_words(texts):
-        for a, b in zip(at[:-1], at[1:]):
-            for block in blocks if b > a else ():
-                for leak in _search(words[a:b], block):
-                    yield (row, *leak)
-            row += 1
+        for block in blocks:
+            for text, *leak in _search(words, at, block):
+                yield (row + text, *leak)
+        row += len(at) - 1
 
 
 def _searched_blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Broadcast]:
