@@ -200,14 +200,14 @@ def late_landing_lines(ex: Extracts) -> DataFrame:
         per_id = ex[name].groupBy(key).agg(
             F.max_by("ShiftDate", "SourceModifiedDate").alias("shift"),
             F.min("BronzeCreatedDate").alias("first_landed"),
-            F.countDistinct("SourceModifiedDate").alias("versions"),
+            (F.min("SourceModifiedDate") < F.max("SourceModifiedDate")).alias("later"),
         )
         parts.append(
             per_id.where(F.col("shift").isNotNull()).select(
                 F.lit(name).alias("source_table"),
                 month_start("shift").alias("shift_month"),
                 F.datediff("first_landed", "shift").alias("lag"),
-                (F.col("versions") > 1).alias("later"),
+                "later",
             )
         )
     lines = parts[0].unionByName(parts[1])
@@ -246,18 +246,16 @@ def source_version_report(ex: Extracts) -> DataFrame:
     parts = []
     for name, key in VERSIONED_ID.items():
         df = ex[name]
-        has_amount = "Amount" in df.columns
-        amount_distinct = (
-            F.countDistinct("Amount") + F.max(F.col("Amount").isNull().cast("int"))
-            if has_amount
-            else F.lit(0)
-        )
+        amount_changed = F.lit(False)
+        if "Amount" in df.columns:
+            some_null = F.count("Amount").between(1, F.count(F.lit(1)) - 1)
+            amount_changed = some_null | F.coalesce(F.min("Amount") < F.max("Amount"), F.lit(False))
         per_id = df.groupBy(key).agg(
             F.count(F.lit(1)).alias("row_count"),
             F.countDistinct("SourceModifiedDate").alias("version_count"),
             F.min("BronzeCreatedDate").alias("first_landed"),
             F.max("BronzeCreatedDate").alias("last_landed"),
-            amount_distinct.alias("_amounts"),
+            amount_changed.alias("amount_changed"),
         )
         parts.append(
             per_id.where(F.col("row_count") > 1).select(
@@ -268,7 +266,7 @@ def source_version_report(ex: Extracts) -> DataFrame:
                 (F.col("row_count") > F.col("version_count")).alias("replayed"),
                 "first_landed",
                 "last_landed",
-                (F.col("_amounts") > 1).alias("amount_changed"),
+                "amount_changed",
             )
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
