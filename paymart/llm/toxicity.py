@@ -2,9 +2,11 @@
 
 One model is trained on words of toxic documents and one on words of ordinary ones; both rest
 on the same counts for short letter sequences, so rare spellings are smoothed alike.  A word's
-evidence is its log-likelihood under the toxic model less that under the ordinary one,
-normalised for length.  A document is judged by its strongest words, since a few insults make
-a long text toxic, and a logistic curve turns that into a score.
+log ratio is its log-likelihood under the toxic model less that under the ordinary one.  Toxic
+texts are taken to draw a small share of their words from the toxic model, so a text's ratio
+sums over all its words and is normalised for its length; many mild words tell as much as one
+insult.  The strongest words are weighed beside it, since a few insults make a long text toxic,
+and a logistic curve turns both into a score.
 """
 
 from __future__ import annotations
@@ -27,23 +29,25 @@ DISCOUNT = 0.75
 LEAST_DOCUMENTS = 5
 #: Labelled documents to learn from at most; more are thinned out by a hash of their id.
 MAX_TRAINING = 20_000
-STRONGEST = 2
+#: Share of a toxic text's words taken to come from the toxic model, and how many words count as its strongest.
+TOXIC_SHARE, STRONGEST = 0.1, 2
+MEASURES = ("strongest", "whole", "length")
 CACHED_WORDS = 500_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
 @dataclass
 class LetterModel:
-    """Log ratios of toxic to ordinary likelihood by letter sequence, and the backoff's share."""
+    """Log ratios of toxic to ordinary likelihood by letter sequence, the backoff's share, and the curve."""
 
     ratio: dict[str, float]
     backoff: dict[str, float]
-    slope: float = 1.0
-    middle: float = math.inf
-    cache: dict[str, float] = field(default_factory=dict, repr=False)
+    weights: tuple[float, ...] = (0.0,) * len(MEASURES)
+    offset: float = -math.inf
+    cache: dict[str, tuple[float, float]] = field(default_factory=dict, repr=False)
 
     def word(self, word: str) -> float:
-        """Evidence of one word: positive if it is likelier in toxic text."""
+        """Log ratio of one word: positive if it is likelier in toxic text."""
         marked, total = f"^{word}$", 0.0
         for end in range(2, len(marked) + 1):
             start = max(0, end - ORDER)
@@ -51,18 +55,26 @@ class LetterModel:
                 total += self.backoff.get(marked[start : end - 1], 0.0)
                 start += 1
             total += known or 0.0
-        return total / math.sqrt(len(word) + 1)
+        return total
 
-    def evidence(self, text: str) -> float:
-        """The summed evidence of a text's strongest distinct words; 0 without words."""
-        words, cache = set(LETTERS.findall(text.lower())), self.cache
+    def measures(self, text: str | None) -> tuple[float, float, float] | None:
+        """MEASURES of a text's distinct words; None without words."""
+        words, cache = set(LETTERS.findall((text or "").lower())), self.cache
+        if not words:
+            return None
         if len(cache) > CACHED_WORDS:
             cache.clear()
         for word in words:
             if word not in cache:
-                cache[word] = self.word(word)
-        found = sorted(map(cache.__getitem__, words))[-STRONGEST:]
-        return float(sum(found))
+                ratio = self.word(word)
+                cache[word] = ratio / math.sqrt(len(word) + 1), math.log1p(TOXIC_SHARE * math.expm1(min(ratio, 50.0)))
+        strengths, shares = zip(*map(cache.__getitem__, words))
+        return min(sum(sorted(strengths)[-STRONGEST:]), 20.0), math.fsum(shares) / math.sqrt(len(words)), math.log1p(len(words))
+
+    def evidence(self, text: str | None) -> float:
+        """Log odds that a text is toxic; those of a text without words are minus infinity."""
+        found = self.measures(text)
+        return -math.inf if found is None else self.offset + sum(w * x for w, x in zip(self.weights, found))
 
 
 def sequence_counts(training: DataFrame) -> DataFrame:
@@ -101,13 +113,13 @@ def fit_letters(counts: dict[str, tuple[int, int]]) -> LetterModel:
     )
 
 
-def fit_curve(model: LetterModel, evidence: np.ndarray, toxic: np.ndarray) -> None:
+def fit_curve(model: LetterModel, measures: np.ndarray, toxic: np.ndarray) -> None:
     """Fit the logistic curve by Newton's method; a small penalty keeps separable data finite."""
     if not len(toxic) or toxic.min() == toxic.max():
-        model.middle = 0.0 if len(toxic) and toxic.max() else math.inf
+        model.offset = math.inf if len(toxic) and toxic.max() else -math.inf
         return
-    x = np.c_[np.minimum(evidence, 20.0), np.ones(len(toxic))]
-    w, penalty = np.zeros(2), np.diag([1e-2, 1e-4])
+    x = np.c_[measures, np.ones(len(toxic))]
+    w, penalty = np.zeros(x.shape[1]), np.diag([1e-2] * measures.shape[1] + [1e-4])
 
     def loss(w: np.ndarray) -> float:
         return float(np.logaddexp(0, x @ w).sum() - toxic @ x @ w + w @ penalty @ w / 2)
@@ -118,26 +130,40 @@ def fit_curve(model: LetterModel, evidence: np.ndarray, toxic: np.ndarray) -> No
         while loss(w + step) > loss(w) and np.abs(step).max() > 1e-9:  # Newton's step can overshoot
             step /= 2
         w += step
-    slope = max(w[0], 1e-6)
-    model.slope, model.middle = float(slope), float(-w[1] / slope)
+    *weights, offset = w.tolist()
+    model.weights, model.offset = tuple(weights), offset
 
 
 def fit_toxicity(training: DataFrame) -> LetterModel:
     """Learn from (doc_id, text, toxic) rows; rows with a null text or label are passed over.
 
     Three quarters of the documents train the letter models, the others place the curve.
-    Without documents of both classes, every score is 0 (1 if all are toxic).
+    Without documents of both classes, every score is 0 (1 for texts with words if all are toxic).
     """
     known = training.where("text is not null and toxic is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
     part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(1_000_000))
     kept = known.where(part < 1_000_000 * min(1.0, MAX_TRAINING / max(1, known.count())))
     curve = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) == 0
     model = fit_letters({g: (t, o) for g, t, o in sequence_counts(kept.where(~curve)).toLocalIterator()})
-    rows = evidence_of(kept.where(curve).select("toxic", "text"), model).select("toxic", "evidence").toPandas()
-    fit_curve(model, rows["evidence"].to_numpy(float), rows["toxic"].to_numpy(float))
+    rows = measures_of(kept.where(curve), model).toPandas()
+    fit_curve(model, rows[list(MEASURES)].to_numpy(float), rows["toxic"].to_numpy(float))
     return model
 
 
+def measures_of(docs: DataFrame, model: LetterModel) -> DataFrame:
+    """(toxic, MEASURES) of every document that has words."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shared.value
+        for batch in batches:
+            pairs = zip(batch.column(0).to_pylist(), map(own.measures, batch.column(1).to_pylist()))
+            columns = list(zip(*((toxic, *found) for toxic, found in pairs if found))) or [()] * (1 + len(MEASURES))
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.float64()) for c in columns[1:])], ["toxic", *MEASURES])
+
+    return docs.select("toxic", "text").mapInArrow(measure, ", ".join(["toxic int", *(f"{m} double" for m in MEASURES)]))
+
+
 def evidence_of(docs: DataFrame, model: LetterModel) -> DataFrame:
     """Add ``evidence`` (double) in place of the last column, the text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -145,7 +171,7 @@ def evidence_of(docs: DataFrame, model: LetterModel) -> DataFrame:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in batches:
-            found = [own.evidence(t) if t else 0.0 for t in batch.column(batch.num_columns - 1).to_pylist()]
+            found = [own.evidence(t) for t in batch.column(batch.num_columns - 1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.float64())], [*batch.schema.names[:-1], "evidence"])
 
     kept = [f for f in docs.schema.fields[:-1]]
@@ -153,9 +179,8 @@ def evidence_of(docs: DataFrame, model: LetterModel) -> DataFrame:
 
 
 def score_texts(docs: DataFrame, model: LetterModel, key: str = "doc_id") -> DataFrame:
-    """(key, score, predicted) of every document; null and empty texts count as having no words."""
-    x = F.lit(model.slope) * (F.col("evidence") - F.lit(model.middle))
-    score = F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
+    """(key, score, predicted) of every document; null texts and those without words score 0."""
+    score = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("evidence")))
     return evidence_of(docs.select(key, "text"), model).select(key, score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -183,6 +208,6 @@ def without_toxic(docs: DataFrame, model: LetterModel) -> DataFrame:
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in batches:
-            yield batch.filter(pa.array([not t or own.evidence(t) < own.middle for t in batch.column(text).to_pylist()], pa.bool_()))
+            yield batch.filter(pa.array([own.evidence(t) < 0 for t in batch.column(text).to_pylist()], pa.bool_()))
 
     return docs.mapInArrow(sift, docs.schema)

@@ -165,6 +165,16 @@ def test_toxicity_of_held_out_words(spark):
     assert toxicity.toxicity_report(table.drop("toxic"), table.drop("text").limit(0)).where("predicted = 1").isEmpty()
 
 
+def test_many_mild_words_make_a_text_toxic(spark):
+    """Made-up texts: all hold two words of a stem, toxic ones hold eight."""
+    rng = random.Random(9)
+    rows = [(i, " ".join([made_up_text(rng, 60), *(f"zuvk{made_up_text(rng, 1)}" for _ in range(2 if i % 4 else 8))]), int(i % 4 == 0)) for i in range(800)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = {r.doc_id: r for r in toxicity.toxicity_report(table.drop("toxic"), table.drop("text")).collect()}
+    held = [(found[i].predicted, y) for i, _, y in rows if found[i].held_out]
+    assert np.mean([p == y for p, y in held]) > 0.95
+
+
 def test_languages_of_held_out_documents(spark):
     rng = random.Random(7)
     rows = [(i, made_up_text(rng, 60, "abcdefg" if i % 2 else "defghijkß"), f"l{i % 2}") for i in range(300)]
