@@ -27,8 +27,8 @@ ORDER, SHARED = 5, 1
 DISCOUNT = 0.75
 #: A sequence counts for the toxic class from this many documents on.
 LEAST_DOCUMENTS = 5
-#: Labelled documents to learn from at most; more are thinned out by a hash of their id.
-MAX_TRAINING = 20_000
+#: Documents that place the curve: a quarter of the labelled ones, but about this many at most.
+MAX_CURVE = 5_000
 #: Share of a toxic text's words taken to come from the toxic model, and how many words count as its strongest.
 TOXIC_SHARE, STRONGEST = 0.1, 2
 MEASURES = ("strongest", "whole", "length")
@@ -137,15 +137,14 @@ def fit_curve(model: LetterModel, measures: np.ndarray, toxic: np.ndarray) -> No
 def fit_toxicity(training: DataFrame) -> LetterModel:
     """Learn from (doc_id, text, toxic) rows; rows with a null text or label are passed over.
 
-    Three quarters of the documents train the letter models, the others place the curve.
+    A bounded sample places the curve; all other documents train the letter models.
     Without documents of both classes, every score is 0 (1 for texts with words if all are toxic).
     """
     known = training.where("text is not null and toxic is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(1_000_000))
-    kept = known.where(part < 1_000_000 * min(1.0, MAX_TRAINING / max(1, known.count())))
-    curve = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) == 0
-    model = fit_letters({g: (t, o) for g, t, o in sequence_counts(kept.where(~curve)).toLocalIterator()})
-    rows = measures_of(kept.where(curve), model).toPandas()
+    share = min(0.25, MAX_CURVE / max(1, known.count()))
+    curve = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(1_000_000)) < 1_000_000 * share
+    model = fit_letters({g: (t, o) for g, t, o in sequence_counts(known.where(~curve)).toLocalIterator()})
+    rows = measures_of(known.where(curve), model).toPandas()
     fit_curve(model, rows[list(MEASURES)].to_numpy(float), rows["toxic"].to_numpy(float))
     return model
 

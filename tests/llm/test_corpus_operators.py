@@ -175,6 +175,14 @@ def test_many_mild_words_make_a_text_toxic(spark):
     assert np.mean([p == y for p, y in held]) > 0.95
 
 
+def test_letter_counts_grow_with_the_labelled_documents(spark, monkeypatch):
+    """All but the bounded sample that places the curve are counted, however many there are."""
+    fit, seen = toxicity.fit_letters, {}
+    monkeypatch.setattr(toxicity, "fit_letters", lambda counts: seen.update(counts) or fit(counts))
+    toxicity.fit_toxicity(spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("abc").alias("text"), (F.col("id") % 9 == 0).alias("toxic")))
+    assert 34_000 < sum(seen["^a"]) < 36_000
+
+
 def test_languages_of_held_out_documents(spark):
     rng = random.Random(7)
     rows = [(i, made_up_text(rng, 60, "abcdefg" if i % 2 else "defghijkß"), f"l{i % 2}") for i in range(300)]
