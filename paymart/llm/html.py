@@ -41,6 +41,7 @@ class Node:
     tag: str
     attrs: dict[str, str | None] = field(default_factory=dict)
     children: list[Node | str] = field(default_factory=list)
+    around_cells: bool = False
 
 
 class TreeBuilder(HTMLParser):
@@ -59,6 +60,22 @@ class TreeBuilder(HTMLParser):
             if self.open[k].tag in tags:
                 del self.open[k:]
 
+    def _enter_cell(self) -> None:
+        """Open the row that a cell lacks, and mark the elements between the cell and its table."""
+        around = []
+        for node in reversed(self.open):
+            if node.tag == "table":
+                break
+            around.append(node)
+        else:
+            return
+        if all(node.tag != "tr" for node in around):
+            row = Node("tr")
+            self.open[-1].children.append(row)
+            self.open.append(row)
+        for node in around:
+            node.around_cells = True
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
@@ -66,6 +83,8 @@ class TreeBuilder(HTMLParser):
             self._close(*IMPLIED[tag])
         if tag in BLOCK:
             self._close({"p"}, {"td", "th", "li", "table", "blockquote", "div", "button"})
+        if tag in ("td", "th"):
+            self._enter_cell()
         node = Node(tag, dict(attrs))
         self.open[-1].children.append(node)
         if tag not in VOID:
@@ -136,16 +155,28 @@ class Page:
         return "\n".join(line.rstrip() for line in self.lines).strip("\n")
 
 
-def _rows(table: Node, hidden: set[str]) -> list[list[Node]]:
-    """Cells of a table's own rows, not of tables inside it."""
-    rows, queue = [], [table]
-    while queue:
-        node = queue.pop(0)
-        if node.tag == "tr":
-            rows.append([c for c in node.children if isinstance(c, Node) and c.tag in ("td", "th") and _shown(c, hidden)])
+def _rows(table: Node, hidden: set[str]) -> tuple[list[list[Node]], list[Node | str]]:
+    """Cells of a table's own rows, not of tables inside it, and all that stands beside the cells."""
+    rows: list[list[Node]] = []
+    beside: list[Node | str] = []
+    stack = [(c, None) for c in reversed(table.children)]
+    while stack:
+        item, row = stack.pop()
+        if isinstance(item, str):
+            beside.append(item)
+        elif item.tag in ("td", "th") and row is not None:
+            beside.append(" ")
+            if _shown(item, hidden):
+                row.append(item)
+        elif item.tag in ("tr", "thead", "tbody", "tfoot") or item.around_cells:
+            if _shown(item, hidden):
+                beside.append(Node("br"))
+                if item.tag == "tr":
+                    rows.append(row := [])
+                stack += [(c, row) for c in reversed(item.children)]
         else:
-            queue = [c for c in node.children if isinstance(c, Node) and c.tag in ("tr", "thead", "tbody", "tfoot") and _shown(c, hidden)] + queue
-    return [r for r in rows if r]
+            beside.append(item)
+    return [r for r in rows if r], beside
 
 
 def render(root: Node, hidden: set[str], depth: int = 0) -> str:
@@ -166,11 +197,11 @@ def render(root: Node, hidden: set[str], depth: int = 0) -> str:
             if block:
                 page.new_line(item.tag in APART and not (item.tag in ("ul", "ol") and lists))
                 stack.append(("line", item.tag in APART and not (item.tag in ("ul", "ol") and lists), ()))
-            if item.tag == "table" and depth < 20 and (rows := _rows(item, hidden)):
+            if item.tag == "table" and depth < 20 and (found := _rows(item, hidden))[0]:
+                rows, beside = found
                 cells = [[BLANKS.sub(" ", render(c, hidden, depth + 1)).strip() for c in row] for row in rows]
                 widths = [max(len(r[k]) for r in cells if k < len(r)) for k in range(max(map(len, cells)))]
-                outside = [c for c in item.children if isinstance(c, str) or c.tag not in ("tr", "thead", "tbody", "tfoot")]
-                for text in render(Node("table", {}, outside), hidden, depth + 1).splitlines():  # caption and stray text
+                for text in render(Node("table", {}, beside), hidden, depth + 1).splitlines():  # caption and stray text
                     page.text(text)
                     page.new_line()
                 for row in cells:

@@ -154,6 +154,11 @@ def test_page_text_keeps_layout():
     assert html.visible_text("") == "" and html.visible_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_tables_keep_text_beside_and_around_their_cells():
+    page = "<table><tr><td>a<td>b</tr><tr><form><td>c</td><td>d</td></form></tr><tr>stray<td>e</tr><tbody>loose<td>f<td>g</tbody></table>"
+    assert html.visible_text(page) == "stray\nloose\na  b\nc  d\ne\nf  g"
+
+
 def test_toxicity_of_held_out_words(spark):
     """Made-up insults share a stem; endings not seen in training must still be recognised."""
     rng = random.Random(6)
