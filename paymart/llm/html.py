@@ -32,10 +32,49 @@ IMPLIED = {
     "body": ({"head"}, set()),
 }
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+CSS_COMMENT, CSS_PART = re.compile(r"/\*.*?\*/", re.S), re.compile(r"([^{}]*)([{}])")
+#: The screen that pages are read on, in pixels, and conditions on its size.
+SCREEN = {"width": 1280, "height": 800}
+SIZE = re.compile(r"\(\s*(?:(min|max)-)?(width|height)\s*(:|[<>]=?)\s*([\d.]+)(px|r?em)?\s*\)")
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 
+def _on_screen(condition: str) -> bool:
+    """Whether a media condition surely holds on SCREEN; unknown features leave it open."""
+    for query in condition.lower().split(","):
+        words = re.sub(r"^\s*only\b", "", query).strip()
+        negated = words.startswith("not")
+        holds: list[bool | None] = []
+        for part in re.split(r"\s*\band\b\s*", words.removeprefix("not").strip()):
+            if size := SIZE.fullmatch(part):
+                bound, side, sign, number, unit = size.groups()
+                limit = float(number) * (16 if unit in ("em", "rem") else 1)
+                least = bound == "min" or sign[0] == ">"
+                known = bound or sign != ":"
+                holds.append((SCREEN[side] >= limit if least else SCREEN[side] <= limit) if known else SCREEN[side] == limit)
+            else:
+                holds.append(None if part.startswith("(") else part in ("", "all", "screen"))
+        if (False in holds) if negated else all(holds):
+            return True
+    return False
+
+
+def hidden_selectors(css: str) -> set[str]:
+    """Selectors that a style sheet hides on a normal screen."""
+    found: set[str] = set()
+    blocks: list[tuple[str, bool]] = []
+    for text, mark in CSS_PART.findall(CSS_COMMENT.sub(" ", css)):
+        if mark == "{":
+            head = text.rsplit(";", 1)[-1].strip().lower()
+            applies = not head.startswith("@media") or _on_screen(head.removeprefix("@media"))
+            blocks.append((head, applies and (not blocks or blocks[-1][1])))
+        elif blocks:
+            head, applies = blocks.pop()
+            if applies and HIDING.search(text):
+                found |= {s.strip() for s in head.split(",")}
+    return found
+
+
 @dataclass
 class Node:
     tag: str
@@ -104,9 +143,8 @@ class TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "style":
-            for selectors, body in RULE.findall(data):
-                if HIDING.search(body):
-                    self.hidden |= {s.strip().lower() for s in selectors.split(",")}
+            if _on_screen(self.open[-1].attrs.get("media") or ""):
+                self.hidden |= hidden_selectors(data)
         else:
             self.open[-1].children.append(data)
 

@@ -159,6 +159,16 @@ def test_tables_keep_text_beside_and_around_their_cells():
     assert html.visible_text(page) == "stray\nloose\na  b\nc  d\ne\nf  g"
 
 
+@pytest.mark.parametrize(
+    "condition, shown",
+    [("print", True), ("screen and (max-width: 600px)", True), ("(width<40em)", True), ("not screen", True), ("screen", False), ("print, (min-width:768px)", False), ("not print", False)],
+)
+def test_only_styles_for_a_normal_screen_hide_text(condition, shown):
+    rule, page = ".menu{display:none}", "<p class=menu>Menu</p><p class=x>no</p>end"
+    for style in (f"<style>@media {condition}{{.a{{color:red}}{rule}}} .x{{display:none}}</style>", f"<style>.x{{display:none}}</style><style media='{condition}'>{rule}</style>"):
+        assert html.visible_text(style + page) == ("Menu\n\nend" if shown else "end")
+
+
 def test_toxicity_of_held_out_words(spark):
     """Made-up insults share a stem; endings not seen in training must still be recognised."""
     rng = random.Random(6)
