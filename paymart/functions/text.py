@@ -19,10 +19,13 @@ def is_kept_text(c: Column | str) -> Column:
     return c.isNotNull() & (c != F.lit("")) & (F.rtrim(c) != F.lit(""))
 
 
-def sha256_digest(c: Column | str) -> Column:
-    """The 32-byte SHA-256 of the text's UTF-8 bytes; null stays null."""
+def sha256_digest(c: Column | str, encoding: str = "UTF-8") -> Column:
+    """The 32-byte SHA-256 of the text's bytes; null stays null.
+
+    Digests of NVARCHAR text made by SQL Server are over UTF-16LE.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.unhex(F.sha2(c, 256))
+    return F.unhex(F.sha2(c if encoding == "UTF-8" else F.encode(c, encoding), 256))
 
 
 def char_length(c: Column | str) -> Column:

@@ -1,5 +1,6 @@
 import datetime as dt
 import decimal
+import hashlib
 
 from pyspark.sql import functions as F
 
@@ -52,3 +53,9 @@ def test_decimal_round_half_away_from_zero(spark):
     )
     out = [r.r for r in df.select(F.round("d", 2).cast("decimal(18,2)").alias("r")).collect()]
     assert out == [decimal.Decimal("2.35"), decimal.Decimal("-2.35")]
+
+
+def test_digest_of_other_encodings(spark):
+    table = spark.createDataFrame([("é 😀 x",), (None,)], "t string")
+    (found,), (none,) = table.select(sha256_digest(F.col("t"), "UTF-16LE")).collect()
+    assert bytes(found) == hashlib.sha256("é 😀 x".encode("utf-16-le")).digest() and none is None
