@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.llm import decontamination, html, language, mixing, neardup, sharding, tokens, toxicity
+from paymart.llm import decontamination, embeddings, html, language, mixing, neardup, sharding, tokens, toxicity
 from paymart.session import scratch_path
 
 
@@ -47,3 +47,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language.language_report(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return embeddings.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
