@@ -28,6 +28,7 @@ def keyed_upsert(
     modified: str | None = "ETL_ModifiedDate",
     keep_cols: Sequence[str] = (),
     batch_join_cols: Sequence[str] | None = None,
+    only_changes: bool = False,
 ) -> DataFrame:
     """Merge ``batch`` into ``target`` on ``keys``; adds ``_pm_change`` per output row.
 
@@ -39,6 +40,8 @@ def keyed_upsert(
     conversion (non-null, one per key).  The join then compares them with plain equality to the
     target keys cast to their type, so a batch that is already hash-partitioned on those
     columns (as the current-version window leaves it) joins without being shuffled again.
+
+    With ``only_changes`` the result holds inserted and updated rows alone.
     """
     t = target.select(
         *[F.col(k).alias(f"_t_{k}") for k in keys],
@@ -64,7 +67,7 @@ def keyed_upsert(
         else:
             term = F.col(f"_t_{k}").eqNullSafe(F.col(f"_b_{k}"))
         cond = term if cond is None else cond & term
-    j = t.join(b, cond, "full_outer")
+    j = t.join(b, cond, "right_outer" if only_changes else "full_outer")
     in_t = F.coalesce(F.col("_t_present"), F.lit(False))
     in_b = F.coalesce(F.col("_b_present"), F.lit(False))
     same = F.lit(True)
@@ -88,4 +91,5 @@ def keyed_upsert(
             F.when(in_t & in_b & ~same, now).when(in_t, F.col("_t_modified")).otherwise(now).alias(modified)
         )
     out.append(change.alias(CHANGE))
-    return j.select(*out)
+    merged = j.select(*out)
+    return merged.where(F.col(CHANGE).isin(INSERTED, UPDATED)) if only_changes else merged

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +28,9 @@ from paymart.operators.contracts import (
     with_defaults,
 )
 from paymart.operators.identity import assign_identity, stored_max
-from paymart.operators.upsert import CHANGE, CHANGE_KINDS, INSERTED, keyed_upsert
+from paymart.operators.upsert import CHANGE, INSERTED, UNCHANGED, UPDATED, keyed_upsert
 from paymart.plans import specs as S
+from paymart.plans.merge import change_metrics, observed_changes
 from paymart.session import ts_literal
 from paymart.sources.extracts import Extracts
 from paymart.sources.store import MartStore
@@ -45,15 +47,7 @@ class LoadResult:
     loaded: bool = False
     message: str = ""
     changes: dict = field(default_factory=dict)
-
-
-def change_metrics() -> dict:
-    """Per-kind counts of an upsert's change column, observed while its result is written."""
-    return {kind: F.count_if(F.col(CHANGE) == F.lit(kind)) for kind in CHANGE_KINDS}
-
-
-def observed_changes(store: MartStore, table: str) -> dict:
-    return {k: int(v) for k, v in store.last_metrics(table).items() if k in CHANGE_KINDS and v}
+    written: int = 0
 
 
 # ---------------------------------------------------------------------------------- seeds
@@ -204,14 +198,21 @@ def refresh_statuses(store: MartStore, ex: Extracts) -> LoadResult:
 def _write_with_quarantine(
     store: MartStore, spec: S.TableSpec, rows: DataFrame, bad: DataFrame, append: bool = False
 ) -> LoadResult:
+    """Store the outcome of a load; a table that would stay the same isn't written."""
     store.write_quarantine(spec.name, bad)
-    store.write(
-        spec.name, rows, schema=spec.schema, cluster_by=spec.cluster_by, append=append,
-        metrics=change_metrics() if CHANGE in rows.columns else None,
-    )
+    merged = CHANGE in rows.columns
+    changed = not (rows.where(F.col(CHANGE).isin(INSERTED, UPDATED)) if merged else rows).isEmpty()
+    before = store.row_count(spec.name)
+    if changed:
+        store.write(
+            spec.name, rows, schema=spec.schema, cluster_by=spec.cluster_by, append=append,
+            metrics=change_metrics() if merged else None,
+        )
+    after = store.row_count(spec.name)
+    changes = {INSERTED: after - before} if not merged else observed_changes(store, spec.name) if changed else {UNCHANGED: before}
     return LoadResult(
-        spec.name, store.row_count(spec.name), quarantined=store.rejected_rows(spec.name),
-        loaded=True, changes=observed_changes(store, spec.name),
+        spec.name, after, quarantined=store.rejected_rows(spec.name), loaded=True, changes=changes,
+        written=(after - before if append else after) if changed else 0,
     )
 
 
@@ -333,17 +334,33 @@ def first_load_comments(store: MartStore, ex: Extracts) -> LoadResult:
 
 def refresh_comments(store: MartStore, ex: Extracts) -> LoadResult:
     """Append texts whose digest is not stored; texts over 888 characters are quarantined."""
+    return append_comments(store, comment_texts(ex))
+
+
+def append_comments(store: MartStore, texts: DataFrame, keep_quarantine: bool = False) -> LoadResult:
+    """Append the unseen ones of distinct (Comments, Hashed_Comments) rows.
+
+    With ``keep_quarantine`` texts set aside by earlier loads stay in the quarantine.
+    """
     spec = S.COMMENTS
     store.create_if_absent(spec.name, spec.schema)
     stored = store.read(spec.name)
-    rows = unseen_comment_texts(comment_texts(ex), stored)
-    tagged = tag_violations(rows, spec)
-    bad = quarantined(tagged, spec.name, F.lit(None))
-    good = accepted(tagged)
-    numbered = assign_identity(
-        good, "PayBillCommentID", ["Hashed_Comments"], offset=stored_max(stored, "PayBillCommentID")
-    )
-    return _write_with_quarantine(store, spec, numbered.select(*spec.names), bad, append=True)
+    tagged = tag_violations(unseen_comment_texts(texts, stored), spec).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = quarantined(tagged, spec.name, F.lit(None))
+        earlier = store.read_quarantine(spec.name) if keep_quarantine else None
+        good = accepted(tagged)
+        if not good.isEmpty():
+            good = assign_identity(
+                good, "PayBillCommentID", ["Hashed_Comments"], offset=stored_max(stored, "PayBillCommentID")
+            )
+        else:
+            good = stored.limit(0)
+        return _write_with_quarantine(
+            store, spec, good.select(*spec.names), bad if earlier is None else earlier.unionByName(bad).distinct(), append=True
+        )
+    finally:
+        tagged.unpersist()
 
 
 # ------------------------------------------------------------------------- line-item types

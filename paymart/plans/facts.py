@@ -18,10 +18,11 @@ from paymart.functions.clock import seconds_of_day
 from paymart.functions.text import is_kept_text, sha256_digest
 from paymart.operators.contracts import accepted, conform, quarantined, tag_violations, with_defaults
 from paymart.operators.lookup import calendar_days, resolve_keys, week_lookup
-from paymart.operators.upsert import keyed_upsert
+from paymart.operators.upsert import INSERTED, UNCHANGED, UPDATED, keyed_upsert
 from paymart.operators.versions import current_versions
 from paymart.plans import specs as S
-from paymart.plans.dimensions import LoadResult, change_metrics, observed_changes
+from paymart.plans.dimensions import LoadResult
+from paymart.plans.merge import change_metrics, observed_changes, store_changes
 from paymart.session import ts_literal
 from paymart.sources.extracts import Extracts
 from paymart.sources.store import MartStore
@@ -67,8 +68,12 @@ def resolve_status_ids(df: DataFrame, statuses: DataFrame, domain: str | Column,
 
 # ----------------------------------------------------------------------------- timecards
 def timecard_rows(ex: Extracts, days: DataFrame, statuses: DataFrame) -> DataFrame:
-    cur = current_versions(ex["timecards"], "TimecardID")
-    rows = cur.select(
+    return map_timecards(current_versions(ex["timecards"], "TimecardID"), days, statuses)
+
+
+def map_timecards(versions: DataFrame, days: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Map timecard extract rows to Timecards columns, with their payroll week and status."""
+    rows = versions.select(
         "TimecardID", "BrandID", "FacilityID", "ClinicianID", "WorkWeekStartDate", "WorkWeekEndDate",
         "ContractID", "StatusID", "PayBillRecordTypeID", "MigrationFlag", "IsReportable",
     )
@@ -112,9 +117,15 @@ def map_payroll(
 def other_payment_rows(
     ex: Extracts, kind: int, line_types: DataFrame, statuses: DataFrame, comments: DataFrame
 ) -> DataFrame:
+    return map_other_payments(current_versions(ex["other_payments"], "OtherPaymentID"), kind, line_types, statuses, comments)
+
+
+def map_other_payments(
+    versions: DataFrame, kind: int, line_types: DataFrame, statuses: DataFrame, comments: DataFrame
+) -> DataFrame:
+    """Map the payments of one side to its table's columns and resolve their surrogate keys."""
     side = "IsPaySide" if kind == S.KIND_OTHER_PAY else "IsBillSide"
-    cur = current_versions(ex["other_payments"], "OtherPaymentID").where(F.col(side) == F.lit(True))
-    rows = cur.select(
+    rows = versions.where(F.col(side) == F.lit(True)).select(
         F.lit(kind).alias("PayBillTypeID"),
         "OtherPaymentID", "TimeCardID", "PaymentTypeID", "UnitID", "BillHold", "AdjustedTimeCardID",
         "PayBillRecordTypeID", "IsContraRevenue", "IsEarlyPay", "MigrationFlag", "ShiftDate",
@@ -138,36 +149,52 @@ def load_fact(
     rows: DataFrame,
     key: str,
     now: _dt.datetime,
-    extra_keys: tuple[str, ...] = (),
     track_changes: bool = False,
     replace: bool = False,
+    landed: DataFrame | None = None,
 ) -> LoadResult:
     """Check, quarantine and upsert mapped rows into ``spec``'s table.
 
-    ``replace`` empties the table first (a truncate-and-reload): validation and the
-    quarantine run before the new contents replace the old ones whole.
+    Only the id ranges that hold changed rows are written.  ``replace`` empties the table first (a
+    truncate-and-reload): validation and the quarantine run before the new contents replace the
+    old ones whole.  ``landed`` holds the keys (column ``key``) of a load of some source records
+    only; then earlier quarantined rows of all others stay, and only their ids are looked up.
     """
     store.create_if_absent(spec.name, spec.schema)
+    store.finish_replacement(spec.name, spec.cluster_by)
     rows = with_defaults(rows, spec, ts_literal(now)).drop(*STAMPS)
-    tagged = tag_violations(rows, spec, keys=(key, *extra_keys)).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = tag_violations(rows, spec, keys=(key,)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bad = quarantined(tagged, spec.name, key)
+        earlier = store.read_quarantine(spec.name) if landed is not None else None
+        if earlier is not None:
+            others = earlier.join(landed, earlier["source_id"] == landed[key], "left_anti")
+            bad = others.unionByName(bad)
         store.write_quarantine(spec.name, bad)
         # The key as read (accepted rows hold it non-null and in range) joins the stored table,
         # so the partitioning left by the current-version window is reused by the upsert.
         good = conform(accepted(tagged).withColumn("_pm_src_key", F.col(key)), spec)
         target = store.read(spec.name)
-        if replace:
-            target = target.limit(0)
         data_cols = [c for c in spec.names if c not in (key, *STAMPS)]
-        merged = keyed_upsert(target, good, [key], data_cols, ts_literal(now), batch_join_cols=["_pm_src_key"])
-        store.write(
-            spec.name, merged, schema=spec.schema, cluster_by=spec.cluster_by,
-            metrics=change_metrics() if track_changes else None,
-        )
+        if replace or not store.row_count(spec.name):
+            merged = keyed_upsert(target.limit(0), good, [key], data_cols, ts_literal(now), batch_join_cols=["_pm_src_key"])
+            store.write(
+                spec.name, merged, schema=spec.schema, cluster_by=spec.cluster_by, metrics=change_metrics(), id_ranges=key
+            )
+            changes, written = observed_changes(store, spec.name), store.row_count(spec.name)
+        else:
+            if landed is not None and store.id_range(spec.name, key) is not None:
+                held = [r[0] for r in good.select(store.id_range(spec.name, key)).distinct().collect()]
+                target = store.read_ranges(spec.name, held)
+            found = keyed_upsert(
+                target, good, [key], data_cols, ts_literal(now), batch_join_cols=["_pm_src_key"], only_changes=True
+            )
+            changes, written = store_changes(store, spec.name, found, key, spec.schema, spec.cluster_by)
+            if track_changes:
+                changes[UNCHANGED] = accepted(tagged).count() - changes.get(INSERTED, 0) - changes.get(UPDATED, 0)
         return LoadResult(
             spec.name, store.row_count(spec.name), quarantined=store.rejected_rows(spec.name),
-            loaded=True, changes=observed_changes(store, spec.name),
+            loaded=True, changes=changes, written=written,
         )
     finally:
         tagged.unpersist()

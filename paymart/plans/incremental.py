@@ -27,6 +27,7 @@ from paymart.operators.versions import current_versions, distinct_versions
 from paymart.plans import specs as S
 from paymart.plans.facts import STAMPS, _dims, map_payroll
 from paymart.plans.mart import refresh_mart_tables
+from paymart.plans.merge import store_changes
 from paymart.session import load_clock, ts_literal
 from paymart.sources.extracts import Extracts
 from paymart.sources.store import MartStore
@@ -35,7 +36,9 @@ VERSIONS = "_versions_PayrollDetails"
 VERSIONS_SCHEMA = T.StructType(
     [T.StructField("PayrollDetailsID", T.LongType()), T.StructField("SourceModifiedDate", T.TimestampNTZType())]
 )
-WATERMARK_RUN = "incremental-payroll"
+#: Rows of every landing date applied so far; a day that has grown since holds a late file.
+LANDED = "_landed_PayrollDetails"
+LANDED_SCHEMA = T.StructType([T.StructField("BronzeCreatedDate", T.DateType()), T.StructField("row_count", T.LongType())])
 
 
 def apply_payroll_batch(store: MartStore, batch: DataFrame, now: _dt.datetime) -> int:
@@ -44,6 +47,8 @@ def apply_payroll_batch(store: MartStore, batch: DataFrame, now: _dt.datetime) -
     spark = store.spark
     store.create_if_absent(spec.name, spec.schema)
     store.create_if_absent(VERSIONS, VERSIONS_SCHEMA)
+    store.finish_replacement(spec.name, spec.cluster_by)
+    store.finish_replacement(VERSIONS)
     line_types, statuses, comments = _dims(store)
     versions = distinct_versions(batch, "PayrollDetailsID")
     mapped = map_payroll(versions, line_types, statuses, comments, keep=("SourceModifiedDate",))
@@ -68,19 +73,19 @@ def apply_payroll_batch(store: MartStore, batch: DataFrame, now: _dt.datetime) -
             # keeps the partitioning of the version join instead of being shuffled again.
             good = conform(newer.withColumn("_pm_src_key", F.col("PayrollDetailsID")), spec)
             data_cols = [c for c in spec.names if c not in ("PayrollDetailsID", *STAMPS)]
-            merged = keyed_upsert(
+            changes = keyed_upsert(
                 store.read(spec.name), good, ["PayrollDetailsID"], data_cols, ts_literal(now),
-                batch_join_cols=["_pm_src_key"],
+                batch_join_cols=["_pm_src_key"], only_changes=True,
             )
             # PayrollDetails is committed before the version side table: a stop between the two
             # makes the rerun apply the batch again, which changes nothing.
-            store.write(spec.name, merged.select(*spec.names), schema=spec.schema, cluster_by=spec.cluster_by)
+            store_changes(store, spec.name, changes, "PayrollDetailsID", spec.schema, spec.cluster_by)
             new_versions = keyed_upsert(
                 store.read(VERSIONS), newer.select("PayrollDetailsID", "SourceModifiedDate"),
                 ["PayrollDetailsID"], ["SourceModifiedDate"], F.lit(None), created=None, modified=None,
-                batch_join_cols=["PayrollDetailsID"],
+                batch_join_cols=["PayrollDetailsID"], only_changes=True,
             )
-            store.write(VERSIONS, new_versions.select("PayrollDetailsID", "SourceModifiedDate"))
+            store_changes(store, VERSIONS, new_versions, "PayrollDetailsID", VERSIONS_SCHEMA)
         newer.unpersist()
         return applied
     finally:
@@ -98,11 +103,6 @@ def landing_batches(dates: list[_dt.date], days_per_batch: int) -> list[tuple[_d
     return batches
 
 
-def last_loaded(store: MartStore) -> _dt.date | None:
-    marks = [m for m in store.steps_done(WATERMARK_RUN) if m.startswith("landed-")]
-    return max((_dt.date.fromisoformat(m[len("landed-"):]) for m in marks), default=None)
-
-
 def incremental_payroll_details(
     spark: SparkSession,
     extracts: str,
@@ -112,22 +112,28 @@ def incremental_payroll_details(
 ) -> DataFrame:
     """Load PayrollDetails batch by batch of landing date, resuming after the last one loaded.
 
-    The last landing date of every applied batch is recorded in the mart's journal; a restart
-    skips everything up to it.  The dimensions the lines resolve against are refreshed first.
+    The rows of every landing date are recorded once its batch is applied.  A later run takes the
+    dates that are new or have grown since: a file that lands late belongs to a day already loaded.
+    The dimensions the lines resolve against are refreshed first.
     """
     now = load_clock(now)
     store = MartStore(spark, mart)
     ex = Extracts(spark, extracts)
     refresh_mart_tables(store, ex, now, ["Statuses", "Comments", "LineItemTypes"])
     payroll = ex["payroll_details"]
-    done = last_loaded(store)
-    todo = payroll.select("BronzeCreatedDate").distinct()
-    if done is not None:
-        todo = todo.where(F.col("BronzeCreatedDate") > F.lit(str(done)).cast("date"))
+    store.create_if_absent(LANDED, LANDED_SCHEMA)
+    store.create_if_absent(S.PAYROLL_DETAILS.name, S.PAYROLL_DETAILS.schema)
     # Distinct landing days are bounded by the calendar, not by the row count.
-    dates = sorted(r[0] for r in todo.collect())
-    for first, last in landing_batches(dates, days_per_batch):
-        batch = payroll.where(F.col("BronzeCreatedDate").between(F.lit(str(first)).cast("date"), F.lit(str(last)).cast("date")))
-        apply_payroll_batch(store, batch, now)
-        store.mark_step(WATERMARK_RUN, f"landed-{last.isoformat()}")
+    done = {r.BronzeCreatedDate: r.row_count for r in store.read(LANDED).collect()}
+    landed = {r.BronzeCreatedDate: r["count"] for r in payroll.groupBy("BronzeCreatedDate").count().collect()}
+    grown = {day for day, n in landed.items() if done.get(day) != n}
+    if None in grown:
+        apply_payroll_batch(store, payroll.where("BronzeCreatedDate is null"), now)
+    for first, last in landing_batches(sorted(grown - {None}), days_per_batch):
+        days = [day for day in grown if day is not None and first <= day <= last]
+        apply_payroll_batch(store, payroll.where(F.col("BronzeCreatedDate").isin(days)), now)
+        done |= {day: landed[day] for day in days}
+        store.write(LANDED, spark.createDataFrame(list(done.items()), LANDED_SCHEMA))
+    if None in grown:
+        store.write(LANDED, spark.createDataFrame(list({**done, None: landed[None]}.items()), LANDED_SCHEMA))
     return store.read(S.PAYROLL_DETAILS.name)

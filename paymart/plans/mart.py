@@ -242,7 +242,7 @@ def write_facts_clustered(store: MartStore) -> DataFrame:
     rows = []
     for spec in FACT_TABLES:
         store.create_if_absent(spec.name, spec.schema)
-        store.write(spec.name, store.read(spec.name), schema=spec.schema, cluster_by=spec.cluster_by)
+        store.write(spec.name, store.read(spec.name), schema=spec.schema, cluster_by=spec.cluster_by, id_ranges=spec.key[0])
         rows.append((spec.name, store.row_count(spec.name), ",".join(spec.sort_keys)))
     return store.spark.createDataFrame(rows, "table_name string, row_count bigint, sort_keys string")
 

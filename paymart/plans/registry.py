@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paymart.functions.clock import to_date
-from paymart.operators.contracts import ContractViolation, accepted, conform, quarantined, tag_violations
+from paymart.operators.contracts import ContractViolation
 from paymart.operators.identity import assign_identity, stored_max
 from paymart.operators.lookup import week_lookup
-from paymart.operators.upsert import keyed_upsert
+from paymart.operators.upsert import INSERTED
 from paymart.plans import specs as S
-from paymart.plans.dimensions import LoadResult, change_metrics, observed_changes
-from paymart.plans.facts import mart_calendar_days
-from paymart.session import ts_literal
+from paymart.plans.dimensions import LoadResult
+from paymart.plans.facts import load_fact, mart_calendar_days
 from paymart.sources.store import MartStore
 
 
@@ -57,7 +56,13 @@ def register_transactions(store: MartStore, renumber: bool = False) -> LoadResul
     stored = store.read(spec.name)
     if renumber:
         stored = stored.limit(0)
-    pairs = fact_pairs(store)
+    return append_pairs(store, fact_pairs(store), stored, renumber)
+
+
+def append_pairs(store: MartStore, pairs: DataFrame, stored: DataFrame, renumber: bool = False) -> LoadResult:
+    """Number the distinct ``pairs`` that ``stored`` lacks and append them, or replace the registry by them."""
+    spec = S.REGISTRY
+    before = 0 if renumber else store.row_count(spec.name)
     new = pairs.join(
         stored.select("PayBillTypeID", "PayrollSourceID"), ["PayBillTypeID", "PayrollSourceID"], "left_anti"
     )
@@ -67,8 +72,10 @@ def register_transactions(store: MartStore, renumber: bool = False) -> LoadResul
     )
     # New pairs are distinct and unseen, so only the stored ones could repeat.
     check_pairs_unique(stored)
-    store.write(spec.name, numbered.select(*spec.names), schema=spec.schema, append=not renumber)
-    return LoadResult(spec.name, store.row_count(spec.name), loaded=True)
+    if renumber or not numbered.isEmpty():
+        store.write(spec.name, numbered.select(*spec.names), schema=spec.schema, append=not renumber)
+    added = store.row_count(spec.name) - before
+    return LoadResult(spec.name, store.row_count(spec.name), loaded=True, changes={INSERTED: added}, written=added)
 
 
 def processed_dates(store: MartStore) -> DataFrame:
@@ -103,22 +110,7 @@ def refresh_pay_details(
     rows = week_lookup(joined, "_pm_day_processed", mart_calendar_days(store), "PullWeekID").select(
         "PayBillID", "PullWeekID"
     )
-    tagged = tag_violations(rows, spec)
-    bad = quarantined(tagged, spec.name, "PayBillID")
-    good = conform(accepted(tagged).withColumn("_pm_src_key", F.col("PayBillID")), spec)
-    target = store.read(spec.name)
-    if replace:
-        target = target.limit(0)
-    merged = keyed_upsert(target, good, ["PayBillID"], ["PullWeekID"], ts_literal(now), batch_join_cols=["_pm_src_key"])
-    store.write_quarantine(spec.name, bad)
-    store.write(
-        spec.name, merged, schema=spec.schema, cluster_by=spec.cluster_by,
-        metrics=change_metrics() if track_changes else None,
-    )
-    return LoadResult(
-        spec.name, store.row_count(spec.name), quarantined=store.rejected_rows(spec.name),
-        loaded=True, changes=observed_changes(store, spec.name),
-    )
+    return load_fact(store, spec, rows, "PayBillID", now, track_changes=track_changes, replace=replace)
 
 
 def truncate_reload_registry(store: MartStore, now: _dt.datetime) -> LoadResult:

@@ -1,18 +1,22 @@
-"""The mart store: one folder per table, replaced whole by writing a new version folder.
+"""The mart store: one folder per table, replaced whole or by ranges of ids.
 
 Plain Parquet has no transactions, so a table here is a folder of numbered versions::
 
     <mart>/<Table>/v000001/part-*.parquet + _SUCCESS
-    <mart>/<Table>/a000002/part-*.parquet + _SUCCESS
+    <mart>/<Table>/v000002/ids_by_1000000=20/part-*.parquet + _SUCCESS
     <mart>/<Table>/v000003/_DROPPED
 
 Spark's file committer writes ``_SUCCESS`` only after every task's files are in place, so the
-current state of a table is its highest ``v`` folder that carries ``_SUCCESS`` (data) or
-``_DROPPED`` (a drop), together with the finished ``a`` folders after it, which hold appended
-rows.  A job killed half-way leaves an uncommitted folder that readers ignore
-and the next write steps over; no reader ever sees a half-written table, and a replace is
-atomic.  Versions are never deleted by the library.  Declared nullability and SQL types travel
-in the Parquet field metadata, because Parquet itself stores every column as nullable.
+current state of a table is its highest version that carries ``_SUCCESS`` (data) or ``_DROPPED``
+(a drop).  A job killed half-way leaves an uncommitted folder that readers ignore and the next
+write steps over: replacing a whole table is atomic.  Versions are never deleted by the library.
+Declared nullability and SQL types travel in the Parquet field metadata, because Parquet itself
+stores every column as nullable.
+
+New rows join the current version through Spark's own append.  Large keyed tables are
+partitioned by ranges of their ids, and Spark's dynamic partition overwrite replaces only the
+ranges that hold changed rows.  Their new contents are first stored aside, so a replacement that
+is stopped half-way is finished by the next load of the table.
 
 A small journal (``<mart>/_journal/<run>/<step>``) records which steps of a refresh finished,
 so a stopped refresh restarts after its last completed step.  A run that finished all its steps
@@ -29,9 +33,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_VERSION = re.compile(r"^[va](\d{6,})$")
-#: Appends to a table before the next one rewrites it whole, which keeps its folders few.
-MAX_APPENDS = 30
+_VERSION = re.compile(r"^v(\d{6,})$")
+#: The partition column of a table stored by ranges of ids; its name holds their width.
+_RANGES = re.compile(r"^ids_by_(\d+)$")
+#: Ids in one range of a newly written table.
+IDS_PER_RANGE = 1_000_000
 META_TYPE = "paymart.declared"
 META_REQUIRED = "paymart.required"
 FINISHED = "_finished"
@@ -40,8 +46,9 @@ FINISHED = "_finished"
 class MartStore:
     """Versioned Parquet tables under one root folder (local, HDFS or object store)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, ids_per_range: int = IDS_PER_RANGE):
         self.spark = spark
+        self.ids_per_range = ids_per_range
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
@@ -73,52 +80,53 @@ class MartStore:
         """(number, folder name) of every version, oldest first, finished or not."""
         return sorted((int(_VERSION.match(n).group(1)), n) for n in self._children(table) if _VERSION.match(n))
 
-    def _current(self, table: str) -> list[str]:
-        """Folders of the table's rows: its last whole version and the appends to it."""
-        appended: list[str] = []
+    def _current(self, table: str) -> str | None:
+        """The folder of the table's last finished version, unless that is a drop."""
         for _, folder in reversed(self._versions(table)):
             if self._exists(table, folder, "_DROPPED"):
-                return []
+                return None
             if self._exists(table, folder, "_SUCCESS"):
-                appended.insert(0, folder)
-                if folder.startswith("v"):
-                    return appended
-        return []
+                return folder
+        return None
 
-    def _next_folder(self, table: str, kind: str = "v") -> str:
+    def _next_folder(self, table: str) -> str:
         versions = self._versions(table)
-        return f"{kind}{(versions[-1][0] + 1 if versions else 1):06d}"
+        return f"v{(versions[-1][0] + 1 if versions else 1):06d}"
 
     def exists(self, table: str) -> bool:
-        return bool(self._current(table))
+        return self._current(table) is not None
 
     def table_names(self) -> list[str]:
         """Tables that currently exist (dropped ones excluded), in name order."""
         names = [n for n in self._children() if not n.startswith(("_", "."))]
         return sorted(n for n in names if self.exists(n))
 
-    def locations(self, table: str) -> list[str]:
-        """The folders that together hold the table's rows."""
-        folders = self._current(table)
-        if not folders:
+    def location(self, table: str) -> str:
+        """The folder that holds the table's rows."""
+        folder = self._current(table)
+        if folder is None:
             raise LookupError(f"mart table {table} does not exist under {self.root}")
-        return [f"{self.root}/{table}/{folder}" for folder in folders]
+        return f"{self.root}/{table}/{folder}"
 
     # ------------------------------------------------------------------ reads and writes
+    def _read(self, table: str) -> DataFrame:
+        """The table with its range column, if it has one."""
+        loc = self.location(table)
+        if loc not in self._schemas:
+            found = self.spark.read.parquet(loc).schema
+            self._schemas[loc] = T.StructType([f for f in found.fields if not _RANGES.match(f.name)])
+        return self.spark.read.schema(self._schemas[loc]).parquet(loc)
+
     def read(self, table: str) -> DataFrame:
-        locs = self.locations(table)
-        schema = self._schemas.get(locs[0])
-        if schema is None:
-            schema = self._schemas[locs[0]] = self.spark.read.parquet(locs[0]).schema
-        return self.spark.read.schema(schema).parquet(*locs)
+        stored = self._read(table)
+        return stored.drop(*[c for c in stored.columns if _RANGES.match(c)])
 
     def row_count(self, table: str) -> int:
-        """Rows of the current version of ``table``; known without a job after our own write."""
-        locs = self.locations(table)
-        for loc in locs:
-            if loc not in self._rows:
-                self._rows[loc] = int(self.spark.read.parquet(loc).count())
-        return sum(self._rows[loc] for loc in locs)
+        """Rows of ``table``; known without a job after our own write."""
+        loc = self.location(table)
+        if loc not in self._rows:
+            self._rows[loc] = int(self.read(table).count())
+        return self._rows[loc]
 
     def last_metrics(self, table: str) -> dict:
         """The ``metrics`` values observed while this store last wrote ``table``."""
@@ -140,6 +148,7 @@ class MartStore:
         cluster_by: Sequence[str] = (),
         metrics: Mapping[str, Column] | None = None,
         append: bool = False,
+        id_ranges: str | None = None,
     ) -> DataFrame:
         """Replace ``table`` whole with ``df`` and return the committed table read back.
 
@@ -147,6 +156,7 @@ class MartStore:
         it the columns of ``df`` are written as they are.  With ``cluster_by`` the rows are
         range-partitioned and sorted on those keys (nulls first), so every file covers a
         narrow key range and Parquet min/max statistics let range reads skip files.
+        ``id_ranges`` names the id whose ranges can later be replaced by :meth:`replace_ranges`.
 
         The row count, and any ``metrics`` (named aggregates over ``df``'s own columns,
         e.g. counts per change kind), are observed while the write runs, in the same pass;
@@ -154,31 +164,71 @@ class MartStore:
 
         With ``append`` the rows of ``df`` join those stored, and only they are written.
         """
-        if append and len(self._current(table)) > MAX_APPENDS:
-            df, append = self.read(table).unionByName(df.select(*self.read(table).columns)), False
-        if cluster_by:
-            df = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in cluster_by])
-            df = df.sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in cluster_by])
+        append = append and self.exists(table)
+        kept, before = None, 0
+        if append:
+            kept, before = self.location(table), self.row_count(table)
+        ranges = []
+        if id_ranges:
+            ranges = [f"ids_by_{self.ids_per_range}"]
+            df = df.withColumn(ranges[0], F.floor(F.col(id_ranges) / self.ids_per_range).cast("int"))
+        df = _clustered(df, [*ranges, *cluster_by])
         # Observed above the range exchange, so its sampling pass is not counted.
         obs = Observation(f"pm_write_{uuid.uuid4().hex}")
         extra = dict(metrics or {})
         df = df.observe(obs, F.count(F.lit(1)).alias("_pm_rows"), *[c.alias(n) for n, c in extra.items()])
         if schema is not None:
-            df = df.select(
-                *[F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema.fields]
-            )
-        folder = self._next_folder(table, "a" if append else "v")
-        loc = f"{self.root}/{table}/{folder}"
-        df.write.mode("errorifexists").parquet(loc)
+            df = df.select(*_declared(schema), *ranges)
+        loc = kept or f"{self.root}/{table}/{self._next_folder(table)}"
+        df.write.mode("append" if append else "errorifexists").partitionBy(*ranges).parquet(loc)
         seen = obs.get
-        self._rows[loc] = int(seen["_pm_rows"])
+        rows = int(seen["_pm_rows"])
+        if ranges and not rows:  # no range, no file: an empty table is stored plainly to keep its schema
+            self.write(table, self.spark.createDataFrame([], df.drop(*ranges).schema))
+            loc = self.location(table)
         self._metrics[table] = {n: seen[n] for n in extra}
+        self._rows[loc] = before + rows
         # Parquet reads every column back as nullable; metadata travels in the footer.
-        self._schemas[loc] = T.StructType(
-            [T.StructField(f.name, f.dataType, True, f.metadata) for f in df.schema.fields]
-        )
+        self._schemas[loc] = T.StructType([T.StructField(f.name, f.dataType, True, f.metadata) for f in df.schema.fields if f.name not in ranges])
         return self.read(table)
 
+    # ------------------------------------------------------------------ ranges of ids
+    def id_range(self, table: str, key: str) -> Column | None:
+        """The range that an id of ``table`` falls into; None for a table that is stored whole."""
+        width = [_RANGES.match(c) for c in self._read(table).columns if _RANGES.match(c)]
+        return F.floor(F.col(key) / int(width[0].group(1))).cast("int") if width else None
+
+    def read_ranges(self, table: str, ranges: Sequence[int]) -> DataFrame:
+        """The rows of some id ranges; files of other ranges are not opened."""
+        stored = self._read(table)
+        column = next(c for c in stored.columns if _RANGES.match(c))
+        return stored.where(F.col(column).isin(*ranges)).drop(column)
+
+    def replace_ranges(self, table: str, rows: DataFrame, key: str, schema: T.StructType, cluster_by: Sequence[str] = ()) -> int:
+        """Replace the id ranges that ``rows`` fall into by exactly these rows; returns their number."""
+        column = next(c for c in self._read(table).columns if _RANGES.match(c))
+        self.write(f"_pending_{table}", rows.select(*_declared(schema), self.id_range(table, key).alias(column)))
+        written = self.row_count(f"_pending_{table}")
+        self.finish_replacement(table, cluster_by)
+        return written
+
+    def finish_replacement(self, table: str, cluster_by: Sequence[str] = ()) -> None:
+        """Put rows that were stored aside in their place; repeating it changes nothing.
+
+        Loads call this first, in case an earlier one was stopped in between.
+        """
+        aside = f"_pending_{table}"
+        if not self.exists(aside):
+            return
+        loc = self.location(aside)
+        rows = self.spark.read.parquet(loc)
+        column = next(c for c in rows.columns if _RANGES.match(c))
+        target = self.location(table)
+        ordered = _clustered(rows, [column, *cluster_by])
+        ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(target)
+        self._rows.pop(target, None)
+        self.drop(aside)
+
     def create_if_absent(self, table: str, schema: T.StructType) -> bool:
         """Create an empty table with ``schema`` unless it exists; True when created."""
         if self.exists(table):
@@ -221,9 +271,11 @@ class MartStore:
     def quarantine_location(self, table: str) -> str:
         return f"_quarantine_{table}"
 
-    def write_quarantine(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace the quarantine of ``table`` with the rows its last load set aside."""
-        return self.write(self.quarantine_location(table), rows)
+    def write_quarantine(self, table: str, rows: DataFrame) -> None:
+        """Replace the quarantine of ``table`` with the rows its last load set aside, if they differ."""
+        stored = self.read_quarantine(table)
+        if stored is None or _digest(stored) != _digest(rows.select(*stored.columns)):
+            self.write(self.quarantine_location(table), rows)
 
     def rejected_rows(self, table: str) -> int:
         """Rows set aside by the last load of ``table``; a row breaking two rules counts once."""
@@ -235,6 +287,23 @@ class MartStore:
         return self.read(name) if self.exists(name) else None
 
 
+def _clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows range-partitioned and sorted on ``keys``, nulls first."""
+    if not keys:
+        return df
+    order = [F.col(k).asc_nulls_first() for k in keys]
+    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _declared(schema: T.StructType) -> list[Column]:
+    return [F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema.fields]
+
+
+def _digest(rows: DataFrame) -> tuple:
+    """Equal for two frames with the same rows in any order."""
+    return tuple(rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first())
+
+
 def declared_schema(fields: Iterable[tuple[str, T.DataType, bool, str]]) -> T.StructType:
     """Build a StructType whose field metadata keeps the declared type and requiredness."""
     out = []

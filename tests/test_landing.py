@@ -1,7 +1,9 @@
 """New files between loads, part files of other layouts, and rows that loads refuse."""
 
 import datetime as dt
+import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from paymart.plans import mart as M
 from paymart.plans import specs as S
 from paymart.plans.incremental import incremental_payroll_details
 from paymart.plans.mart_reports import reference_audit
+from paymart.plans.merge import store_changes
 from paymart.sources.extracts import EXTRACT_SCHEMAS, Extracts, ExtractSchemaError, read_extract
 from paymart.sources.store import MartStore
 from paymart.streaming.jobs import stream_payroll_details_upsert
@@ -108,16 +111,75 @@ def test_defaults_fill_omitted_columns_and_leave_nulls(spark):
     assert with_defaults(omitted.withColumn("IsPay", F.lit(None).cast("boolean")), S.RECORD_TYPES, now).first().IsPay is None
 
 
-def test_appends_write_only_new_rows_and_are_merged_in_time(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("paymart.sources.store.MAX_APPENDS", 2)
+def files_of(store, table):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, found in os.walk(store.location(table)) for f in found if f.endswith(".parquet")}
+
+
+def test_appends_write_only_new_rows(spark, tmp_path):
     store = MartStore(spark, str(tmp_path / "mart"))
     store.write("T", spark.range(2))
-    for n in (2, 3):
-        store.write("T", spark.range(n, n + 1), append=True)
-        assert spark.read.parquet(store.locations("T")[-1]).count() == 1
-    assert len(store.locations("T")) == 3
-    store.write("T", spark.range(4, 5), append=True)
-    assert len(store.locations("T")) == 1
-    assert sorted(r.id for r in MartStore(spark, store.root).read("T").collect()) == [0, 1, 2, 3, 4]
+    before = files_of(store, "T")
+    store.write("T", spark.range(2, 3), append=True)
+    after = files_of(store, "T")
+    assert before.items() < after.items() and store.row_count("T") == 3
+    assert sorted(r.id for r in MartStore(spark, store.root).read("T").collect()) == [0, 1, 2]
     store.drop("T")
     assert not store.exists("T")
+
+
+def keyed(spark, rows):
+    return spark.createDataFrame(rows, "id int, v string, _pm_change string")
+
+
+def test_changes_rewrite_only_their_id_ranges(spark, tmp_path):
+    store = MartStore(spark, str(tmp_path / "mart"), ids_per_range=100)
+    schema = spark.createDataFrame([], "id int, v string").schema
+    store.write("T", keyed(spark, [(i, "old", "inserted") for i in range(1000)]), schema=schema, cluster_by=["v"], id_ranges="id")
+    before = files_of(store, "T")
+    assert store_changes(store, "T", keyed(spark, []), "id", schema) == ({}, 0)
+    assert files_of(store, "T") == before
+    changes = keyed(spark, [(205, "new", "updated"), (1001, "new", "inserted")])
+    other = MartStore(spark, store.root)  # another width for new tables doesn't matter to a stored one
+    assert store_changes(other, "T", changes, "id", schema, ["v"]) == ({"inserted": 1, "updated": 1}, 101)
+    changed = {f for f in before if before[f] != files_of(store, "T").get(f)}
+    assert changed and all("=2/" in f for f in changed)
+    rows = {r.id: r.v for r in MartStore(spark, store.root).read("T").collect()}
+    assert rows == {**{i: "old" for i in range(1000)}, 205: "new", 1001: "new"}
+
+
+def test_a_replacement_stopped_half_way_is_finished_by_the_next_load(spark, tmp_path, monkeypatch):
+    store = MartStore(spark, str(tmp_path / "mart"), ids_per_range=10)
+    schema = spark.createDataFrame([], "id int, v string").schema
+    store.write("T", keyed(spark, [(i, "old", "") for i in range(30)]), schema=schema, id_ranges="id")
+    monkeypatch.setattr(store, "finish_replacement", lambda *a: None)
+    store_changes(store, "T", keyed(spark, [(5, "new", "updated")]), "id", schema)
+    lost = os.path.join(store.location("T"), "ids_by_10=0")
+    os.rename(lost, str(tmp_path / "gone"))  # as if the range had been deleted, but not yet put back
+    after = MartStore(spark, store.root)
+    after.finish_replacement("T")
+    after.finish_replacement("T")
+    assert {r.id: r.v for r in after.read("T").collect()} == {**{i: "old" for i in range(30)}, 5: "new"}
+
+
+def test_files_are_sorted_and_cover_separate_key_ranges(spark, tmp_path):
+    store = MartStore(spark, str(tmp_path / "mart"))
+    rows = spark.range(20_000).select(F.xxhash64("id").alias("k"), "id").repartition(7)
+    old = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keeps small partitions apart
+    try:
+        store.write("T", rows, cluster_by=["k"], id_ranges="id")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", old)
+    files = [pq.read_table(f, partitioning=None)["k"].to_pylist() for f in files_of(store, "T")]
+    assert len(files) > 3 and all(keys == sorted(keys) for keys in files)
+    spans = sorted((keys[0], keys[-1]) for keys in files)
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_a_late_file_of_a_loaded_day_is_loaded(spark, tmp_path):
+    folder, mart = write_extracts(spark, str(tmp_path / "in"), {}), str(tmp_path / "mart")
+    lines = f"{folder}/payroll_details.parquet"
+    for number, landed in [(1, dt.date(2024, 1, 5)), (2, dt.date(2024, 1, 6)), (3, dt.date(2024, 1, 5)), (4, None)]:
+        payroll_line(spark, number, f"note {number}", landed).write.mode("append").parquet(lines)
+        incremental_payroll_details(spark, folder, mart, NOW)
+        assert texts_by_line(MartStore(spark, mart)) == {n: f"note {n}" for n in range(1, number + 1)}

@@ -142,7 +142,7 @@ def test_report_matches_reference_sql(spark, refreshed, name):
     }
     con = duckdb.connect()
     for spec in M.S.MART_TABLES:
-        con.execute(f"CREATE VIEW {spec.name} AS SELECT * FROM read_parquet({[loc + '/*.parquet' for loc in store.locations(spec.name)]})")
+        con.execute(f"CREATE VIEW {spec.name} AS SELECT * FROM read_parquet('{store.location(spec.name)}/**/*.parquet', hive_partitioning=false)")
     con.execute(f"CREATE VIEW facilities AS SELECT * FROM read_parquet('{folder}/facilities.parquet')")
     got = reports[name]()
     want = con.execute(R.mart_report_sql()[name]).fetchall()
