@@ -19,6 +19,7 @@ from paymart.plans import dimensions as D
 from paymart.plans import extract_reports as X
 from paymart.plans import mart as M
 from paymart.plans import mart_reports as R
+from paymart.plans import posting, shifts, weeks
 from paymart.session import load_clock, scratch_path
 from paymart.sources.extracts import Extracts, extract_schema_report, read_extract
 from paymart.sources.store import MartStore
@@ -145,6 +146,30 @@ def adjustment_lineage(spark: SparkSession, extracts: str) -> DataFrame:
     return X.adjustment_lineage(Extracts(spark, extracts))
 
 
+def double_booked_clinicians(spark: SparkSession, extracts: str) -> DataFrame:
+    return shifts.double_booked_clinicians(Extracts(spark, extracts))
+
+
+def unpaid_clocked_time(spark: SparkSession, extracts: str) -> DataFrame:
+    return shifts.unpaid_clocked_time(Extracts(spark, extracts))
+
+
+def pay_from_clocked_shifts(spark: SparkSession, extracts: str) -> DataFrame:
+    return shifts.pay_from_clocked_shifts(Extracts(spark, extracts))
+
+
+def closed_week_restatements(spark: SparkSession, extracts: str) -> DataFrame:
+    return weeks.closed_week_restatements(Extracts(spark, extracts))
+
+
+def contract_weeks_without_timecard(spark: SparkSession, extracts: str) -> DataFrame:
+    return weeks.contract_weeks_without_timecard(Extracts(spark, extracts))
+
+
+def post_landing_batches(spark: SparkSession, extracts: str, mart: str | None = None) -> DataFrame:
+    return posting.post_landing_batches(_store(spark, mart, "posting"), Extracts(spark, extracts))
+
+
 # ------------------------------------------------------------------------- first loads
 def _first_load(spark, extracts, mart, now, name, load) -> DataFrame:
     store = _store(spark, mart, "first-load")

@@ -90,8 +90,18 @@ EXTRACT_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+#: Extracts that feed the mart tables.
 EXTRACT_NAMES = tuple(EXTRACT_SCHEMAS)
 
+# Further tables of the payroll system, read by single jobs.
+EXTRACT_SCHEMAS |= {
+    "payroll_shifts": _schema(
+        "ShiftLineID bigint, TimeCardID bigint, ClockIn timestamp_ntz, ClockOut timestamp_ntz, "
+        "LunchMinutes int, Rate decimal(19,4), IsVoid boolean, TestFlag boolean"
+    ),
+    "nova_pay_enrollments": _schema("EnrollmentID bigint, FacilityID bigint, EnrolledFrom date, EnrolledTo date"),
+}
+
 # Source id column of each versioned extract.
 VERSIONED_ID = {
     "timecards": "TimecardID",

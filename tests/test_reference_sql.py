@@ -14,7 +14,7 @@ from paymart.plans.oracles import oracle_queries
 TABLES = [
     "timecard_statuses", "expense_statuses", "invoice_statuses", "reverse_invoice_statuses",
     "payroll_work_week_dates", "line_item_types", "facilities", "timecards", "payroll_details",
-    "other_payments",
+    "other_payments", "payroll_shifts",
 ]
 
 SQL = oracle_queries()
