@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,6 +28,15 @@ def sha256_digest(c: Column | str, encoding: str = "UTF-8") -> Column:
     return F.unhex(F.sha2(c if encoding == "UTF-8" else F.encode(c, encoding), 256))
 
 
+#: Field metadata that names the encoding behind stored digests; without it they are over UTF-8.
+ENCODING = "paymart.encoding"
+
+
+def digest_encoding(stored: DataFrame, digest: str = "Hashed_Comments") -> str:
+    """The text encoding that the stored digests of a dictionary were made with."""
+    return stored.schema[digest].metadata.get(ENCODING, "UTF-8")
+
+
 def char_length(c: Column | str) -> Column:
     """Length in Unicode code points."""
     c = F.col(c) if isinstance(c, str) else c

@@ -14,9 +14,10 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paymart.functions.clock import next_day, to_date
-from paymart.functions.text import is_kept_text, sha256_digest
+from paymart.functions.text import ENCODING, digest_encoding, is_kept_text, sha256_digest
 from paymart.operators.contracts import (
     VIOLATIONS,
     ContractViolation,
@@ -204,8 +205,9 @@ def _write_with_quarantine(
     changed = not (rows.where(F.col(CHANGE).isin(INSERTED, UPDATED)) if merged else rows).isEmpty()
     before = store.row_count(spec.name)
     if changed:
+        # appended rows take the stored declaration, which may say more than the table's contract
         store.write(
-            spec.name, rows, schema=spec.schema, cluster_by=spec.cluster_by, append=append,
+            spec.name, rows, schema=store.read(spec.name).schema if append else spec.schema, cluster_by=spec.cluster_by, append=append,
             metrics=change_metrics() if merged else None,
         )
     after = store.row_count(spec.name)
@@ -299,14 +301,14 @@ def pooled_comments(ex: Extracts) -> DataFrame:
     return pay.unionByName(other)
 
 
-def comment_texts(ex: Extracts) -> DataFrame:
+def comment_texts(ex: Extracts, encoding: str = "UTF-8") -> DataFrame:
     """Distinct kept texts (exact comparison) with their SHA-256 digest.
 
     Texts are made distinct before hashing, so each is hashed once; the partial aggregate
     collapses frequent boilerplate phrases before the shuffle.
     """
     texts = pooled_comments(ex).select("Comments").distinct()
-    return texts.withColumn("Hashed_Comments", sha256_digest("Comments"))
+    return texts.withColumn("Hashed_Comments", sha256_digest("Comments", encoding))
 
 
 def unseen_comment_texts(texts: DataFrame, stored: DataFrame) -> DataFrame:
@@ -334,11 +336,12 @@ def first_load_comments(store: MartStore, ex: Extracts) -> LoadResult:
 
 def refresh_comments(store: MartStore, ex: Extracts) -> LoadResult:
     """Append texts whose digest is not stored; texts over 888 characters are quarantined."""
-    return append_comments(store, comment_texts(ex))
+    store.create_if_absent(S.COMMENTS.name, S.COMMENTS.schema)
+    return append_comments(store, comment_texts(ex, digest_encoding(store.read(S.COMMENTS.name))))
 
 
 def append_comments(store: MartStore, texts: DataFrame, keep_quarantine: bool = False) -> LoadResult:
-    """Append the unseen ones of distinct (Comments, Hashed_Comments) rows.
+    """Append the unseen ones of distinct (Comments, Hashed_Comments) rows, hashed as the stored ones are.
 
     With ``keep_quarantine`` texts set aside by earlier loads stay in the quarantine.
     """
@@ -363,6 +366,19 @@ def append_comments(store: MartStore, texts: DataFrame, keep_quarantine: bool =
         tagged.unpersist()
 
 
+def rehash_comments(store: MartStore, encoding: str = "UTF-16LE") -> None:
+    """Move the stored dictionary to digests over another text encoding; ids and texts stay.
+
+    The table is replaced whole, and its own field metadata name the encoding, so no reader sees
+    two encodings and later loads follow the one they find.  Repeating it changes nothing.
+    """
+    stored = store.read(S.COMMENTS.name)
+    if digest_encoding(stored) == encoding:
+        return
+    fields = [T.StructField(f.name, f.dataType, f.nullable, {**f.metadata, ENCODING: encoding} if f.name == "Hashed_Comments" else f.metadata) for f in stored.schema.fields]
+    store.write(S.COMMENTS.name, stored.withColumn("Hashed_Comments", sha256_digest("Comments", encoding)), schema=T.StructType(fields))
+
+
 # ------------------------------------------------------------------------- line-item types
 LINE_TYPE_KEY = ["LineItemTypeID", "PaymentTypeID"]
 LINE_TYPE_ATTRS = [c for c in S.LINE_ITEM_TYPES.names if c != "PayBillLineTypeID"]

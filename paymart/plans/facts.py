@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart.functions.clock import seconds_of_day
-from paymart.functions.text import is_kept_text, sha256_digest
+from paymart.functions.text import digest_encoding, is_kept_text, sha256_digest
 from paymart.operators.contracts import accepted, conform, quarantined, tag_violations, with_defaults
 from paymart.operators.lookup import calendar_days, resolve_keys, week_lookup
 from paymart.operators.upsert import INSERTED, UNCHANGED, UPDATED, keyed_upsert
@@ -36,7 +36,7 @@ def mart_calendar_days(store: MartStore) -> DataFrame:
     return calendar_days(weeks, "PayrollWorkWeeksDatesID", "WorkWeekFromDate", "WorkWeekToDate")
 
 
-def comment_key(text: str | Column, row_id: str) -> Column:
+def comment_key(text: str | Column, row_id: str, encoding: str = "UTF-8") -> Column:
     """Join key into the comment dictionary.
 
     Kept texts use their digest.  Rows without a kept text (a third of the lines) never
@@ -44,14 +44,14 @@ def comment_key(text: str | Column, row_id: str) -> Column:
     per-row key that no 32-byte digest can equal.
     """
     t = F.col(text) if isinstance(text, str) else text
-    digest = F.when(is_kept_text(t), sha256_digest(t))
+    digest = F.when(is_kept_text(t), sha256_digest(t, encoding))
     salt = F.concat(F.lit("#").cast("binary"), F.col(row_id).cast("string").cast("binary"))
     return F.coalesce(digest, salt)
 
 
 def resolve_comment_ids(df: DataFrame, comments: DataFrame, text: str, row_id: str) -> DataFrame:
     """Add PayBillCommentID: the dictionary id whose digest matches the line's kept text."""
-    keyed = df.withColumn("_pm_ckey", comment_key(text, row_id))
+    keyed = df.withColumn("_pm_ckey", comment_key(text, row_id, digest_encoding(comments)))
     return resolve_keys(
         keyed, comments, [("_pm_ckey", "Hashed_Comments")], [("PayBillCommentID", "PayBillCommentID")],
         "comment", check=False,

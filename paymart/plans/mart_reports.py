@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymart.functions.numeric import exact_sum, is_true, not_true, nullable_sum
-from paymart.functions.text import is_kept_text, sha256_digest
+from paymart.functions.text import digest_encoding, is_kept_text, sha256_digest
 from paymart.operators.lookup import calendar_days, week_lookup
 from paymart.operators.versions import current_versions
 from paymart.plans import specs as S
@@ -320,7 +320,7 @@ def comment_dictionary_audit(store: MartStore) -> DataFrame:
     d = dic.withColumn("_rep", F.when(F.col("Hashed_Comments").isNotNull(), digest_n))
     problems = F.array(
         F.when(F.length("Hashed_Comments") != 32, F.lit("digest_size")),
-        F.when(~F.coalesce(F.col("Hashed_Comments") == sha256_digest("Comments"), F.lit(False)), F.lit("digest_mismatch")),
+        F.when(~F.coalesce(F.col("Hashed_Comments") == sha256_digest("Comments", digest_encoding(dic)), F.lit(False)), F.lit("digest_mismatch")),
         F.when(F.col("_rep") > 1, F.lit("digest_repeated")),
         F.when(~is_kept_text("Comments"), F.lit("blank")),
         F.when(F.char_length("Comments") > 888, F.lit("too_long")),

@@ -86,12 +86,18 @@ def processed_dates(store: MartStore) -> DataFrame:
             _fact(store, kind).select(
                 F.lit(kind).cast("smallint").alias("_pm_kind"),
                 F.col(key).cast("bigint").alias("_pm_src"),
-                to_date("ProcessedDate").alias("_pm_day_processed"),
+                "ProcessedDate",
             )
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def pull_weeks(store: MartStore, entries: DataFrame) -> DataFrame:
+    """(PayBillID, PullWeekID) of registry entries with their fact's ProcessedDate."""
+    days = mart_calendar_days(store)
+    return week_lookup(entries, to_date("ProcessedDate"), days, "PullWeekID").select("PayBillID", "PullWeekID")
+
+
 def refresh_pay_details(
     store: MartStore, now: _dt.datetime, replace: bool = False, track_changes: bool = False
 ) -> LoadResult:
@@ -107,9 +113,7 @@ def refresh_pay_details(
         (registry["PayBillTypeID"] == facts["_pm_kind"]) & (registry["PayrollSourceID"] == facts["_pm_src"]),
         "left",
     )
-    rows = week_lookup(joined, "_pm_day_processed", mart_calendar_days(store), "PullWeekID").select(
-        "PayBillID", "PullWeekID"
-    )
+    rows = pull_weeks(store, joined)
     return load_fact(store, spec, rows, "PayBillID", now, track_changes=track_changes, replace=replace)
 
 
