@@ -15,8 +15,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paymart.functions.text import sha256_digest
 from paymart.plans import dimensions as D
 from paymart.plans import extract_reports as X
+from paymart.plans import facilities as nova_pay
 from paymart.plans import mart as M
 from paymart.plans import mart_reports as R
 from paymart.plans import posting, shifts, weeks
@@ -288,6 +290,21 @@ def export_facts_by_pull_week(spark: SparkSession, extracts: str, folder: str |
     return R.export_facts_by_pull_week(store, folder or scratch_path(spark, "export"))
 
 
+def rehash_comment_dictionary(spark: SparkSession, extracts: str, mart: str | None = None) -> DataFrame:
+    """The comment dictionary after its move to UTF-16 digests, with the digests it had before."""
+    store = _run(spark, extracts, ["Comments"], mart, None, "rehash")
+    D.rehash_comments(store)
+    return store.read("Comments").withColumn("previous_hash", sha256_digest("Comments"))
+
+
+def populate_nova_pay_flag(spark: SparkSession, extracts: str, mart: str | None = None, as_of: _dt.date | None = None) -> DataFrame:
+    """Facilities with their NovaPay flag as of a day (default: today)."""
+    store, ex = _store(spark, mart, "nova-pay"), Extracts(spark, extracts)
+    if not store.exists("Facilities"):
+        store.write("Facilities", ex["facilities"])
+    return nova_pay.populate_nova_pay_flag(store, ex, as_of or load_clock(None).date())
+
+
 # ------------------------------------------------------------------------- mart reports
 def weekly_pay_bill_totals(spark: SparkSession, extracts: str) -> DataFrame:
     return R.weekly_pay_bill_totals(refreshed_mart(spark, extracts))

@@ -32,6 +32,7 @@ from paymart.operators.identity import assign_identity, stored_max
 from paymart.operators.upsert import CHANGE, INSERTED, UNCHANGED, UPDATED, keyed_upsert
 from paymart.plans import specs as S
 from paymart.plans.merge import change_metrics, observed_changes
+from paymart.plans.retention import retained_texts
 from paymart.session import ts_literal
 from paymart.sources.extracts import Extracts
 from paymart.sources.store import MartStore
@@ -337,7 +338,8 @@ def first_load_comments(store: MartStore, ex: Extracts) -> LoadResult:
 def refresh_comments(store: MartStore, ex: Extracts) -> LoadResult:
     """Append texts whose digest is not stored; texts over 888 characters are quarantined."""
     store.create_if_absent(S.COMMENTS.name, S.COMMENTS.schema)
-    return append_comments(store, comment_texts(ex, digest_encoding(store.read(S.COMMENTS.name))))
+    texts = comment_texts(ex, digest_encoding(store.read(S.COMMENTS.name)))
+    return append_comments(store, retained_texts(store, ex, texts))
 
 
 def append_comments(store: MartStore, texts: DataFrame, keep_quarantine: bool = False) -> LoadResult:

@@ -23,6 +23,7 @@ from paymart.operators.versions import current_versions
 from paymart.plans import specs as S
 from paymart.plans.dimensions import LoadResult
 from paymart.plans.merge import change_metrics, observed_changes, store_changes
+from paymart.plans.retention import retained_facts, retained_timecards
 from paymart.session import ts_literal
 from paymart.sources.extracts import Extracts
 from paymart.sources.store import MartStore
@@ -67,10 +68,6 @@ def resolve_status_ids(df: DataFrame, statuses: DataFrame, domain: str | Column,
 
 
 # ----------------------------------------------------------------------------- timecards
-def timecard_rows(ex: Extracts, days: DataFrame, statuses: DataFrame) -> DataFrame:
-    return map_timecards(current_versions(ex["timecards"], "TimecardID"), days, statuses)
-
-
 def map_timecards(versions: DataFrame, days: DataFrame, statuses: DataFrame) -> DataFrame:
     """Map timecard extract rows to Timecards columns, with their payroll week and status."""
     rows = versions.select(
@@ -83,11 +80,6 @@ def map_timecards(versions: DataFrame, days: DataFrame, statuses: DataFrame) ->
 
 
 # ------------------------------------------------------------------------ payroll details
-def payroll_rows(ex: Extracts, line_types: DataFrame, statuses: DataFrame, comments: DataFrame) -> DataFrame:
-    cur = current_versions(ex["payroll_details"], "PayrollDetailsID")
-    return map_payroll(cur, line_types, statuses, comments)
-
-
 def map_payroll(
     versions: DataFrame, line_types: DataFrame, statuses: DataFrame, comments: DataFrame, keep: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -114,12 +106,6 @@ def map_payroll(
 
 
 # ------------------------------------------------------------------------ other payments
-def other_payment_rows(
-    ex: Extracts, kind: int, line_types: DataFrame, statuses: DataFrame, comments: DataFrame
-) -> DataFrame:
-    return map_other_payments(current_versions(ex["other_payments"], "OtherPaymentID"), kind, line_types, statuses, comments)
-
-
 def map_other_payments(
     versions: DataFrame, kind: int, line_types: DataFrame, statuses: DataFrame, comments: DataFrame
 ) -> DataFrame:
@@ -217,7 +203,8 @@ def refresh_timecards(store: MartStore, ex: Extracts, now: _dt.datetime, track_c
     statuses = store.read(S.STATUSES.name).select(
         "PayBillStatusID", "PayBillStatusTypeID", "PayBillSourceStatusID"
     )
-    rows = timecard_rows(ex, mart_calendar_days(store), statuses)
+    current = retained_timecards(store, current_versions(ex["timecards"], "TimecardID"))
+    rows = map_timecards(current, mart_calendar_days(store), statuses)
     return load_fact(store, S.TIMECARDS, rows, "TimecardID", now, track_changes=track_changes)
 
 
@@ -225,7 +212,8 @@ def refresh_payroll_details(
     store: MartStore, ex: Extracts, now: _dt.datetime, track_changes: bool = False, replace: bool = False
 ) -> LoadResult:
     line_types, statuses, comments = _dims(store)
-    rows = payroll_rows(ex, line_types, statuses, comments)
+    current = retained_facts(store, current_versions(ex["payroll_details"], "PayrollDetailsID"))
+    rows = map_payroll(current, line_types, statuses, comments)
     return load_fact(
         store, S.PAYROLL_DETAILS, rows, "PayrollDetailsID", now, track_changes=track_changes, replace=replace
     )
@@ -236,5 +224,6 @@ def refresh_other_payments(
 ) -> LoadResult:
     spec = S.OTHER_PAYMENTS_PAY if kind == S.KIND_OTHER_PAY else S.OTHER_PAYMENTS_BILL
     line_types, statuses, comments = _dims(store)
-    rows = other_payment_rows(ex, kind, line_types, statuses, comments)
+    current = retained_facts(store, current_versions(ex["other_payments"], "OtherPaymentID"))
+    rows = map_other_payments(current, kind, line_types, statuses, comments)
     return load_fact(store, spec, rows, "OtherPaymentID", now, track_changes=track_changes)

@@ -28,6 +28,7 @@ from paymart.plans import specs as S
 from paymart.plans.facts import STAMPS, _dims, map_payroll
 from paymart.plans.mart import refresh_mart_tables
 from paymart.plans.merge import store_changes
+from paymart.plans.retention import retained_facts
 from paymart.session import load_clock, ts_literal
 from paymart.sources.extracts import Extracts
 from paymart.sources.store import MartStore
@@ -50,7 +51,7 @@ def apply_payroll_batch(store: MartStore, batch: DataFrame, now: _dt.datetime) -
     store.finish_replacement(spec.name, spec.cluster_by)
     store.finish_replacement(VERSIONS)
     line_types, statuses, comments = _dims(store)
-    versions = distinct_versions(batch, "PayrollDetailsID")
+    versions = distinct_versions(retained_facts(store, batch), "PayrollDetailsID")
     mapped = map_payroll(versions, line_types, statuses, comments, keep=("SourceModifiedDate",))
     tagged = tag_violations(mapped, spec, keys=("PayrollDetailsID",)).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -22,6 +22,13 @@ def write_extracts(spark: SparkSession, folder: str, tables: dict[str, list[tupl
     return folder
 
 
+def extract_row(table: str, **values) -> tuple:
+    """One row of an extract from some of its columns; the others are null."""
+    names = EXTRACT_SCHEMAS[table].names
+    assert set(values) <= set(names)
+    return tuple(values.get(n) for n in names)
+
+
 def sorted_rows(df, *cols):
     rows = df.select(*cols).collect() if cols else df.collect()
     return sorted((tuple(r) for r in rows), key=lambda t: tuple((x is None, str(x)) for x in t))

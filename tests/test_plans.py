@@ -8,11 +8,12 @@ import pytest
 
 from paymart.operators.contracts import accepted, conform, tag_violations
 from paymart.operators.upsert import keyed_upsert
+from paymart.operators.versions import current_versions
 from paymart.plans import extract_reports as X
 from paymart.plans import mart as M
 from paymart.plans import mart_reports as R
 from paymart.plans import specs as S
-from paymart.plans.facts import STAMPS, _dims, mart_calendar_days, other_payment_rows, payroll_rows, timecard_rows
+from paymart.plans.facts import STAMPS, _dims, map_other_payments, map_payroll, map_timecards, mart_calendar_days
 from paymart.plans.registry import processed_dates
 from paymart.session import ts_literal
 from paymart.sources.extracts import Extracts
@@ -39,7 +40,7 @@ def test_fact_upsert_shuffles_the_batch_once(spark, mart):
 
     store, ex = mart
     spec = S.PAYROLL_DETAILS
-    rows = payroll_rows(ex, *_dims(store))
+    rows = map_payroll(current_versions(ex["payroll_details"], "PayrollDetailsID"), *_dims(store))
     tagged = tag_violations(rows, spec, keys=("PayrollDetailsID",))
     good = conform(accepted(tagged).withColumn("_pm_src_key", F.col("PayrollDetailsID")), spec)
     data_cols = [c for c in spec.names if c not in ("PayrollDetailsID", *STAMPS)]
@@ -70,9 +71,9 @@ def test_heavy_plans_have_no_nested_loops_python_or_single_partition(spark, mart
     dims = _dims(store)
     statuses = dims[1]
     jobs = {
-        "timecard_rows": timecard_rows(ex, mart_calendar_days(store), statuses),
-        "payroll_rows": payroll_rows(ex, *dims),
-        "other_payment_rows": other_payment_rows(ex, S.KIND_OTHER_PAY, *dims),
+        "map_timecards": map_timecards(current_versions(ex["timecards"], "TimecardID"), mart_calendar_days(store), statuses),
+        "map_payroll": map_payroll(current_versions(ex["payroll_details"], "PayrollDetailsID"), *dims),
+        "map_other_payments": map_other_payments(current_versions(ex["other_payments"], "OtherPaymentID"), S.KIND_OTHER_PAY, *dims),
         "processed_dates": processed_dates(store),
         "weekly_pay_bill_totals": R.weekly_pay_bill_totals(store),
         "state_weekly_pay_bill_totals": R.state_weekly_pay_bill_totals(store, facilities),
