@@ -14,21 +14,21 @@ line feed.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paymart.llm.staging import WORD
-
 MAGIC = 0x544F4B53
 SHARD_BYTES = 8 << 20
 KEYS_PER_BUCKET = 4096
-#: Words whose ids a worker remembers before it starts afresh.
-CACHED_WORDS = 400_000
+#: Words whose ids a worker remembers before it drops the older half of its memory.
+CACHED_WORDS = 250_000
+TEXTS_AT_ONCE = 2_000
+MARKS = {".", ",", ";", ":", "!", "?"}
 SLOT = np.dtype([("fingerprint", "<u4"), ("shard", "<i4"), ("offset", "<i8"), ("length", "<i8")])
 
 
@@ -36,7 +36,9 @@ class WordEncoder:
     """Encode texts word by word, each distinct word once.
 
     Only for tokenizers that drop white space and never join words, where the ids of a text
-    are those of its words in order.
+    are those of its words in order; any other raises an error.  Words are remembered in lower
+    case if the tokenizer takes them so.  When the memory is full, words not met since it last
+    was are forgotten.
     """
 
     def __init__(self, definition: str):
@@ -48,41 +50,65 @@ class WordEncoder:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         for token, i in vocabulary.items():
             self.ends[i] = token.endswith("</w>")
-        self.words = re.compile(WORD)
+        if self._encode(" a  bc\n1 2 . ,\t'S ") != b"".join(map(self._encode, ("a", "bc", "1", "2", ".", ",", "'S"))):
+            raise ValueError("the ids of this tokenizer depend on the white space between words")
+        self.folds = all(self._encode(c) == self._encode(c.lower()) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def _learn(self, words: set[str]) -> None:
-        """Add the ids of new words; plain ones are encoded together and cut at word ends."""
+    def _ids_of(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words; new plain ones are encoded together and cut at word ends."""
         if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-        new = {w for w in words if w not in self.cache}
-        stems = {w: w[:-1] for w in new if w[-1] in ".,;:!?" and w[:-1].isalpha()}
-        plain = [w for w in {*(w for w in new if w.isalpha()), *stems.values()} if w not in self.cache]
+            self.cache, self.older = {}, self.cache
+        cache, older, new = self.cache, self.older, []
+        for word in words:
+            if word not in cache:
+                if word in older:
+                    cache[word] = older[word]
+                else:
+                    new.append(word)
+        stems = {w: w[:-1] for w in new if w[-1:] in MARKS and w[:-1].isalpha()}
+        plain = [w for w in {*filter(str.isalpha, new), *stems.values()} if w not in cache]
         for k in range(0, len(plain), 2000):
             part = plain[k : k + 2000]
             ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, self.dtype)
             stops = (np.flatnonzero(self.ends[ids]) + 1) * self.dtype.itemsize
             if len(stops) != len(part):
-                self.cache.update((w, self._encode(w)) for w in part)
+                self._remember(part)
                 continue
             raw, start = ids.tobytes(), 0
             for word, stop in zip(part, stops.tolist()):
-                self.cache[word] = raw[start:stop]
+                cache[word] = raw[start:stop]
                 start = stop
         marks = {m: self._encode(m) for m in {w[-1] for w in stems}}
-        for word in [w for w in new if w not in self.cache]:
-            stem = stems.get(word)
-            self.cache[word] = self.cache[stem] + marks[word[-1]] if stem else self._encode(word)
+        cache.update((word, cache[stem] + marks[word[-1]]) for word, stem in stems.items())
+        self._remember([w for w in new if w not in cache])
+        return [cache[w] for w in words]
+
+    def _remember(self, words: list[str]) -> None:
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self.cache[word] = np.array(found.ids, self.dtype).tobytes()
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for k in range(0, len(texts), 500):
-            split = [self.words.findall(text) for text in texts[k : k + 500]]
-            self._learn(set().union(*split))
-            for words in split:
-                yield b"".join(map(self.cache.__getitem__, words))
+    def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[bytes, np.ndarray]]:
+        """The ids of some texts at a time, ``end_id`` after each, and how many each text has."""
+        for k in range(0, len(texts), TEXTS_AT_ONCE):
+            part = texts.slice(k, TEXTS_AT_ONCE)
+            split = pc.ascii_split_whitespace(pc.ascii_lower(part) if self.folds else part)
+            places = split.flatten().dictionary_encode()
+            known = self._ids_of(places.dictionary.to_pylist())
+            sizes = np.fromiter(map(len, known), np.int64, len(known)) // self.dtype.itemsize
+            code = places.indices.to_numpy(zero_copy_only=False)
+            size = sizes[code]
+            total = np.r_[0, np.cumsum(size)]
+            text_of = np.repeat(np.arange(len(part)), pc.list_value_length(split).to_numpy(zero_copy_only=False))
+            place = np.arange(total[-1])
+            ids = np.full(total[-1] + len(part), end_id, self.dtype)
+            starts = (np.cumsum(sizes) - sizes)[code] - total[:-1]
+            ids[place + np.repeat(text_of, size)] = np.frombuffer(b"".join(known), self.dtype)[place + np.repeat(starts, size)]
+            yield ids.tobytes(), np.bincount(text_of, size, len(part)).astype(np.int64) + 1
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -115,17 +141,16 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
 def _shard_writer(definition: str, end_id: int) -> Callable:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
-        end = np.array([end_id], encoder.dtype).tobytes()
         keys, lengths, payload, missing = [], [], [], 0
         for batch in batches:
             missing += batch.column(0).null_count
             keys.append(batch.column(0).fill_null(0).to_numpy(zero_copy_only=False))
-            for ids in encoder.encode(batch.column(1).to_pylist()):
-                payload += (ids, end)
-                lengths.append(len(ids) // encoder.dtype.itemsize + 1)
+            for ids, sizes in encoder.encode(batch.column(1), end_id):
+                payload.append(ids)
+                lengths.append(sizes)
         if lengths:
-            head = np.array([MAGIC, encoder.dtype.itemsize, len(lengths), missing], "<i8").tobytes()
-            table = np.concatenate(keys).astype("<i8").tobytes() + np.array(lengths, "<i8").tobytes()
+            head = np.array([MAGIC, encoder.dtype.itemsize, sum(map(len, lengths)), missing], "<i8").tobytes()
+            table = np.concatenate(keys).astype("<i8").tobytes() + np.concatenate(lengths).astype("<i8").tobytes()
             yield pa.RecordBatch.from_arrays([pa.array([b"".join([head, table, *payload])], pa.binary())], ["shard"])
 
     return write
