@@ -1,7 +1,7 @@
 """Toxicity scores from two class-conditional Kneser-Ney letter models.
 
 One model is trained on words of toxic documents and one on words of ordinary ones; both rest
-on the same counts for short letter sequences, so rare spellings are smoothed alike.  A word's
+on a third one over both classes, so rare spellings are smoothed alike.  A word's
 log ratio is its log-likelihood under the toxic model less that under the ordinary one.  Toxic
 texts are taken to draw a small share of their words from the toxic model, so a text's ratio
 sums over all its words and is normalised for its length; many mild words tell as much as one
@@ -22,15 +22,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Longest letter sequence, and the longest whose counts both classes share: single letters.
-ORDER, SHARED = 5, 1
-DISCOUNT = 0.75
-#: A sequence counts for the toxic class from this many documents on.
-LEAST_DOCUMENTS = 5
+#: Longest letter sequence, what each kind of it gives up, and how many observations the shared model stands for.
+ORDER, DISCOUNT, PRIOR = 5, 0.75, 100
 #: Documents that place the curve: a quarter of the labelled ones, but about this many at most.
 MAX_CURVE = 5_000
 #: Share of a toxic text's words taken to come from the toxic model, and how many words count as its strongest.
-TOXIC_SHARE, STRONGEST = 0.1, 2
+TOXIC_SHARE, STRONGEST = 0.1, 4
 MEASURES = ("strongest", "whole", "length")
 CACHED_WORDS = 500_000
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -94,23 +91,33 @@ def sequence_counts(training: DataFrame) -> DataFrame:
 
 
 def fit_letters(counts: dict[str, tuple[int, int]]) -> LetterModel:
-    """Interpolated Kneser-Ney probabilities of both classes, kept as log ratios."""
-    use = {g: (t if t >= LEAST_DOCUMENTS else 0, o) if len(g) > SHARED else (t + o, t + o) for g, (t, o) in counts.items()}
-    seen, kinds = defaultdict(lambda: [0, 0]), defaultdict(lambda: [0, 0])
-    for gram, pair in use.items():
-        for k in (0, 1):
-            seen[gram[:-1]][k] += pair[k]
-            kinds[gram[:-1]][k] += pair[k] > 0
-    share = {h: tuple(DISCOUNT * kinds[h][k] / n[k] if n[k] else 1.0 for k in (0, 1)) for h, n in seen.items()}
-    flat = 1 / max(1, sum(len(g) == 1 for g in use))
-    chance: dict[str, tuple[float, float]] = {}
+    """Interpolated Kneser-Ney probabilities of both classes, kept as log ratios.
+
+    A sequence of full length, or one that begins a word, counts the documents it was seen in; a
+    shorter one counts the letters it was seen after.  A third model over both classes takes
+    part at every length: what discounting takes from a class, and PRIOR more observations,
+    follow it.  So an expression that few toxic documents hold moves its ratio a little, and
+    one that many hold a lot.
+    """
+    before: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
+    for gram, (toxic, ordinary) in counts.items():
+        for k, n in enumerate((toxic, ordinary, 1)):
+            before[gram[1:]][k] += n > 0
+    use = {g: (t, o, t + o) if len(g) == ORDER or g[0] == "^" else tuple(before[g]) for g, (t, o) in counts.items()}
+    seen, kinds = (defaultdict(lambda: [0, 0, 0]) for _ in range(2))
+    for gram, found in use.items():
+        for k, n in enumerate(found):
+            seen[gram[:-1]][k] += n
+            kinds[gram[:-1]][k] += n > 0
+    shared, ratio = {"": 1 / max(1, sum(len(g) == 1 for g in use))}, {}
     for gram in sorted(use, key=len):
-        lower = chance.get(gram[1:], (flat, flat)) if len(gram) > 1 else (flat, flat)
-        total, rest = seen[gram[:-1]], share[gram[:-1]]
-        chance[gram] = tuple((max(use[gram][k] - DISCOUNT, 0) / total[k] if total[k] else 0) + rest[k] * lower[k] for k in (0, 1))
-    return LetterModel(
-        {g: math.log(t / o) for g, (t, o) in chance.items()}, {h: math.log(t / o) for h, (t, o) in share.items() if t != o}
-    )
+        found, total, kind = use[gram], seen[gram[:-1]], kinds[gram[:-1]]
+        lower = shared.get(gram[1:], shared[""])
+        shared[gram] = (max(found[2] - DISCOUNT, 0) + DISCOUNT * kind[2] * lower) / total[2]
+        toxic, ordinary = ((max(found[k] - DISCOUNT, 0) + (DISCOUNT * kind[k] + PRIOR) * shared[gram]) / (total[k] + PRIOR) for k in (0, 1))
+        ratio[gram] = math.log(toxic / ordinary)
+    left = {h: [(DISCOUNT * kinds[h][k] + PRIOR) / (seen[h][k] + PRIOR) for k in (0, 1)] for h in seen if h}
+    return LetterModel(ratio, {h: math.log(t / o) for h, (t, o) in left.items() if t != o})
 
 
 def fit_curve(model: LetterModel, measures: np.ndarray, toxic: np.ndarray) -> None:
@@ -134,17 +141,21 @@ def fit_curve(model: LetterModel, measures: np.ndarray, toxic: np.ndarray) -> No
     model.weights, model.offset = tuple(weights), offset
 
 
-def fit_toxicity(training: DataFrame) -> LetterModel:
-    """Learn from (doc_id, text, toxic) rows; rows with a null text or label are passed over.
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> LetterModel:
+    """Learn from the documents (doc_id, text) that have a label (doc_id, toxic).
 
-    A bounded sample places the curve; all other documents train the letter models.
-    Without documents of both classes, every score is 0 (1 for texts with words if all are toxic).
+    Rows with a null text or label are passed over.  A bounded sample places the curve; all other
+    documents train the letter models.  Without documents of both classes, every score is 0 (1
+    for texts with words if all are toxic).
     """
-    known = training.where("text is not null and toxic is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
+    known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
     share = min(0.25, MAX_CURVE / max(1, known.count()))
     curve = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(1_000_000)) < 1_000_000 * share
-    model = fit_letters({g: (t, o) for g, t, o in sequence_counts(known.where(~curve)).toLocalIterator()})
-    rows = measures_of(known.where(curve), model).toPandas()
+    texts = docs.where("text is not null").select("doc_id", "text")
+    # Labels grow with the documents, so texts are sorted to meet them, whether few or many.
+    training = texts.join(known.where(~curve).hint("merge"), "doc_id")
+    model = fit_letters({g: (t, o) for g, t, o in sequence_counts(training).toLocalIterator()})
+    rows = measures_of(texts.where(curve).join(known.where(curve), "doc_id"), model).toPandas()
     fit_curve(model, rows[list(MEASURES)].to_numpy(float), rows["toxic"].to_numpy(float))
     return model
 
@@ -190,8 +201,7 @@ def held_out(key: str = "doc_id") -> Column:
 
 def fit_from_labels(docs: DataFrame, labels: DataFrame) -> LetterModel:
     """Learn from all labelled documents outside the held-out fifth."""
-    known = labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic").distinct()
-    return fit_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+    return fit_toxicity(docs, labels.where(~held_out()))
 
 
 def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
