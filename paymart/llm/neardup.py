@@ -22,9 +22,10 @@ from paymart.llm.staging import stage
 TREES = 10
 #: Minwise hashes per document: two for the first step of each tree, the rest for deeper ones.
 HASHES = 3 * TREES
-#: A node is small if its classes times their shingles stay below this; two classes always are.
-NODE_WORK = 1_000_000_000
-BRANCHES, MAX_DEPTH = 2, 12
+#: A node is small if its classes times their shingles, and its classes, stay below these; two classes always are.
+NODE_WORK, NODE_CLASSES = 1_000_000_000, 3_000
+#: Branches per node, the most levels, and the share of a node that one child may hold if branching is to go on.
+BRANCHES, MAX_DEPTH, SPLIT = 2, 12, 0.5
 CHUNK = 1 << 20
 
 _random = np.random.default_rng(20)
@@ -116,9 +117,10 @@ def _child(node: Column, branch: int) -> Column:
 def small_nodes(classes: DataFrame) -> DataFrame:
     """(node, id) of all nodes with at least two classes that are small enough to compare.
 
-    Different trees often find the same company; one node of each set of members is kept.
-    Members of nodes that stay large after MAX_DEPTH steps are dealt into blocks, and every
-    two blocks are compared, so no link is lost.
+    Different trees often find the same company; one node of each set of members is kept.  Copies
+    of one text hardly part, however often their node branches.  A node that leaves most of its
+    members to one child is therefore dealt into blocks instead, and every two blocks are
+    compared, so no link is lost and nodes don't multiply.
     """
     roots = F.array(*[F.xxhash64(F.lit(t), F.element_at("mins", 2 * t + 1), F.element_at("mins", 2 * t + 2)) for t in range(TREES)])
     level = classes.select("id", "n_shingles", F.explode(roots).alias("node"))
@@ -127,25 +129,27 @@ def small_nodes(classes: DataFrame) -> DataFrame:
         sizes = level.groupBy("node").agg(
             F.count(F.lit(1)).alias("_n"), F.sum("n_shingles").alias("_weight"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("_members")
         ).where("_n > 1")
-        sizes = stage(sizes.withColumn("_small", (F.col("_n") == 2) | (F.col("_n") * F.col("_weight") <= NODE_WORK)), "nodes")
-        chosen = sizes.where("_small").groupBy("_n", "_members").agg(F.min("node").alias("node"))
-        found.append(level.join(chosen, "node").select("node", "id"))
-        large = sizes.where("not _small").select("node", "_n", "_weight")
+        small = (F.col("_n") == 2) | (F.col("_n") * F.col("_weight") <= NODE_WORK) & (F.col("_n") <= NODE_CLASSES)
+        sizes = stage(sizes.withColumn("_small", small).groupBy("_n", "_members", "_small").agg(F.min(F.struct("node", "_weight")).alias("one")), "nodes")
+        found.append(level.join(sizes.where("_small").select("one.node"), "node").select("node", "id"))
+        large = sizes.where("not _small").select("one.node", "_n", "one._weight")
         if large.isEmpty():
             break
-        if depth == MAX_DEPTH:
-            found.append(_block_pairs(level.join(large, "node")))
-            break
         children = F.array_distinct(F.array(*[_child(F.col("node"), b) for b in range(BRANCHES)]))
-        level = stage(
-            level.join(large.select("node"), "node").join(classes.select("id", "mins"), "id").select("id", "n_shingles", F.explode(children).alias("node")).distinct(),
-            "level",
-        )
+        branched = level.join(large.select("node"), "node").join(classes.select("id", "mins"), "id")
+        branched = stage(branched.select("id", "n_shingles", F.col("node").alias("parent"), F.explode(children).alias("node")), "level")
+        shares = branched.groupBy("parent", "node").agg(F.count(F.lit(1)).alias("_share")).groupBy("parent").agg(F.max("_share").alias("_share"))
+        whole = large.join(shares, F.col("node") == F.col("parent")).where((F.col("_share") > SPLIT * F.col("_n")) | F.lit(depth == MAX_DEPTH))
+        whole = stage(whole.select("node", "_n", "_weight"), "whole")
+        found.append(_block_pairs(level.join(whole, "node")))
+        level = branched.join(whole.select(F.col("node").alias("parent")), "parent", "left_anti").select("id", "n_shingles", "node").distinct()
     return reduce(DataFrame.unionByName, found)
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:
-    blocks = F.ceil(F.sqrt(F.col("_n") * F.col("_weight") / NODE_WORK) * 2).cast("int")
+    """Every two blocks of a node as a node of their own, each within the limits of a small one."""
+    parts = F.greatest(F.sqrt(F.col("_n") * F.col("_weight") / NODE_WORK), F.col("_n") / NODE_CLASSES)
+    blocks = F.greatest(F.ceil(parts * 2), F.lit(1)).cast("int")
     own = F.pmod(F.xxhash64("id"), F.col("_blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda o: F.xxhash64("node", F.least(o, F.col("_own")), F.greatest(o, F.col("_own"))))
     return members.withColumn("_blocks", blocks).withColumn("_own", own).select(F.explode(pairs).alias("node"), "id")

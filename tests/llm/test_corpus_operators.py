@@ -46,6 +46,35 @@ def test_near_duplicates_match_brute_force(docs):
         assert (row.n_shingles, row.component_id, row.kept) == (len(sets[row.doc_id]), root[row.doc_id], root[row.doc_id] == row.doc_id)
 
 
+def test_large_groups_are_branched_or_compared_in_blocks(spark, monkeypatch):
+    """Made-up near copies of one text, beside unrelated texts that share its first words."""
+    monkeypatch.setattr(neardup, "NODE_WORK", 30_000)
+    monkeypatch.setattr(neardup, "NODE_CLASSES", 25)
+    rng = random.Random(6)
+    base = made_up_text(rng, 200).split()
+    texts = []
+    for i in range(150):
+        copy = base[:]
+        for _ in range(i % 5):
+            copy[rng.randrange(200)] = f"x{i}"
+        texts.append(" ".join(copy if i % 3 else [*base[:30], *made_up_text(rng, 30).split()]))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    nodes, pairs = neardup.small_nodes, []
+    monkeypatch.setattr(neardup, "small_nodes", lambda classes: pairs.append(nodes(classes)) or pairs[0])
+    found = {r.doc_id: r.component_id for r in neardup.near_duplicates(table, shingle=3, percent=85).collect()}
+    sets = [shingles(t, 3) for t in texts]
+    root = list(range(len(texts)))
+    for _ in range(3):
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                if 100 * len(a & b) >= 85 * len(a | b):
+                    root[i] = root[j] = min(root[i], root[j])
+    assert [found[i] for i in range(len(texts))] == root and len(set(root)) < 100
+    sizes = pairs[0].groupBy("node").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 50
+    assert pairs[0].count() < 150 * neardup.TREES * 20
+
+
 def test_one_row_of_each_group_stays_with_its_columns(docs):
     kept = neardup.without_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -169,6 +198,20 @@ def test_only_styles_for_a_normal_screen_hide_text(condition, shown):
         assert html.visible_text(style + page) == ("Menu\n\nend" if shown else "end")
 
 
+def test_rare_and_shared_letters_weigh_as_kneser_ney_says():
+    """A stem that many toxic texts hold outweighs one that a single toxic text holds."""
+    words = {"^zorkel$": (40, 0), "^mibbut$": (1, 0), "^garden$": (40, 400), "^warden$": (3, 300), "^mutter$": (5, 380)}
+    counts = {}
+    for word, (toxic, ordinary) in words.items():
+        for end in range(2, len(word) + 1):
+            for size in range(1, min(end, toxicity.ORDER) + 1):
+                t, o = counts.get(word[end - size : end], (0, 0))
+                counts[word[end - size : end]] = (t + toxic, o + ordinary)
+    model = toxicity.fit_letters(counts)
+    scores = {w: model.word(w) for w in ("zorkel", "zorkels", "mibbut", "garden", "mutter")}
+    assert scores["zorkel"] > scores["zorkels"] > scores["mibbut"] > 0 > scores["mutter"]
+
+
 def test_toxicity_of_held_out_words(spark):
     """Made-up insults share a stem; endings not seen in training must still be recognised."""
     rng = random.Random(6)
@@ -194,7 +237,8 @@ def test_letter_counts_grow_with_the_labelled_documents(spark, monkeypatch):
     """All but the bounded sample that places the curve are counted, however many there are."""
     fit, seen = toxicity.fit_letters, {}
     monkeypatch.setattr(toxicity, "fit_letters", lambda counts: seen.update(counts) or fit(counts))
-    toxicity.fit_toxicity(spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("abc").alias("text"), (F.col("id") % 9 == 0).alias("toxic")))
+    ids = spark.range(40_000).select(F.col("id").alias("doc_id"))
+    toxicity.fit_toxicity(ids.withColumn("text", F.lit("abc")), ids.withColumn("toxic", F.col("doc_id") % 9 == 0))
     assert 34_000 < sum(seen["^a"]) < 36_000
 
 
