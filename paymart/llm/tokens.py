@@ -25,72 +25,75 @@ from pyspark.sql import functions as F
 MAGIC = 0x544F4B53
 SHARD_BYTES = 8 << 20
 KEYS_PER_BUCKET = 4096
-#: Words whose ids a worker remembers before it drops the older half of its memory.
-CACHED_WORDS = 250_000
-TEXTS_AT_ONCE = 2_000
-MARKS = {".", ",", ";", ":", "!", "?"}
+TEXTS_AT_ONCE = 4_000
+MARKS = ".,;:!?"
 SLOT = np.dtype([("fingerprint", "<u4"), ("shard", "<i4"), ("offset", "<i8"), ("length", "<i8")])
 
 
+def _joined(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of ``flat`` one after another, each followed by its tail unless that is negative.
+
+    Also returns where each run begins in the result and how long it is there.
+    """
+    lengths = sizes + (tails >= 0)
+    ends = np.cumsum(lengths, dtype=np.int32)
+    before = np.cumsum(sizes, dtype=np.int32) - sizes
+    found, place = np.empty(ends[-1] if len(ends) else 0, flat.dtype), np.arange(sizes.sum(), dtype=np.int32)
+    found[place + np.repeat(ends - lengths - before, sizes)] = flat[place + np.repeat(starts - before, sizes)]
+    found[ends[tails >= 0] - 1] = tails[tails >= 0]
+    return found, ends - lengths, lengths
+
+
 class WordEncoder:
-    """Encode texts word by word, each distinct word once.
+    """Encode texts through their distinct words.
 
     Only for tokenizers that drop white space and never join words, where the ids of a text
-    are those of its words in order; any other raises an error.  Words are remembered in lower
-    case if the tokenizer takes them so.  When the memory is full, words not met since it last
-    was are forgotten.
+    are those of its words in order; any other raises an error.  A mark at the end of a word is
+    set apart, so that a word is encoded once, with or without it.
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, self.bare = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        # lower-case ASCII words need no normalising and no splitting but at blanks
+        self.bare.normalizer, self.bare.pre_tokenizer = None, pre_tokenizers.WhitespaceSplit()
         vocabulary = self.tokenizer.get_vocab()
         self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         for token, i in vocabulary.items():
             self.ends[i] = token.endswith("</w>")
-        if self._encode(" a  bc\n1 2 . ,\t'S ") != b"".join(map(self._encode, ("a", "bc", "1", "2", ".", ",", "'S"))):
+        encode = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        if encode(" a  bc\n1 2 . ,\t'S ") != sum(map(encode, ("a", "bc", "1", "2", ".", ",", "'S")), []):
             raise ValueError("the ids of this tokenizer depend on the white space between words")
-        self.folds = all(self._encode(c) == self._encode(c.lower()) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
-        self.cache: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        """The ids of distinct words; new plain ones are encoded together and cut at word ends."""
-        if len(self.cache) > CACHED_WORDS:
-            self.cache, self.older = {}, self.cache
-        cache, older, new = self.cache, self.older, []
-        for word in words:
-            if word not in cache:
-                if word in older:
-                    cache[word] = older[word]
-                else:
-                    new.append(word)
-        stems = {w: w[:-1] for w in new if w[-1:] in MARKS and w[:-1].isalpha()}
-        plain = [w for w in {*filter(str.isalpha, new), *stems.values()} if w not in cache]
-        for k in range(0, len(plain), 2000):
-            part = plain[k : k + 2000]
-            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, self.dtype)
-            stops = (np.flatnonzero(self.ends[ids]) + 1) * self.dtype.itemsize
-            if len(stops) != len(part):
-                self._remember(part)
-                continue
-            raw, start = ids.tobytes(), 0
-            for word, stop in zip(part, stops.tolist()):
-                cache[word] = raw[start:stop]
-                start = stop
-        marks = {m: self._encode(m) for m in {w[-1] for w in stems}}
-        cache.update((word, cache[stem] + marks[word[-1]]) for word, stem in stems.items())
-        self._remember([w for w in new if w not in cache])
-        return [cache[w] for w in words]
-
-    def _remember(self, words: list[str]) -> None:
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self.cache[word] = np.array(found.ids, self.dtype).tobytes()
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        self.folds = all(encode(c) == encode(c.lower()) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+        self.marks = {m: encode(m)[0] for m in MARKS if len(encode(m)) == 1 and encode(f"a{m}") == encode("a") + encode(m)}
+        if self.bare.encode("a unbelievable qxzvkjw").ids != encode("a unbelievable qxzvkjw"):
+            self.bare = self.tokenizer
+
+    def _ids_of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of distinct words back to back, where each word's begin, and how many it has."""
+        flat, starts, sizes = [], np.zeros(len(words), np.int32), np.zeros(len(words), np.int32)
+        plain = pc.and_(pc.string_is_ascii(words), pc.ascii_is_lower(words)).to_numpy(zero_copy_only=False)
+        letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        done, at = pc.equal(words, "").to_numpy(zero_copy_only=False), 0
+        # words of letters alone are encoded together and cut where words end
+        for tokenizer, chosen in ((self.bare, plain & letters), (self.tokenizer, ~plain & letters)):
+            places = np.flatnonzero(chosen)
+            for k in range(0, len(places), 10_000):
+                part = places[k : k + 10_000]
+                ids = np.array(tokenizer.encode(" ".join(words.take(part).to_pylist()), add_special_tokens=False).ids, self.dtype)
+                stops = np.flatnonzero(self.ends[ids]) + 1
+                if len(stops) == len(part):
+                    sizes[part], starts[part], done[part] = np.diff(stops, prepend=0), at + np.r_[0, stops[:-1]], True
+                    flat.append(ids)
+                    at += len(ids)
+        rest = np.flatnonzero(~done)
+        for place, found in zip(rest.tolist(), self.tokenizer.encode_batch_fast(words.take(rest).to_pylist(), add_special_tokens=False)):
+            starts[place], sizes[place] = at, len(found.ids)
+            flat.append(np.array(found.ids, self.dtype))
+            at += len(found.ids)
+        return np.concatenate([np.zeros(0, self.dtype), *flat]), starts, sizes
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[bytes, np.ndarray]]:
         """The ids of some texts at a time, ``end_id`` after each, and how many each text has."""
@@ -98,17 +101,22 @@ class WordEncoder:
             part = texts.slice(k, TEXTS_AT_ONCE)
             split = pc.ascii_split_whitespace(pc.ascii_lower(part) if self.folds else part)
             places = split.flatten().dictionary_encode()
-            known = self._ids_of(places.dictionary.to_pylist())
-            sizes = np.fromiter(map(len, known), np.int64, len(known)) // self.dtype.itemsize
-            code = places.indices.to_numpy(zero_copy_only=False)
-            size = sizes[code]
-            total = np.r_[0, np.cumsum(size)]
-            text_of = np.repeat(np.arange(len(part)), pc.list_value_length(split).to_numpy(zero_copy_only=False))
-            place = np.arange(total[-1])
-            ids = np.full(total[-1] + len(part), end_id, self.dtype)
-            starts = (np.cumsum(sizes) - sizes)[code] - total[:-1]
-            ids[place + np.repeat(text_of, size)] = np.frombuffer(b"".join(known), self.dtype)[place + np.repeat(starts, size)]
-            yield ids.tobytes(), np.bincount(text_of, size, len(part)).astype(np.int64) + 1
+            words = places.dictionary
+            tails = np.full(len(words), -1, np.int64)
+            for mark, i in self.marks.items():
+                tails[pc.ends_with(words, mark).to_numpy(zero_copy_only=False)] = i
+            stems = pc.utf8_slice_codeunits(words, 0, -1)
+            tails[~pc.utf8_is_alpha(stems).to_numpy(zero_copy_only=False)] = -1
+            stems = pc.if_else(pa.array(tails >= 0), stems, words).dictionary_encode()
+            own = stems.indices.to_numpy()
+            flat, starts, sizes = self._ids_of(stems.dictionary)
+            flat, starts, sizes = _joined(flat, starts[own], sizes[own], tails)
+            # even a text without words is split into one empty word, which the end id follows
+            code, last = places.indices.to_numpy(), np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))
+            tails = np.full(len(code), -1, np.int64)
+            tails[last - 1] = end_id
+            ids, _, lengths = _joined(flat, starts[code], sizes[code], tails)
+            yield ids.tobytes(), np.diff(np.cumsum(lengths, dtype=np.int64)[last - 1], prepend=0)
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
