@@ -27,6 +27,8 @@ SHARD_BYTES = 8 << 20
 KEYS_PER_BUCKET = 4096
 TEXTS_AT_ONCE = 4_000
 MARKS = ".,;:!?"
+#: Words whose ids a worker keeps from one shard to the next, if they are more than the last texts held.
+REMEMBERED = 300_000
 SLOT = np.dtype([("fingerprint", "<u4"), ("shard", "<i4"), ("offset", "<i8"), ("length", "<i8")])
 
 
@@ -56,8 +58,9 @@ class WordEncoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer, self.bare = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
-        # lower-case ASCII words need no normalising and no splitting but at blanks
-        self.bare.normalizer, self.bare.pre_tokenizer = None, pre_tokenizers.WhitespaceSplit()
+        # words of plain lower-case letters need no normalising and no splitting but at blanks
+        letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.bare.normalizer, self.bare.pre_tokenizer = None, pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), letters])
         vocabulary = self.tokenizer.get_vocab()
         self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -68,13 +71,36 @@ class WordEncoder:
             raise ValueError("the ids of this tokenizer depend on the white space between words")
         self.folds = all(encode(c) == encode(c.lower()) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
         self.marks = {m: encode(m)[0] for m in MARKS if len(encode(m)) == 1 and encode(f"a{m}") == encode("a") + encode(m)}
-        if self.bare.encode("a unbelievable qxzvkjw").ids != encode("a unbelievable qxzvkjw"):
+        probe = " ".join(["unbelievable", "qxzvkjw", *map(chr, [*range(0x61, 0x7B), *range(0xDF, 0xF7), *range(0xF8, 0x100)])])
+        if self.bare.encode(probe, add_special_tokens=False).ids != encode(probe):
             self.bare = self.tokenizer
+        self.known = pa.array([], pa.string()), np.zeros(0, self.dtype), np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def _ids_of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of distinct words back to back, where each word's begin, and how many it has."""
+        """The ids of distinct words back to back, where each word's begin, and how many it has.
+
+        The words of the last texts are remembered.
+        """
+        known, old, old_starts, old_sizes = self.known
+        at = pc.index_in(words, known).fill_null(-1).to_numpy(zero_copy_only=False)
+        new = np.flatnonzero(at < 0)
+        flat, starts, sizes = self._learn(words.take(new))
+        all_starts, all_sizes = np.empty(len(words), np.int32), np.empty(len(words), np.int32)
+        all_starts[new], all_sizes[new] = starts, sizes
+        met = at >= 0
+        all_starts[met], all_sizes[met] = old_starts[at[met]] + len(flat), old_sizes[at[met]]
+        flat = np.concatenate([flat, old])
+        # what was not met again for a while goes, so that the memory stays about as large as two shards' words
+        idle = np.ones(len(known), bool)
+        idle[at[met]] = False
+        kept = np.flatnonzero(idle)[: max(0, REMEMBERED - len(words))]
+        again = np.r_[all_starts, old_starts[kept] + len(flat) - len(old)], np.r_[all_sizes, old_sizes[kept]]
+        self.known = pa.concat_arrays([words, known.take(kept)]), *_joined(flat, *again, np.full(len(words) + len(kept), -1))
+        return flat, all_starts, all_sizes
+
+    def _learn(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         flat, starts, sizes = [], np.zeros(len(words), np.int32), np.zeros(len(words), np.int32)
-        plain = pc.and_(pc.string_is_ascii(words), pc.ascii_is_lower(words)).to_numpy(zero_copy_only=False)
+        plain = pc.match_substring_regex(words, "^[a-zß-öø-ÿ]+$").to_numpy(zero_copy_only=False)
         letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
         done, at = pc.equal(words, "").to_numpy(zero_copy_only=False), 0
         # words of letters alone are encoded together and cut where words end
