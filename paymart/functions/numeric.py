@@ -11,12 +11,6 @@ TINYINT_MIN = 0
 TINYINT_MAX = 255
 
 
-def round_half_away(c: Column | str, scale: int = 2) -> Column:
-    """Round a decimal half away from zero (2.345 -> 2.35, -2.345 -> -2.35)."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.round(c, scale)
-
-
 def outside(c: Column | str, lo: int, hi: int) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return (c < F.lit(lo)) | (c > F.lit(hi))

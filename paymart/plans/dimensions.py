@@ -212,7 +212,7 @@ def _write_with_quarantine(
             metrics=change_metrics() if merged else None,
         )
     after = store.row_count(spec.name)
-    changes = {INSERTED: after - before} if not merged else observed_changes(store, spec.name) if changed else {UNCHANGED: before}
+    changes = {INSERTED: after - before} if not merged else observed_changes(store, spec.name) if changed else {UNCHANGED: rows.where(F.col(CHANGE) == UNCHANGED).count()}
     return LoadResult(
         spec.name, after, quarantined=store.rejected_rows(spec.name), loaded=True, changes=changes,
         written=(after - before if append else after) if changed else 0,
