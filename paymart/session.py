@@ -50,9 +50,3 @@ def load_clock(now: _dt.datetime | str | None = None) -> _dt.datetime:
 def ts_literal(now: _dt.datetime) -> Column:
     """A ``timestamp_ntz`` literal that never passes through the session time zone."""
     return F.lit(now.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-
-
-def date_literal(day: _dt.date | str) -> Column:
-    if isinstance(day, _dt.datetime):
-        day = day.date()
-    return F.lit(str(day)).cast("date")
