@@ -1,16 +1,16 @@
 """Benchmark decontamination by latent semantic retrieval.
 
 Benchmark items are cut into passages and weighted by TF-IDF, with document frequencies
-counted over the whole corpus.  A randomised singular value decomposition gives each of their
-words a short latent vector.  Every window of every document is projected with these vectors,
-and windows close to a passage by cosine are candidates.  A candidate counts as a leak if most
-of the passage's words come in the same order and its most telling words, which stand for the
-answer, are there too; that allows for small changes of wording.
+counted over the whole corpus.  One randomised singular value decomposition of all passages,
+whose products run as Spark jobs, gives every word a short latent vector.  Every window of
+every document is projected with these vectors, and windows close to a passage by cosine are
+candidates.  A candidate counts as a leak if most of the passage's words come in the same
+order and its most telling words, which stand for the answer, are there too; that allows for
+reworded passages.
 """
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,21 +21,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paymart.llm.neardup import hashed_words
+from paymart.llm.staging import stage
 
-#: Words of a passage at most; windows advance by a step and span two, so one holds any passage whole.
-PASSAGE, STEP, SPAN = 32, 32, 2
-#: Passages decomposed together, and the dimensions kept; a flat spectrum needs about as many as passages.
-BLOCK, RANK = 256, 192
+#: Words of a passage at most; windows advance by a step and span three, so one holds any passage whole.
+PASSAGE, STEP, SPAN = 32, 16, 3
+#: Dimensions of the latent space, and further ones that the random projection starts with.
+RANK, SPARE = 128, 16
 #: Benchmark items searched for in one pass over the corpus, which bounds what is broadcast.
 ITEMS_PER_PASS = 20_000
-COSINE, ORDERED, TELLING = 0.5, 0.75, 0.5
+COSINE, ORDERED, TELLING = 0.35, 0.6, 0.25
 #: Rarest words of a passage that stand for its answer.
 TELLING_WORDS = 4
+#: Items of fewer words, such as "yes", are leaks only in documents that are as short.
+LEAST_WORDS = 8
+#: Cosines of windows and passages worked out at a time.
+COSINES = 1 << 22
 
 
 @dataclass
 class Passages:
-    """A block of passages: their word hashes, items, latent vectors and those of the vocabulary."""
+    """Passages to search for: their items, words, latent vectors and those of the vocabulary."""
 
     items: list[int]
     words: list[np.ndarray]
@@ -68,53 +73,65 @@ def _places(vocabulary: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.where(known, place, len(vocabulary))
 
 
-def decompose(rows: np.ndarray, rank: int) -> np.ndarray:
-    """Right singular vectors (terms by rank) of a passages-by-terms table, by random projection."""
-    rank = min(rank, *rows.shape)
-    sample = rows @ np.random.default_rng(5).standard_normal((rows.shape[1], min(rows.shape[1], rank + 16)))
-    basis = np.linalg.qr(rows @ (rows.T @ sample))[0]
-    return np.linalg.svd(basis.T @ rows, full_matrices=False)[2][:rank].T
+def _product(entries: DataFrame, matrix: np.ndarray, row: str, column: str, rows: int) -> np.ndarray:
+    """The sparse table (row, column, weight) times a matrix with one line per column."""
+    shared = entries.sparkSession.sparkContext.broadcast(matrix.astype("f4"))
 
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, column_at, weight = (c.to_numpy() for c in batch.columns)
+            at, first = np.unique(at, return_index=True)
+            sums = np.add.reduceat(weight[:, None].astype("f4") * shared.value[column_at], first) if len(at) else weight
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (at, sums)], ["at", "sums"])
+
+    total = np.zeros((rows, matrix.shape[1]), "f4")
+    ordered = entries.select(row, column, "weight").repartition(row).sortWithinPartitions(row)
+    for part in ordered.mapInArrow(multiply, "at binary, sums binary").collect():
+        total[np.frombuffer(part.at, np.int64)] += np.frombuffer(part.sums, "f4").reshape(-1, matrix.shape[1])
+    return total
 
-def telling_words(table: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """Places of each passage's rarest distinct words in its block's vocabulary; -1 where it has fewer."""
-    rarest = np.argsort(-((table > 0) * idf), axis=1, kind="stable")[:, :TELLING_WORDS]
-    return np.where(np.take_along_axis(table, rarest, axis=1) > 0, rarest, -1)
 
+def decompose(entries: DataFrame, passages: int, terms: int, rank: int) -> np.ndarray:
+    """Right singular vectors (terms by rank at most) of a sparse table (passage, term, weight).
 
-def passage_blocks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Blocks of passages with their latent vectors, each decomposed by a task of its own; one pickled row each."""
+    Passages are projected on random directions, once more after a power iteration; the small
+    table that is left is decomposed on the driver.
+    """
+    sample = np.random.default_rng(5).standard_normal((terms, min(terms, rank + SPARE)))
+    basis = np.linalg.qr(_product(entries, sample, "passage", "term", passages))[0]
+    again = _product(entries, basis, "term", "passage", terms)
+    basis = np.linalg.qr(_product(entries, again, "passage", "term", passages))[0]
+    small = _product(entries, basis, "term", "passage", terms)
+    squares, turn = np.linalg.eigh(small.T.astype("f8") @ small)
+    kept = np.flatnonzero(squares > 1e-6 * squares[-1])[-rank:]
+    return small @ (turn[:, kept] / np.sqrt(squares[kept])).astype("f4")
+
+
+def passage_space(docs: DataFrame, benchmark: DataFrame) -> Passages | None:
+    """The latent space of all passages of a benchmark; None if it has no words."""
     items = benchmark.where("text is not null and item_id is not null").select("item_id", "text").distinct().toPandas()
     words = [w[a:b] for w, at in hashed_words(pa.array(items["text"], pa.string())) for a, b in zip(at[:-1], at[1:])]
     parts = [(int(i), part) for i, w in zip(items["item_id"], words) if len(w) for part in np.array_split(w, -(-len(w) // PASSAGE))]
-    vocabulary = np.unique(np.concatenate([w for _, w in parts])) if parts else np.zeros(0, np.uint64)
     if not parts:
-        return docs.sparkSession.createDataFrame([], "block binary")
-    n = docs.count()
+        return None
+    vocabulary = np.unique(np.concatenate([w for _, w in parts]))
     often = np.ones(len(vocabulary))
     for term, documents in document_frequencies(docs, vocabulary).collect():
         often[term] = max(1, documents)
-    weight = np.log(1 + n / often)
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in batch.column(0).to_pylist():
-                own = parts[k * BLOCK : (k + 1) * BLOCK]
-                terms = np.unique(np.concatenate([w for _, w in own]))
-                idf = weight[np.searchsorted(vocabulary, terms)]
-                table = np.zeros((len(own), len(terms)))
-                for row, (_, w) in zip(table, own):
-                    np.add.at(row, np.searchsorted(terms, w), 1)
-                vectors = decompose(table * idf, RANK) * idf[:, None]
-                latent = table @ vectors
-                telling = telling_words(table, idf)
-                latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-                padded = np.r_[vectors, np.zeros((1, vectors.shape[1]))].astype("f4")
-                block = Passages([i for i, _ in own], [w for _, w in own], telling, terms, padded, latent.astype("f4"))
-                yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(block)], pa.binary())], ["block"])
-
-    blocks = -(-len(parts) // BLOCK)
-    return docs.sparkSession.range(0, blocks, 1, blocks).mapInArrow(build, "block binary")
+    idf = np.log(1 + docs.count() / often)
+    held = [np.unique(np.searchsorted(vocabulary, w), return_counts=True) for _, w in parts]
+    term, times = (np.concatenate(x) for x in zip(*held))
+    passage = np.repeat(np.arange(len(parts)), [len(places) for places, _ in held])
+    table = pa.table({"passage": passage, "term": term, "weight": times * idf[term]})
+    entries = stage(docs.sparkSession.createDataFrame(table), "passages")
+    vectors = (decompose(entries, len(parts), len(vocabulary), RANK) * idf[:, None]).astype("f4")
+    latent = np.stack([n @ vectors[places] for places, n in held])
+    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+    telling = np.full((len(parts), TELLING_WORDS), -1)
+    for own, (places, _) in zip(telling, held):
+        rarest = places[np.argsort(-idf[places], kind="stable")[:TELLING_WORDS]]
+        own[: len(rarest)] = rarest
+    return Passages([i for i, _ in parts], [w for _, w in parts], telling, vocabulary, vectors, latent.astype("f4"))
 
 
 def ordered_share(passage: np.ndarray, window: np.ndarray) -> float:
@@ -147,13 +164,21 @@ def _step_vectors(step: np.ndarray, place: np.ndarray, steps: int, terms: np.nda
     return vectors
 
 
-def _search(words: np.ndarray, at: np.ndarray, block: Passages) -> Iterator[tuple[int, int, int, float]]:
+def _close(windows: np.ndarray, latent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(window, passage) of all pairs that are close by cosine; passages have length 1."""
+    windows = windows / np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
+    size = max(1, COSINES // len(latent))
+    found = [np.nonzero(windows[k : k + size] @ latent.T >= COSINE) for k in range(0, len(windows), size)]
+    return np.concatenate([w + k * size for k, (w, _) in enumerate(found)]), np.concatenate([p for _, p in found])
+
+
+def _search(words: np.ndarray, at: np.ndarray, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
     """(text, item, first word of the window, ordered share) of each leak in a run of texts.
 
     Text k has the words from at[k] to at[k + 1]; windows never reach into the next text.
     """
-    place = _places(block.vocabulary, words)
-    known = np.flatnonzero(place < len(block.vocabulary))
+    place = _places(passages.vocabulary, words)
+    known = np.flatnonzero(place < len(passages.vocabulary))
     if not len(known):
         return
     place = place[known]
@@ -162,16 +187,18 @@ def _search(words: np.ndarray, at: np.ndarray, block: Passages) -> Iterator[tupl
     text_of = np.repeat(np.arange(len(steps)), steps)
     owner = np.searchsorted(at, known, side="right") - 1
     step = begins[owner] + (known - at[owner]) // STEP
-    single = _step_vectors(step, place, len(text_of), block.terms)
+    single = _step_vectors(step, place, len(text_of), passages.terms)
     windows = single.copy()
     for k in range(1, SPAN):
         windows[:-k] += single[k:] * (text_of[k:] == text_of[:-k])[:, None]
-    length = np.maximum(np.linalg.norm(windows, axis=1), 1e-9)
-    window, passage = np.nonzero(windows @ block.latent.T >= COSINE * length[:, None])
+    window, passage = _close(windows, passages.latent)
+    short = np.array([len(w) < LEAST_WORDS for w in passages.words])[passage]
+    fits = ~short | (np.diff(at)[text_of[window]] < LEAST_WORDS)
+    window, passage = window[fits], passage[fits]
 
     # Telling words of a passage that its window holds; short lists are filled up with -1.
-    here, size = np.sort(step * len(block.vocabulary) + place), len(block.vocabulary)
-    telling = block.telling[passage]
+    here, size = np.sort(step * len(passages.vocabulary) + place), len(passages.vocabulary)
+    telling = passages.telling[passage]
     held = np.zeros(telling.shape, bool)
     for k in range(SPAN):
         near = np.minimum(window + k, len(text_of) - 1)
@@ -182,38 +209,39 @@ def _search(words: np.ndarray, at: np.ndarray, block: Passages) -> Iterator[tupl
     for w, p in zip(window[enough].tolist(), passage[enough].tolist()):
         text = int(text_of[w])
         first = int(w - begins[text]) * STEP
-        share = ordered_share(block.words[p], words[at[text] + first : min(at[text] + first + SPAN * STEP, at[text + 1])])
+        share = ordered_share(passages.words[p], words[at[text] + first : min(at[text] + first + SPAN * STEP, at[text + 1])])
         if share >= ORDERED:
-            yield text, block.items[p], first, share
+            yield text, passages.items[p], first, share
 
 
-def _leaks(texts: pa.Array, blocks: list[Passages]) -> Iterator[tuple[int, int, int, float]]:
+def _leaks(texts: pa.Array, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
     """(row, item, first word, ordered share) of all leaks in a batch of texts."""
     row = 0
     for words, at in hashed_words(texts):
-        for block in blocks:
-            for text, *leak in _search(words, at, block):
-                yield (row + text, *leak)
+        for text, *leak in _search(words, at, passages):
+            yield (row + text, *leak)
         row += len(at) - 1
 
 
-def _searched_blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Broadcast]:
+def _searched_passages(docs: DataFrame, benchmark: DataFrame) -> Iterator[Broadcast]:
     """The benchmark's passages, as one broadcast for each pass over the corpus."""
     passes = -(-benchmark.count() // ITEMS_PER_PASS)
     for k in range(passes):
-        part = benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k)
-        yield docs.sparkSession.sparkContext.broadcast([pickle.loads(r.block) for r in passage_blocks(docs, part).collect()])
+        found = passage_space(docs, benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k))
+        if found is not None:
+            yield docs.sparkSession.sparkContext.broadcast(found)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
     """(key, item_id, first_word, share): benchmark items found in documents, best place of each.
 
     Null and empty texts hold no leaks; null or empty items and items without an id are not
-    searched for.  A benchmark larger than ITEMS_PER_PASS is searched for in several passes.
+    searched for, and items of fewer than LEAST_WORDS words only in documents as short as that.
+    A benchmark larger than ITEMS_PER_PASS is searched for in several passes.
     """
     schema = f"`{key}` {docs.schema[key].dataType.simpleString()}, item_id long, first_word long, share double"
     found = docs.sparkSession.createDataFrame([], schema)
-    for shared in _searched_blocks(docs, benchmark):
+    for shared in _searched_passages(docs, benchmark):
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -230,7 +258,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> Da
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     text, kept = docs.columns.index("text"), docs
-    for shared in _searched_blocks(docs, benchmark):
+    for shared in _searched_passages(docs, benchmark):
 
         def sift(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
