@@ -165,9 +165,11 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     A document used whole keeps its text as it is; one used in part keeps the runs of words
     taken, in order.  ``n_chars``, where there is one, is counted anew.  Columns of the input
-    are returned unchanged otherwise.
+    are returned unchanged otherwise, whatever their names.
     """
-    mix = mix_sources(docs.drop("size"))
+    own = ["doc_id", "source", "text"]
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in own]
+    mix = mix_sources(docs.select(*own, F.struct(F.lit(0).alias("_pm_none"), *others).alias("_pm_others")))
     uses = mix.pieces.groupBy("_pm_row", "epoch").agg(
         F.sum("words").alias("_words"), F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("_runs")
     )
@@ -181,6 +183,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
         .withColumn("_tokens", F.when(~whole, tokens))
         .withColumn("text", F.when(whole, F.col("text")).otherwise(taken))
     )
-    if "n_chars" in docs.columns:
-        used = used.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return used.select(*docs.columns)
+    columns = {c: F.col(c) if c in own else F.col("_pm_others").getField(c) for c in docs.columns}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return used.select(*[column.alias(c) for c, column in columns.items()])
