@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -37,6 +38,9 @@ CSS_COMMENT, CSS_PART = re.compile(r"/\*.*?\*/", re.S), re.compile(r"([^{}]*)([{
 SCREEN = {"width": 1280, "height": 800}
 SIZE = re.compile(r"\(\s*(?:(min|max)-)?(width|height)\s*(:|[<>]=?)\s*([\d.]+)(px|r?em)?\s*\)")
 BLANKS = re.compile(r"[ \t\n\r\f]+")
+NUMBER = re.compile(r"\s*([+-]?\d{1,9})")
+#: Columns and rows that one table cell may span.
+WIDEST, TALLEST = 1_000, 65_534
 
 
 def _on_screen(condition: str) -> bool:
@@ -217,6 +221,45 @@ def _rows(table: Node, hidden: set[str]) -> tuple[list[list[Node]], list[Node |
     return [r for r in rows if r], beside
 
 
+def _number(node: Node, name: str, default: int) -> int:
+    found = NUMBER.match(node.attrs.get(name) or "")
+    return int(found[1]) if found else default
+
+
+def _grid(rows: list[list[Node]]) -> list[list[tuple[int, int, Node]]]:
+    """(first column, columns, cell) of each row's cells; cells of earlier rows may reach down and keep their columns."""
+    grid, held = [], {}
+    for row in rows:
+        column, placed, down = 0, [], {}
+        for cell in row:
+            while column in held:
+                column += 1
+            wide, tall = min(max(1, _number(cell, "colspan", 1)), WIDEST), _number(cell, "rowspan", 1) or TALLEST
+            placed.append((column, wide, cell))
+            if tall > 1:
+                down |= dict.fromkeys(range(column, column + wide), tall)
+            column += wide
+        held = {c: left - 1 for c, left in (held | down).items() if left > 1}
+        grid.append(placed)
+    return grid
+
+
+def _table_lines(cells: list[list[tuple[int, int, str]]]) -> list[str]:
+    """Aligned lines of (first column, columns, text); a wide text stretches the last column it spans."""
+    widths = [0] * max(column + wide for row in cells for column, wide, _ in row)
+    for column, wide, text in sorted((c for row in cells for c in row), key=lambda c: c[1]):
+        room = sum(widths[column : column + wide]) + 2 * (wide - 1)
+        widths[column + wide - 1] += max(0, len(text) - room)
+    begins = [0, *accumulate(w + 2 for w in widths)]
+    lines = []
+    for row in cells:
+        line = ""
+        for column, _, text in row:
+            line = line.ljust(begins[column]) + text
+        lines.append(line.rstrip())
+    return lines
+
+
 def render(root: Node, hidden: set[str], depth: int = 0) -> str:
     """Write the visible text of a tree; nested lists are indented, table columns aligned."""
     page = Page()
@@ -237,22 +280,21 @@ def render(root: Node, hidden: set[str], depth: int = 0) -> str:
                 stack.append(("line", item.tag in APART and not (item.tag in ("ul", "ol") and lists), ()))
             if item.tag == "table" and depth < 20 and (found := _rows(item, hidden))[0]:
                 rows, beside = found
-                cells = [[BLANKS.sub(" ", render(c, hidden, depth + 1)).strip() for c in row] for row in rows]
-                widths = [max(len(r[k]) for r in cells if k < len(r)) for k in range(max(map(len, cells)))]
+                cells = [[(k, wide, BLANKS.sub(" ", render(c, hidden, depth + 1)).strip()) for k, wide, c in row] for row in _grid(rows)]
                 for text in render(Node("table", {}, beside), hidden, depth + 1).splitlines():  # caption and stray text
                     page.text(text)
                     page.new_line()
-                for row in cells:
-                    page._add("  ".join(t.ljust(w) for t, w in zip(row, widths)).rstrip())
+                for line in _table_lines(cells):
+                    page._add(line)
                     page.new_line()
                 continue
             if item.tag in ("ul", "ol"):
-                inner = (*lists, [item.tag, 0])
+                inner = (*lists, [item.tag, _number(item, "start", 1) - 1])
             elif item.tag == "pre":
                 inner = (*lists, "pre")
             elif item.tag == "li":
                 own = next((x for x in reversed(lists) if isinstance(x, list)), ["ul", 0])
-                own[1] += 1
+                own[1] = _number(item, "value", own[1] + 1)
                 page._add("  " * max(0, sum(isinstance(x, list) for x in lists) - 1) + (f"{own[1]}. " if own[0] == "ol" else "- "))
             stack += [("open", c, inner) for c in reversed(item.children)]
     return page.result()
