@@ -8,7 +8,6 @@ mean over all its windows.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +23,11 @@ WINDOW, WIDTHS, FILTERS, DEPTH = 128, (2, 3, 4), 12, 8
 MAX_TRAINING, WINDOWS_EACH = 3_000, 6
 STEPS, BATCH, RATE = 700, 128, 0.01
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter of any script; digits, fractions and raised numbers are none."""
+    return any(map(str.isalpha, text))
 
 
 def windows_of(text: str) -> np.ndarray:
@@ -111,16 +114,23 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str]) -> Byte
 
 
 def fit_languages(docs: DataFrame) -> ByteNetwork | None:
-    """Learn from the text and lang of at most MAX_TRAINING documents; None if there are none."""
+    """Learn from the text and lang of at most MAX_TRAINING documents; None if there are none.
+
+    Every language gives up to an equal share of them, so rare languages are learned too.
+    """
     known = docs.where("text is not null and lang is not null").select("doc_id", "lang", "text")
+    counts = known.groupBy("lang").count().collect()
+    if not counts:
+        return None
+    shares = F.create_map(*[F.lit(x) for lang, n in counts for x in (lang, min(1.0, MAX_TRAINING / len(counts) / n))])
     part = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000))
-    kept = known.where(part < 1_000_000 * min(1.0, MAX_TRAINING / max(1, known.count())))
+    kept = known.where(part < 1_000_000 * shares[F.col("lang")])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, rows = [], []
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if LETTER.search(text):
+                if has_letter(text):
                     all_of = windows_of(text)
                     for k in sorted({int(k) for k in np.linspace(0, len(all_of) - 1, WINDOWS_EACH)}):
                         langs.append(lang)
@@ -149,7 +159,7 @@ def identify(docs: DataFrame, network: ByteNetwork | None, key: str = "doc_id")
         for batch in batches:
             langs, scores = [], []
             for text in batch.column(1).to_pylist():
-                if not net or not text or not LETTER.search(text):
+                if not net or not text or not has_letter(text):
                     langs.append(UNDETERMINED)
                     scores.append(0.0)
                     continue

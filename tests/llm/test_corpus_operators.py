@@ -263,6 +263,59 @@ def test_leaks_are_found_and_clean_documents_kept(spark):
     assert {r.doc_id for r in decontamination.without_leaks(table, benchmark).collect()} == {3, 9, 10}
 
 
+def test_reworded_passages_are_leaks_and_short_items_are_not(spark):
+    """Made-up passages with every third word replaced; an item of one word is found only where it stands alone."""
+    rng = random.Random(9)
+    items = [made_up_text(rng, 30) for _ in range(40)]
+    texts = []
+    for item in items:
+        words = item.split()
+        words[::3] = made_up_text(rng, 10).split()
+        texts.append(made_up_text(rng, 100) + " " + " ".join(words) + " yes " + made_up_text(rng, 60))
+    texts += ["Yes", *(made_up_text(rng, 200) + " yes" for _ in range(20))]
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate([*items, "yes"])], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(table, benchmark).collect()}
+    assert (40, 40) in found and all(doc == item for doc, item in found)
+    assert len(found) >= 0.9 * 41
+
+
+def test_decomposition_finds_the_directions_of_a_low_rank_table(spark):
+    rng = np.random.default_rng(2)
+    table = rng.standard_normal((50, 4)) @ rng.standard_normal((4, 70))
+    row, column = np.indices(table.shape)
+    rows = zip(row.ravel().tolist(), column.ravel().tolist(), table.ravel().tolist())
+    entries = spark.createDataFrame(list(rows), "passage long, term long, weight double")
+    vectors = decontamination.decompose(entries, *table.shape, rank=8)
+    assert vectors.shape == (70, 4)
+    assert np.allclose(vectors.T @ vectors, np.eye(4), atol=1e-3)
+    assert np.allclose(table @ vectors @ vectors.T, table, atol=1e-2)
+
+
+def test_tables_keep_columns_under_spanning_cells_and_lists_their_numbers():
+    table = (
+        "<table><tr><th colspan=2>Both names<th>Age<tr><td rowspan=2>Al<td>B<td>3<tr><td>Cy<td>40"
+        "<tr><td colspan=3>a note that is wider than all columns</table>"
+    )
+    assert html.visible_text(table).splitlines() == [
+        "Both names  Age", "Al  B       3", "    Cy      40", "a note that is wider than all columns",
+    ]
+    assert html.visible_text("<ol start=5><li>a<li>b<li value=9>c<li>d</ol>") == "5. a\n6. b\n9. c\n10. d"
+
+
+def test_mix_returns_columns_named_like_its_own(spark):
+    rows = [(k, "a b c", "s", 99, "mine", 7.5) for k in range(3)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, size int, target string, `a.b` double")
+    found = mixing.mixed_documents(table)
+    assert found.schema.names == table.schema.names
+    assert sorted(map(tuple, found.collect())) == rows
+
+
+def test_numbers_in_small_type_are_no_letters():
+    assert not any(map(language.has_letter, ("² ½ 12 _", "", "Ⅷ")))
+    assert all(map(language.has_letter, ("1 é", "語")))
+
+
 def test_empty_tables_give_empty_results(spark, docs, tmp_path):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
