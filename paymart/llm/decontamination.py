@@ -29,7 +29,10 @@ PASSAGE, STEP, SPAN = 32, 16, 3
 RANK, SPARE = 128, 16
 #: Benchmark items searched for in one pass over the corpus, which bounds what is broadcast.
 ITEMS_PER_PASS = 20_000
-COSINE, ORDERED, TELLING = 0.35, 0.6, 0.25
+#: A candidate's least cosine, and how much of the passage's latent vector its window must reach.
+COSINE, REACHED = 0.45, 0.4
+#: Least shares of a passage's words in order, and of its telling words.
+ORDERED, TELLING = 0.6, 0.25
 #: Rarest words of a passage that stand for its answer.
 TELLING_WORDS = 4
 #: Items of fewer words, such as "yes", are leaks only in documents that are as short.
@@ -48,6 +51,7 @@ class Passages:
     vocabulary: np.ndarray
     terms: np.ndarray
     latent: np.ndarray
+    length: np.ndarray
 
 
 def document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
@@ -91,8 +95,8 @@ def _product(entries: DataFrame, matrix: np.ndarray, row: str, column: str, rows
     return total
 
 
-def decompose(entries: DataFrame, passages: int, terms: int, rank: int) -> np.ndarray:
-    """Right singular vectors (terms by rank at most) of a sparse table (passage, term, weight).
+def decompose(entries: DataFrame, passages: int, terms: int, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """Right singular vectors (terms by rank at most) and singular values of a sparse table (passage, term, weight).
 
     Passages are projected on random directions, once more after a power iteration; the small
     table that is left is decomposed on the driver.
@@ -104,7 +108,8 @@ def decompose(entries: DataFrame, passages: int, terms: int, rank: int) -> np.nd
     small = _product(entries, basis, "term", "passage", terms)
     squares, turn = np.linalg.eigh(small.T.astype("f8") @ small)
     kept = np.flatnonzero(squares > 1e-6 * squares[-1])[-rank:]
-    return small @ (turn[:, kept] / np.sqrt(squares[kept])).astype("f4")
+    values = np.sqrt(squares[kept])
+    return small @ (turn[:, kept] / values).astype("f4"), values
 
 
 def passage_space(docs: DataFrame, benchmark: DataFrame) -> Passages | None:
@@ -124,14 +129,17 @@ def passage_space(docs: DataFrame, benchmark: DataFrame) -> Passages | None:
     passage = np.repeat(np.arange(len(parts)), [len(places) for places, _ in held])
     table = pa.table({"passage": passage, "term": term, "weight": times * idf[term]})
     entries = stage(docs.sparkSession.createDataFrame(table), "passages")
-    vectors = (decompose(entries, len(parts), len(vocabulary), RANK) * idf[:, None]).astype("f4")
+    # Directions count alike, or the words that a whole language shares would make all its texts close.
+    vectors, values = decompose(entries, len(parts), len(vocabulary), RANK)
+    vectors = (vectors / values * idf[:, None]).astype("f4")
     latent = np.stack([n @ vectors[places] for places, n in held])
-    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+    length = np.maximum(np.linalg.norm(latent, axis=1), 1e-9).astype("f4")
+    latent /= length[:, None]
     telling = np.full((len(parts), TELLING_WORDS), -1)
     for own, (places, _) in zip(telling, held):
         rarest = places[np.argsort(-idf[places], kind="stable")[:TELLING_WORDS]]
         own[: len(rarest)] = rarest
-    return Passages([i for i, _ in parts], [w for _, w in parts], telling, vocabulary, vectors, latent.astype("f4"))
+    return Passages([i for i, _ in parts], [w for _, w in parts], telling, vocabulary, vectors, latent.astype("f4"), length)
 
 
 def ordered_share(passage: np.ndarray, window: np.ndarray) -> float:
@@ -164,11 +172,14 @@ def _step_vectors(step: np.ndarray, place: np.ndarray, steps: int, terms: np.nda
     return vectors
 
 
-def _close(windows: np.ndarray, latent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(window, passage) of all pairs that are close by cosine; passages have length 1."""
-    windows = windows / np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
+def _close(windows: np.ndarray, latent: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(window, passage) of all pairs close by cosine whose window reaches far enough along the passage's vector."""
+    least = COSINE * np.linalg.norm(windows, axis=1, keepdims=True)
     size = max(1, COSINES // len(latent))
-    found = [np.nonzero(windows[k : k + size] @ latent.T >= COSINE) for k in range(0, len(windows), size)]
+    found = [
+        np.nonzero(windows[k : k + size] @ latent.T >= np.maximum(least[k : k + size], REACHED * length))
+        for k in range(0, len(windows), size)
+    ]
     return np.concatenate([w + k * size for k, (w, _) in enumerate(found)]), np.concatenate([p for _, p in found])
 
 
@@ -191,7 +202,7 @@ def _search(words: np.ndarray, at: np.ndarray, passages: Passages) -> Iterator[t
     windows = single.copy()
     for k in range(1, SPAN):
         windows[:-k] += single[k:] * (text_of[k:] == text_of[:-k])[:, None]
-    window, passage = _close(windows, passages.latent)
+    window, passage = _close(windows, passages.latent, passages.length)
     short = np.array([len(w) < LEAST_WORDS for w in passages.words])[passage]
     fits = ~short | (np.diff(at)[text_of[window]] < LEAST_WORDS)
     window, passage = window[fits], passage[fits]

@@ -286,7 +286,8 @@ def test_decomposition_finds_the_directions_of_a_low_rank_table(spark):
     row, column = np.indices(table.shape)
     rows = zip(row.ravel().tolist(), column.ravel().tolist(), table.ravel().tolist())
     entries = spark.createDataFrame(list(rows), "passage long, term long, weight double")
-    vectors = decontamination.decompose(entries, *table.shape, rank=8)
+    vectors, values = decontamination.decompose(entries, *table.shape, rank=8)
+    assert np.allclose(np.sort(values)[::-1], np.linalg.svd(table)[1][:4], rtol=1e-3)
     assert vectors.shape == (70, 4)
     assert np.allclose(vectors.T @ vectors, np.eye(4), atol=1e-3)
     assert np.allclose(table @ vectors @ vectors.T, table, atol=1e-2)
