@@ -7,6 +7,8 @@ which ids arrive more than once, and how each column is filled.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -353,34 +355,40 @@ def timecard_week_mismatches(ex: Extracts) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------- profiles
+#: Columns that one aggregate of the profile counts distinct values of.
+PROFILED_TOGETHER = 4
+
+
 def extract_profile(ex: Extracts) -> DataFrame:
-    """Rows, nulls and exact distinct non-null values of every column of every extract."""
+    """Rows, nulls and exact distinct non-null values of every column of every extract.
+
+    Counting distinct values keeps one row per value, as wide as all columns counted together, so
+    a wide extract is profiled a few columns at a time.
+    """
     parts = []
     for name in EXTRACT_NAMES:
-        df = ex[name]
-        cols = [f.name for f in EXTRACT_SCHEMAS[name].fields]
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, c in enumerate(cols):
-            aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
-            aggs.append(F.countDistinct(F.col(c)).alias(f"_d{i}"))
-        wide = df.agg(*aggs)
-        stack = ", ".join(f"'{c}', `_nn{i}`, `_d{i}`" for i, c in enumerate(cols))
-        long = wide.selectExpr(
-            "_rows", f"stack({len(cols)}, {stack}) as (column_name, non_null, distinct_count)"
-        )
-        parts.append(
-            long.select(
-                F.lit(name).alias("table_name"),
-                "column_name",
-                F.col("_rows").cast("bigint").alias("row_count"),
-                (F.col("_rows") - F.col("non_null")).cast("bigint").alias("null_count"),
-                F.col("distinct_count").cast("bigint"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        columns = [f.name for f in EXTRACT_SCHEMAS[name].fields]
+        for first in range(0, len(columns), PROFILED_TOGETHER):
+            parts.append(_profiled(ex[name], name, columns[first : first + PROFILED_TOGETHER]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _profiled(df: DataFrame, name: str, cols: list[str]) -> DataFrame:
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, c in enumerate(cols):
+        aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
+        aggs.append(F.countDistinct(F.col(c)).alias(f"_d{i}"))
+    stack = ", ".join(f"'{c}', `_nn{i}`, `_d{i}`" for i, c in enumerate(cols))
+    long = df.agg(*aggs).selectExpr(
+        "_rows", f"stack({len(cols)}, {stack}) as (column_name, non_null, distinct_count)"
+    )
+    return long.select(
+        F.lit(name).alias("table_name"),
+        "column_name",
+        F.col("_rows").cast("bigint").alias("row_count"),
+        (F.col("_rows") - F.col("non_null")).cast("bigint").alias("null_count"),
+        F.col("distinct_count").cast("bigint"),
+    )
 
 
 # ------------------------------------------------------------------------ approximations

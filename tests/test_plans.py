@@ -88,3 +88,9 @@ def test_heavy_plans_have_no_nested_loops_python_or_single_partition(spark, mart
         plan = _plan(df)
         for banned in ("NestedLoopJoin", "CartesianProduct", "EvalPython", "SinglePartition"):
             assert banned not in plan, f"{name}: {banned}"
+
+
+def test_profile_counts_few_columns_together(spark, data_dir):
+    plan = X.extract_profile(Extracts(spark, os.path.join(data_dir, "sf0.001")))._jdf.queryExecution().optimizedPlan().toString()
+    widths = [made.count(",") + 1 for made in re.findall(r"Expand .*\], \[([^\]]*)\]", plan)]
+    assert widths and max(widths) <= 2 * X.PROFILED_TOGETHER + 1
