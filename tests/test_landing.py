@@ -15,7 +15,7 @@ from paymart.plans import mart as M
 from paymart.plans import specs as S
 from paymart.plans.incremental import incremental_payroll_details
 from paymart.plans.mart_reports import reference_audit
-from paymart.plans.merge import store_changes
+from paymart.plans.merge import changes_table, store_changes
 from paymart.sources.extracts import EXTRACT_SCHEMAS, Extracts, ExtractSchemaError, read_extract
 from paymart.sources.store import MartStore
 from paymart.streaming.jobs import stream_payroll_details_upsert
@@ -183,3 +183,21 @@ def test_a_late_file_of_a_loaded_day_is_loaded(spark, tmp_path):
         payroll_line(spark, number, f"note {number}", landed).write.mode("append").parquet(lines)
         incremental_payroll_details(spark, folder, mart, NOW)
         assert texts_by_line(MartStore(spark, mart)) == {n: f"note {n}" for n in range(1, number + 1)}
+
+
+def test_far_spread_ids_make_few_ranges(spark, tmp_path):
+    store = MartStore(spark, str(tmp_path / "mart"), ids_per_range=10)
+    store.write("T", spark.range(-5000, 400_000, 500), id_ranges="id")
+    folders = [f for f in os.listdir(store.location("T")) if f.startswith("ids_by_")]
+    assert 100 < len(folders) <= 200
+    assert store.read("T").count() == store.row_count("T") == 810
+    assert store.read_ranges("T", [spark.range(1).select(store.id_range("T", "id")).first()[0]]).where("id = 0").count() == 1
+
+
+def test_an_empty_table_takes_its_first_changes_directly(spark, tmp_path):
+    store = MartStore(spark, str(tmp_path / "mart"))
+    rows = keyed(spark, [(1, "a", "inserted"), (2, "b", "inserted")])
+    schema = rows.drop("_pm_change").schema
+    store.create_if_absent("T", schema)
+    assert store_changes(store, "T", rows, "id", schema) == ({"inserted": 2}, 2)
+    assert not store.exists(changes_table("T")) and sorted(map(tuple, store.read("T").collect())) == [(1, "a"), (2, "b")]
