@@ -8,9 +8,11 @@ import pytest
 from helpers import NOW, extract_row, write_extracts
 
 from paymart import jobs
+from paymart.plans import facts
 from paymart.plans import mart as M
 from paymart.plans.comparison import compare_marts
 from paymart.plans.dimensions import refresh_comments, rehash_comments
+from paymart.plans.incremental import incremental_payroll_details
 from paymart.plans.members import add_missing_dimension_rows
 from paymart.plans.mart_reports import comment_dictionary_audit
 from paymart.plans.nightly import nightly_update
@@ -120,6 +122,15 @@ def test_fact_loads_give_the_expected_rows(spark, folder, store):
     assert set(by_key(store, "PayrollDetails", "PayrollDetailsID", "ETL_CreatedDate").values()) == {(LATER,)}
 
 
+def test_large_dictionary_gives_lines_the_same_comments(spark, folder, store, monkeypatch):
+    wanted = by_key(store, "PayrollDetails", "PayrollDetailsID", "PayBillCommentID")
+    monkeypatch.setattr(facts, "SMALL_DICTIONARY", 1)
+    M.truncate_reload_payroll_details(spark, folder, store.root, LATER)
+    assert by_key(store, "PayrollDetails", "PayrollDetailsID", "PayBillCommentID") == wanted and wanted[1] != (None,)
+    incremental_payroll_details(spark, folder, str(store.root) + "-by-day", NOW)
+    assert by_key(MartStore(spark, str(store.root) + "-by-day"), "PayrollDetails", "PayrollDetailsID", "PayBillCommentID") == wanted
+
+
 def test_purged_timecards_stay_away(spark, folder, store):
     found = {r.table_name: (r.removed, r.kept) for r in purge_old_timecards(store, DAY(2022, 1, 1)).collect()}
     after = {"PayDetails": 5, "registry": 5, "Comments": 1, "PayrollDetails": 3, "OtherPayments_Pay": 1, "OtherPayments_Bill": 1, "Timecards": 1}
