@@ -17,6 +17,7 @@ from paymart.plans.members import add_missing_dimension_rows
 from paymart.plans.mart_reports import comment_dictionary_audit
 from paymart.plans.nightly import nightly_update
 from paymart.plans.retention import purge_old_timecards
+from paymart.sources import store as stored
 from paymart.sources.extracts import Extracts, extract_path
 from paymart.sources.store import MartStore
 
@@ -131,6 +132,31 @@ def test_large_dictionary_gives_lines_the_same_comments(spark, folder, store, mo
     assert by_key(MartStore(spark, str(store.root) + "-by-day"), "PayrollDetails", "PayrollDetailsID", "PayBillCommentID") == wanted
 
 
+def test_first_loads_move_rows_once_and_keep_the_current_side(spark, tmp_path, monkeypatch):
+    # made-up payments and lines: payment 1 has moved to the bill side, payment 300000 has left it
+    both = [(1, V1, True, False), (1, V2, False, True), (300000, V1, True, True), (300000, V2, True, False)]
+    names = ("OtherPaymentID", "SourceModifiedDate", "IsPaySide", "IsBillSide")
+    moved = [extract_row("other_payments", **dict(zip(names, row, strict=True)), StatusTypeID=2, StatusID=7, Amount=Decimal(n)) for n, row in enumerate(both)]
+    lines = [line(n, v, TimeCardID=100, Amount=Decimal(n + v.day)) for n in (1, 2, 150000, 300000) for v in (V2, V1)]
+    folder = write_extracts(spark, str(tmp_path / "in"), {**TABLES, "other_payments": moved, "payroll_details": lines})
+    plans, ordered = [], stored._clustered
+
+    def noted(df, keys, *more):
+        out = ordered(df, keys, *more)
+        if "PayBillTypeID" in df.columns and "TimeCardID" in df.columns:
+            plans.append(out._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(stored, "_clustered", noted)
+    store = MartStore(spark, str(tmp_path / "mart"))
+    M.refresh_mart_tables(store, Extracts(spark, folder), NOW)
+    assert by_key(store, "OtherPayments_Pay", "OtherPaymentID", "Amount") == {300000: (Decimal(3),)}
+    assert by_key(store, "OtherPayments_Bill", "OtherPaymentID", "Amount") == {1: (Decimal(1),)}
+    assert by_key(store, "PayrollDetails", "PayrollDetailsID", "Amount") == {n: (Decimal(n + 11),) for n in (1, 2, 150000, 300000)}
+    filled = [plan.split("InMemoryRelation")[0] for plan in plans if "InMemoryRelation" in plan]
+    assert len(filled) == 3 and not any("Exchange" in plan for plan in filled)
+
+
 def test_purged_timecards_stay_away(spark, folder, store):
     found = {r.table_name: (r.removed, r.kept) for r in purge_old_timecards(store, DAY(2022, 1, 1)).collect()}
     after = {"PayDetails": 5, "registry": 5, "Comments": 1, "PayrollDetails": 3, "OtherPayments_Pay": 1, "OtherPayments_Bill": 1, "Timecards": 1}
