@@ -51,9 +51,12 @@ def apply_payroll_batch(store: MartStore, batch: DataFrame, now: _dt.datetime) -
     store.finish_replacement(spec.name, spec.cluster_by)
     store.finish_replacement(VERSIONS)
     line_types, statuses, comments = _dims(store)
-    versions = distinct_versions(retained_facts(store, batch), "PayrollDetailsID")
-    mapped = map_payroll(versions, line_types, statuses, comments, keep=("SourceModifiedDate",))
-    tagged = tag_violations(mapped, spec, keys=("PayrollDetailsID",)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Lines are mapped where they are read and dealt out once, by id, for all steps below.
+    mapped = map_payroll(
+        retained_facts(store, batch), line_types, statuses, comments, keep=("SourceModifiedDate",), dealt_by="PayrollDetailsID"
+    )
+    versions = distinct_versions(mapped, "PayrollDetailsID")
+    tagged = tag_violations(versions, spec, keys=("PayrollDetailsID",)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bad = quarantined(tagged, spec.name, "PayrollDetailsID")
         old_bad = store.read_quarantine(spec.name)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from hashlib import sha256
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,11 +12,13 @@ from helpers import NOW, write_extracts
 
 from paymart.operators.contracts import with_defaults
 from paymart.operators.upsert import keyed_upsert
+from paymart.operators.versions import current_versions, distinct_versions
 from paymart.plans import mart as M
 from paymart.plans import specs as S
+from paymart.plans.facts import map_payroll
 from paymart.plans.incremental import incremental_payroll_details
 from paymart.plans.mart_reports import reference_audit
-from paymart.plans.merge import changes_table, store_changes
+from paymart.plans.merge import changes_table, replaced_rows, store_changes
 from paymart.sources.extracts import EXTRACT_SCHEMAS, Extracts, ExtractSchemaError, read_extract
 from paymart.sources.store import MartStore
 from paymart.streaming.jobs import stream_payroll_details_upsert
@@ -201,3 +204,26 @@ def test_an_empty_table_takes_its_first_changes_directly(spark, tmp_path):
     store.create_if_absent("T", schema)
     assert store_changes(store, "T", rows, "id", schema) == ({"inserted": 2}, 2)
     assert not store.exists(changes_table("T")) and sorted(map(tuple, store.read("T").collect())) == [(1, "a"), (2, "b")]
+
+
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_replaced_rows_are_dealt_out_once(spark):
+    held = spark.createDataFrame([(1, "old"), (2, "old"), (150_000, None)], "id int, v string")
+    rows = replaced_rows(held, spark.createDataFrame([(2, "new"), (3, "new")], "id int, v string"), "id")
+    assert shuffles(rows) == 1
+    assert sorted(map(tuple, rows.collect())) == [(1, "old"), (2, "new"), (3, "new"), (150_000, None)]
+
+
+def test_a_landed_batch_is_dealt_out_once(spark):
+    batch = payroll_line(spark, 1, "note", dt.date(2024, 1, 5))
+    types = spark.createDataFrame([], "PayBillLineTypeID int, LineItemTypeID bigint, PaymentTypeID bigint")
+    statuses = spark.createDataFrame([], "PayBillStatusID int, PayBillStatusTypeID int, PayBillSourceStatusID bigint")
+    comments = spark.createDataFrame([(7, sha256(b"note").digest())], "PayBillCommentID int, Hashed_Comments binary")
+    mapped = map_payroll(batch, types, statuses, F.broadcast(comments), ("SourceModifiedDate",), dealt_by="PayrollDetailsID")
+    newest = current_versions(distinct_versions(mapped, "PayrollDetailsID"), "PayrollDetailsID")
+    assert [(r.PayrollDetailsID, r.PayBillCommentID) for r in newest.collect()] == [(1, 7)]
+    by_id = [x for x in newest._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].split("\n") if "Exchange hashpartitioning(PayrollDetailsID" in x]
+    assert len(by_id) == 1
