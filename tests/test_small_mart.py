@@ -191,6 +191,20 @@ def test_marts_are_compared_by_what_ids_name(spark, folder, store, tmp_path):
     assert not any(r.only_left or r.only_right or r.different for r in compare_marts(store, store).collect())
 
 
+def test_compared_lines_stay_out_of_the_comment_dictionary(spark, folder, store):
+    """With a dictionary too large to broadcast, whole lines would be dealt out by comment and again by id."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        compared = compare_marts(store, store)
+        plan = compared._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(PayrollDetailsID" in plan or "hashpartitioning(_a" in plan
+        assert "hashpartitioning(PayBillCommentID" not in plan
+        assert not any(r.only_left or r.only_right or r.different for r in compared.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_rehashed_comments_keep_their_ids_and_lines(spark, folder, store):
     before = by_key(store, "Comments", "PayBillCommentID", "Comments")
     rehash_comments(store)
