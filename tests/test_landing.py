@@ -150,6 +150,30 @@ def test_changes_rewrite_only_their_id_ranges(spark, tmp_path):
     assert rows == {**{i: "old" for i in range(1000)}, 205: "new", 1001: "new"}
 
 
+def test_changes_of_every_range_replace_the_table_at_once(spark, tmp_path):
+    store = MartStore(spark, str(tmp_path / "mart"), ids_per_range=10)
+    schema = spark.createDataFrame([], "id int, v string").schema
+    store.write("T", keyed(spark, [(i, "old", "inserted") for i in range(-10, 20)]), schema=schema, id_ranges="id")
+    changes = keyed(spark, [(-3, "new", "updated"), (5, "new", "updated"), (15, "new", "updated"), (25, "new", "inserted")])
+    assert store_changes(store, "T", changes, "id", schema, ["v"]) == ({"inserted": 1, "updated": 3}, 31)
+    assert not os.path.exists(f"{store.root}/_pending_T")
+    rows = {r.id: r.v for r in MartStore(spark, store.root).read("T").collect()}
+    assert rows == {**{i: "old" for i in range(-10, 20)}, -3: "new", 5: "new", 15: "new", 25: "new"}
+    assert store_changes(store, "T", keyed(spark, [(5, "newer", "updated")]), "id", schema, ["v"]) == ({"updated": 1}, 10)
+
+
+def test_stored_rows_meet_a_batch_by_digest(spark):
+    """A null, an empty text and values that move to the next column all count as changes."""
+    names = [f"c{i}" for i in range(8)]
+    schema = "k int, " + ", ".join(f"{n} string" for n in names)
+    same, rest = ("a", None, "", "1:b", "-", "x", "y", "z"), ("x", "y", "z", "u", "v", "w")
+    stored = spark.createDataFrame([(1, *same), (2, None, "", *rest), (3, "ab", "c", *rest), (4, *same)], schema)
+    batch = spark.createDataFrame([(1, *same), (2, "", None, *rest), (3, "a", "bc", *rest), (5, *same)], schema)
+    found = keyed_upsert(stored, batch, ["k"], names, F.lit(None), created=None, modified=None, only_changes=True)
+    assert {r.k: (r._pm_change, r.c0, r.c1) for r in found.collect()} == {2: ("updated", "", None), 3: ("updated", "a", "bc"), 5: ("inserted", "a", None)}
+    assert "_t_c0" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_replacement_stopped_half_way_is_finished_by_the_next_load(spark, tmp_path, monkeypatch):
     store = MartStore(spark, str(tmp_path / "mart"), ids_per_range=10)
     schema = spark.createDataFrame([], "id int, v string").schema
